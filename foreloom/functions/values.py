@@ -4,7 +4,7 @@ Expressions are SQL text throughout the library. A feature table has hundreds of
 reaches the JVM in one call where a ``Column`` tree needs several calls per node.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 # Added to divisors that may be zero.
 EPSILON = 1e-7
@@ -30,6 +30,20 @@ def array(values: Iterable[str]) -> str:
     return f"array({', '.join(values)})"
 
 
+def double_array(columns: Iterable[str]) -> str:
+    """Gather the named columns, of any number types, into an array of doubles."""
+    return f"CAST({array(map(quoted, columns))} AS array<double>)"
+
+
+def each_element(values: str, change: Callable[[str], str]) -> str:
+    """Rewrite every element of an array.
+
+    For dozens of values this is faster than one expression each, whose generated method grows too
+    long for the JVM to compile.
+    """
+    return f"transform({values}, element -> {change('element')})"
+
+
 def is_finite(*values: str) -> str:
     """Test that none of the values is null, NaN or infinite. The test itself is never null."""
     tests = " AND ".join(f"abs({value}) < double('inf')" for value in values)

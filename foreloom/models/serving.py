@@ -45,7 +45,7 @@ def fit_served_models(train: DataFrame, settings: Boosting, horizons: tuple[int,
 
     def fit_horizon(horizon: int) -> ServedModel:
         with examples(data.rows.where(f"horizon = {horizon}")) as fitting:
-            return ServedModel(horizon, fit(fitting, settings), data.features, *bounds.get(horizon, ()))
+            return ServedModel(horizon, fit(fitting, settings), data.names, *bounds.get(horizon, ()))
 
     return in_parallel(train.sparkSession, fit_horizon, horizons)
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from foreloom.functions.frames import map_columns, with_columns
-from foreloom.functions.values import array, finite, finite_or_zero, is_finite, nan_to_null, quoted
+from foreloom.functions.values import double_array, each_element, finite, finite_or_zero, is_finite, nan_to_null
 from foreloom.schema import LAST_FITTING_STEP, OUTCOME_COLUMNS, raw_features
 
 IS_LABELLED = is_finite("y_target")
@@ -41,8 +41,8 @@ def align_columns(rows: DataFrame, features: Iterable[str]) -> DataFrame:
 def with_feature_list(rows: DataFrame, features: Iterable[str]) -> DataFrame:
     """Add ``features``: a finite array in the given order, with 0 for anything missing or absent."""
     features = list(features)
-    values = array(finite_or_zero(quoted(name)) for name in features)
-    return with_columns(align_columns(rows, features), {"features": f"CAST({values} AS array<double>)"})
+    values = each_element(double_array(features), finite_or_zero)
+    return with_columns(align_columns(rows, features), {"features": values})
 
 
 def with_split_name(panel: DataFrame, cut: int) -> DataFrame:

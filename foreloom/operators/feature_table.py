@@ -1,15 +1,17 @@
 """The model input: every feature family combined in one plan for all horizons."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from foreloom.functions.frames import with_columns
-from foreloom.functions.values import finite_or_zero, quoted
+from foreloom.functions.frames import map_columns, with_columns
+from foreloom.functions.values import each_element, finite, finite_or_zero
 from foreloom.operators import cross_section, encoding, lookahead, rowwise, series
-from foreloom.operators.cleaning import floating_columns, keep_finite, split_at, with_feature_list
-from foreloom.schema import KEY_COLUMNS, LAST_FITTING_STEP, OUTCOME_COLUMNS, model_features, raw_features
+from foreloom.operators.cleaning import split_at
+from foreloom.operators.feature_set import FeatureSet
+from foreloom.schema import KEY_COLUMNS, LAST_FITTING_STEP, OUTCOME_COLUMNS, raw_features
+from foreloom.sources.scratch import materialize
 from foreloom.sources.tables import stack_panels
 
 
@@ -33,6 +35,11 @@ class FeatureRecipe:
     use_own_label: bool = False
     last_encoded_step: int | None = LAST_FITTING_STEP
 
+    @property
+    def compared(self) -> list[str]:
+        """All columns that are standardised or ranked."""
+        return list(dict.fromkeys([*self.standardised, *self.standardised_in_group, *self.ranked]))
+
 
 PAST_ONLY_FEATURES = FeatureRecipe()
 FULL_FEATURES = FeatureRecipe(keeps_lookahead=lambda name: True, use_own_label=True, last_encoded_step=None)
@@ -46,52 +53,63 @@ COMPACT_FEATURES = FeatureRecipe(
 )
 
 
-def build_feature_table(train: DataFrame, test: DataFrame, recipe: FeatureRecipe = PAST_ONLY_FEATURES) -> DataFrame:
+def build_features(train: DataFrame, test: DataFrame, recipe: FeatureRecipe = PAST_ONLY_FEATURES) -> FeatureSet:
     """Stack both panels and add every derived feature whose input columns exist.
 
-    The rows are shuffled twice: by cross-section for the ranks, then by series. All other
-    statistics are aggregated from narrow scans and looked up. Missing values travel through the
-    formulas as null and become 0 only at the very end; labels and weights stay null.
+    Everything that compares a row with other series is worked out on a narrow copy and joined back
+    by id, so the wide rows are shuffled only for that join and for the series windows. Missing
+    values travel through the formulas as null and become 0 only at the very end; labels and weights
+    stay null. Call ``unpack()`` on the result for one column per feature.
     """
-    stacked = stack_panels(train, test)
+    stacked = map_columns(stack_panels(train, test), OUTCOME_COLUMNS, finite)
     raw = raw_features(stacked)
-    # The raw features cross the shuffles as one array, which keeps every step of the plan narrow.
-    base = with_feature_list(stacked, raw)
-    base = rowwise.with_interactions(keep_finite(base.drop(*_unnamed_features(raw, recipe))))
-    base = rowwise.with_row_statistics(base) if raw else base
-
-    rows = cross_section.with_ranks(base, _present(base, recipe.ranked))
-    rows = cross_section.with_zscores(rows, _present(base, recipe.standardised), population=base)
-    rows = cross_section.with_group_zscores(rows, _present(base, recipe.standardised_in_group), population=base)
-    encoded = train if recipe.last_encoded_step is None else split_at(train, recipe.last_encoded_step)[0]
-    rows = encoding.with_target_encodings(rows, encoding.fit_target_statistics(encoded))
-    rows = encoding.with_frequency_encodings(rows, encoding.fit_frequencies(stacked))
-    rows = with_columns(_with_series_features(rows, recipe), rowwise.time_columns())
-
-    floating = set(floating_columns(rows))
-    derived = [name for name in model_features(rows) if name != "features" and name not in raw]
-    return rows.selectExpr(
-        "panel",
-        *KEY_COLUMNS,
-        *(f"features[{number}] AS {quoted(name)}" for number, name in enumerate(raw)),
-        *OUTCOME_COLUMNS,
-        *(f"{finite_or_zero(quoted(name))} AS {quoted(name)}" if name in floating else quoted(name) for name in derived),
-    )
+    table = FeatureSet.pack(stacked, raw)
+
+    rows = table.rows
+    for part in _peer_features(_with_row_features(table, raw, recipe), recipe):
+        rows = rows.join(part.hint("merge"), "id", "left")
+    table = table.absorb(rows, _added(rows, table.rows.columns))
+
+    table = table.absorb(*_series_features(_with_row_features(table, raw, recipe), stacked, recipe))
+
+    # Deriving the row features anew at each step costs less than carrying them through the shuffles.
+    rows = with_columns(_with_row_features(table, raw, recipe), rowwise.time_columns())
+    return table.absorb(rows, _added(rows, [*table.rows.columns, *raw])).zero_filled()
 
 
 def _present(rows: DataFrame, names: Iterable[str]) -> list[str]:
     return [name for name in names if name in rows.columns]
 
 
-def _unnamed_features(raw: Iterable[str], recipe: FeatureRecipe) -> list[str]:
-    """Name the raw features that no formula reads on their own."""
-    named = {column for interaction in rowwise.PAIR_INTERACTIONS.values() for column in interaction.inputs}
-    named.update(series.LAG_STEPS, lookahead.LEAD_FEATURES)
-    named.update(recipe.standardised, recipe.standardised_in_group, recipe.ranked)
-    return [name for name in raw if name not in named]
+def _added(rows: DataFrame, earlier: Sequence[str]) -> list[str]:
+    return [name for name in rows.columns if name not in earlier]
+
+
+def _with_row_features(table: FeatureSet, raw: Sequence[str], recipe: FeatureRecipe) -> DataFrame:
+    """Unpack the raw features that formulas name, and derive all that needs no other row."""
+    if not raw:
+        return table.rows
+    named = {*recipe.compared, *series.LAG_STEPS, *lookahead.LEAD_FEATURES}
+    named.update(*(interaction.inputs for interaction in rowwise.PAIR_INTERACTIONS.values()))
+    columns = {name: finite(table.element(name)) for name in raw if name in named}
+    columns["_raw"] = each_element(f"slice(features, 1, {len(raw)})", finite_or_zero)
+    return rowwise.with_row_statistics(rowwise.with_interactions(with_columns(table.rows, columns)), "_raw").drop("_raw")
+
+
+def _peer_features(rows: DataFrame, recipe: FeatureRecipe) -> tuple[DataFrame, DataFrame]:
+    """Give each id its ranks, and the statistics of its cross-section and categories."""
+    narrow = materialize(rows.select(*KEY_COLUMNS, "y_target", *_present(rows, recipe.compared)))
+    encoded = narrow if recipe.last_encoded_step is None else split_at(narrow, recipe.last_encoded_step)[0]
+    peers = cross_section.with_zscores(narrow, _present(narrow, recipe.standardised))
+    peers = cross_section.with_group_zscores(peers, _present(narrow, recipe.standardised_in_group), population=narrow)
+    peers = encoding.with_target_encodings(peers, encoding.fit_target_statistics(encoded))
+    peers = encoding.with_frequency_encodings(peers, encoding.fit_frequencies(narrow))
+    ranks = cross_section.rank_rows(narrow, _present(narrow, recipe.ranked))
+    return ranks, peers.select("id", *_added(peers, narrow.columns))
 
 
-def _with_series_features(rows: DataFrame, recipe: FeatureRecipe) -> DataFrame:
+def _series_features(rows: DataFrame, origin: DataFrame, recipe: FeatureRecipe) -> tuple[DataFrame, list[str]]:
+    """Add all features that run along a series in one pass, and name them."""
     window = series.series_window()
     key, smoothed = _present(rows, series.KEY_FEATURES), _present(rows, series.SMOOTHED_FEATURES)
     lagged, read_ahead = _present(rows, series.LAG_STEPS), _present(rows, lookahead.LEAD_FEATURES)
@@ -106,4 +124,4 @@ def _with_series_features(rows: DataFrame, recipe: FeatureRecipe) -> DataFrame:
         **series.label_history(window, recipe.use_own_label),
         **{name: sql for name, sql in ahead.items() if recipe.keeps_lookahead(name)},
     }
-    return window.apply(rows, columns)
+    return window.apply(rows, columns, origin), list(columns)

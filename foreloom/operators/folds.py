@@ -24,7 +24,7 @@ def fit_folds(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Give each labelled time step its ``fold`` and ``n_rows``. Too short a horizon is all fold 0."""
     steps = reusable(aggregate(train.where(IS_LABELLED), CROSS_SECTION_KEYS, {"n_rows": "count(*)"}))
     blocks = aggregate(steps, ["horizon"], {"block_steps": f"nullif(count(*) div {n_folds + 1}, 0)"})
-    from_the_end = GroupWindow(["horizon"], ["ts_index DESC"])
+    from_the_end = GroupWindow(["horizon"], ["ts_index"], descending=True)
     fold = f"int(greatest({n_folds} - {from_the_end.position} div block_steps, 0))"
     sized = lookup(steps, blocks, ["horizon"], spread_by="ts_index")
     return from_the_end.apply(sized, {"fold": fold}).drop("block_steps")

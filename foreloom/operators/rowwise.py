@@ -65,20 +65,20 @@ def with_interactions(rows: DataFrame, interactions: Mapping[str, Interaction] =
     return with_columns(rows, {name: finite(sql) for name, sql in columns.items()})
 
 
-def with_row_statistics(rows: DataFrame) -> DataFrame:
-    """Summarise each row's finite ``features`` array: mean, spread, range, positive share and norm."""
+def with_row_statistics(rows: DataFrame, values: str = "features") -> DataFrame:
+    """Summarise each row's array of finite values: mean, spread, range, positive share and norm."""
 
-    def total(term: str) -> str:
-        return f"aggregate(features, 0d, (total, x) -> total + {term})"
+    def mean(term: str) -> str:
+        return f"aggregate({values}, 0d, (total, x) -> total + {term}) / size({values})"
 
-    centred = with_columns(rows, {"feat_mean": f"{total('x')} / size(features)"})
+    rows = with_columns(rows, {"feat_mean": mean("x")})
     statistics = {
-        "feat_std": f"sqrt({total('(x - feat_mean) * (x - feat_mean)')} / size(features))",
-        "feat_range": "array_max(features) - array_min(features)",
-        "feat_pos_frac": f"{total('IF(x > 0, 1, 0)')} / size(features)",
-        "feat_l2": f"sqrt({total('x * x')})",
+        "feat_std": f"sqrt({mean('pow(x - feat_mean, 2)')})",
+        "feat_range": f"array_max({values}) - array_min({values})",
+        "feat_pos_frac": f"size(filter({values}, x -> x > 0)) / size({values})",
     }
-    return with_columns(centred, statistics)
+    norm = f"sqrt(size({values})) * hypot(feat_mean, feat_std)"
+    return with_columns(with_columns(rows, statistics), {"feat_l2": norm})
 
 
 def time_columns(

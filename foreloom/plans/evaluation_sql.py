@@ -60,11 +60,15 @@ SELECT horizon, k AS fold, max(ts_index) FILTER (own_fold < k) AS fit_end_ts,
 FROM (SELECT horizon, ts_index, fold AS own_fold, unnest([1, 2, 3, 4, 5]) AS k FROM {_FOLDED})
 GROUP BY horizon, k HAVING n_val > 0"""
 
-_EARLIER_BLOCKS = "ORDER BY fold RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_FOLD_MEAN = f"""coalesce(avg(y_target) OVER (PARTITION BY horizon, {{0}} {_EARLIER_BLOCKS}),
-    avg(y_target) OVER (PARTITION BY horizon {_EARLIER_BLOCKS})) AS {{0}}_enc"""
+_FOLD_MEANS = """LEFT JOIN (SELECT horizon, k AS fold, {0}, avg(y_target) AS {0}_mean FROM fitting GROUP BY ALL)
+    USING (horizon, fold, {0})"""
 
-FOLD_TARGET_ENCODING = f"SELECT id, horizon, fold, {each(_FOLD_MEAN, KEYS)} FROM {_FOLDED} QUALIFY fold > 0"
+FOLD_TARGET_ENCODING = f"""
+WITH folded AS MATERIALIZED {_FOLDED},
+fitting AS (SELECT *, unnest(range(fold + 1, 6))::INT AS k FROM folded)
+SELECT id, horizon, fold, {each("coalesce({0}_mean, fold_mean) AS {0}_enc", KEYS)}
+FROM folded JOIN (SELECT horizon, k AS fold, avg(y_target) AS fold_mean FROM fitting GROUP BY ALL) USING (horizon, fold)
+{each(_FOLD_MEANS, KEYS, " ")}"""
 
 MODEL_COMPARISON = f"""
 WITH predictions AS (

@@ -75,7 +75,7 @@ def cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank key features as fractions among all rows of the same horizon and time step."""
     columns = cross_section.RANKED
     rows = reusable(_with_row_statistics(spark, data_dir).select("id", *CROSS_SECTION_KEYS, *columns))
-    return cross_section.with_ranks(rows, columns).select("id", *_suffixed(columns, "rank"))
+    return cross_section.rank_rows(rows, columns)
 
 
 def approx_cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

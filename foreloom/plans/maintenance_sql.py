@@ -9,6 +9,13 @@ WINNING_UPDATES = f"""(
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, update_id DESC) = 1
 )"""
 
+REJECTED_UPDATES = f"""
+SELECT DISTINCT update_id, concat_ws(',',
+    {each("if({0} IS NULL, 'missing_{0}', NULL)", ("id", *KEYS, "horizon", "ts_index"))},
+    if(horizon NOT IN (1, 3, 10, 25), 'unknown_horizon', NULL)) AS reason
+FROM panel_updates WHERE reason != ''
+"""
+
 _MERGED = f"""(
     SELECT *, if(id IN (SELECT id FROM panel_train), 'updated', 'inserted') AS merge_action FROM {WINNING_UPDATES}
     UNION ALL BY NAME

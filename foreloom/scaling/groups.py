@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foreloom.functions.frames import aggregate, with_columns
 from foreloom.scaling.sizing import broadcast_if_fits, reusable
@@ -45,10 +44,11 @@ class WholeGroups:
 
     keys: Sequence[str]
     order: Sequence[str]
+    descending: bool = False
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add each row's 0-based position in its group."""
-        return with_columns(rows, {POSITION: f"row_number() {over(self.keys, self.order)} - 1L"})
+        return with_columns(rows, {POSITION: f"row_number() {self._over()} - 1L"})
 
     def settled(self, rows: DataFrame) -> DataFrame:
         """Prepare the result of one window pass for the next, which reads it only once."""
@@ -56,12 +56,12 @@ class WholeGroups:
 
     def with_terms(self, rows: DataFrame, terms: Mapping[str, Term]) -> DataFrame:
         """Add one column per term to numbered rows."""
-        columns = {
-            name: f"{term.call.format(term.value)} {over(self.keys, self.order, term.frame)}"
-            for name, term in terms.items()
-        }
+        columns = {name: f"{term.call.format(term.value)} {self._over(term.frame)}" for name, term in terms.items()}
         return with_columns(rows, columns)
 
+    def _over(self, frame: str = "") -> str:
+        return over(self.keys, [f"{column} DESC" if self.descending else column for column in self.order], frame)
+
 
 @dataclass(frozen=True)
 class ChunkedGroups:
@@ -74,6 +74,7 @@ class ChunkedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     chunk_rows: int
+    descending: bool = False
 
     @property
     def own_chunk(self) -> str:
@@ -82,7 +83,7 @@ class ChunkedGroups:
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add each row's 0-based position in its group, from a sort that spreads groups over tasks."""
-        ordered = rows.orderBy(*map(F.expr, [*self.keys, *self.order]))
+        ordered = rows.orderBy(*self.keys, *self.order, ascending=not self.descending)
         # The sort draws its task boundaries from a sample, so its outcome is fixed by writing it.
         ordered = materialize(
             with_columns(ordered, {"_task": "spark_partition_id()", "_serial": "monotonically_increasing_id()"})

@@ -1,6 +1,6 @@
 """Exact fractional ranks within groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,42 +10,42 @@ from foreloom.scaling.lookup import lookup
 from foreloom.scaling.sizing import MAX_GROUP_ROWS, broadcast_if_fits, split_off_hot_groups
 
 
-def with_fractional_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """Rank columns within groups; ``ranks`` maps each new name to the column that it ranks.
+def fractional_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """Give each unique ``id`` its ranks within its group; ``ranks`` maps their names to the columns.
 
     A rank runs from 1 upwards and is divided by the number of present values. Ties share the mean
-    of their ranks, and null stays null. Rows must have a unique ``id``.
+    of their ranks, and null stays null.
     """
     if not ranks:
-        return rows
-    ordinary, hot = split_off_hot_groups(rows, keys)
+        return rows.select("id")
+    ordinary, hot = split_off_hot_groups(rows.select("id", *keys, *ranks.values()), keys)
     ranked = _rank_whole_groups(ordinary, keys, ranks)
     return ranked if hot is None else ranked.unionByName(_rank_hot_groups(hot, keys, ranks))
 
 
 def _rank_whole_groups(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    def rank(column: str) -> str:
-        ascending = over(keys, [f"{column} NULLS LAST"])
-        first_plus_last = f"rank() {ascending} + count({column}) {ascending}"
-        present = f"count({column}) OVER (PARTITION BY {', '.join(keys)})"
-        return f"IF({column} IS NULL, NULL, ({first_plus_last}) / 2 / {present})"
-
-    return with_columns(rows, {name: rank(column) for name, column in ranks.items()})
+    """Shuffle the rows once by group, then rank the cells of all columns with one sort."""
+    cells = melt(rows.repartition(*keys), ["id", *keys], list(ranks.values()))
+    group, order = [*keys, "column_no"], ["value NULLS LAST"]
+    first_plus_last = f"rank() {over(group, order)} + count(value) {over(group, order)}"
+    present = f"count(value) {over(group, order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
+    return _by_id(cells, f"try_divide({first_plus_last}, 2 * {present})", keys, ranks)
 
 
 def _rank_hot_groups(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """Sort the cells of all ranked columns at once across the cluster, then join them back by id."""
-    cells = melt(rows, ["id", *keys], list(ranks.values())).where("value IS NOT NULL")
+    """Sort the cells of all ranked columns at once across the cluster, then regroup them by id."""
     groups = ChunkedGroups([*keys, "column_no"], ["value", "id"], MAX_GROUP_ROWS.of(rows))
-    places = aggregate(
-        _with_tie_middles(groups.numbered(cells), groups),
-        ["id"],
-        {name: f"max(IF(column_no = {number}, _middle + 1, NULL))" for number, name in enumerate(ranks)},
-    )
-    counts = {f"{name}_of": f"count({column})" for name, column in ranks.items()}
-    counted = lookup(rows, aggregate(rows, keys, counts), keys)
-    fractions = {name: f"try_divide({name}, {name}_of)" for name in ranks}
-    return with_columns(counted.join(places.hint("merge"), "id", "left"), fractions).drop(*counts)
+    cells = groups.numbered(melt(rows, ["id", *keys], list(ranks.values())))
+    counts = aggregate(cells, groups.keys, {"_present": "count(value)", "_missing": "count_if(value IS NULL)"})
+    placed = lookup(_with_tie_middles(cells, groups), counts, groups.keys)
+    # Nulls sort first, so they take up the first positions of their group.
+    return _by_id(placed, "try_divide(_middle + 1 - _missing, _present)", keys, ranks)
+
+
+def _by_id(cells: DataFrame, rank: str, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+    ranked = with_columns(cells, {"_rank": f"IF(value IS NULL, NULL, {rank})"})
+    by_column = {name: f"max(_rank) FILTER (WHERE column_no = {number})" for number, name in enumerate(names)}
+    return aggregate(ranked, ["id", *keys], by_column).drop(*keys)
 
 
 def _with_tie_middles(cells: DataFrame, groups: ChunkedGroups) -> DataFrame:

@@ -79,9 +79,11 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(hot) if fits_broadcast(hot) else hot
 
 
-def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Part the rows of ordinary groups from those of hot groups, if there are any."""
-    hot = hot_groups(rows, keys)
+def split_off_hot_groups(
+    rows: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Part the rows of ordinary groups from those of hot groups, if the rows or their origin have any."""
+    hot = hot_groups(rows if origin is None else origin, keys)
     if hot is None:
         return rows, None
     return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")

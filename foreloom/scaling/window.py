@@ -44,11 +44,12 @@ class GroupWindow:
 
     position = POSITION
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, keys: Sequence[str], order: Sequence[str], descending: bool = False):
         self._keys = tuple(keys)
         self._order = tuple(order)
+        self._descending = descending
         self._term_names: dict[Term, str] = {}
-        self._means_by_span: dict[float, dict[str, str]] = {}
+        self._means_by_decay: dict[float, dict[str, str]] = {}
 
     def earlier(self, column: str, rows: int) -> str:
         """Take a column's value some rows earlier, or later if ``rows`` is negative."""
@@ -81,20 +82,24 @@ class GroupWindow:
 
     def exponential_mean(self, column: str, span: float) -> str:
         """Average the earlier values with weights that shrink with each row, null or not."""
-        taken = sum(map(len, self._means_by_span.values()))
-        name = self._means_by_span.setdefault(span, {}).setdefault(column, f"_mean{taken}")
+        taken = sum(map(len, self._means_by_decay.values()))
+        name = self._means_by_decay.setdefault(decay_of(span), {}).setdefault(column, f"_mean{taken}")
         # Nulls age all weights alike, so the mean stays what it was at the last present value.
         return self.last_present(name)
 
-    def apply(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Add or replace columns whose SQL may use anything that this window has handed out."""
+    def apply(self, rows: DataFrame, columns: Mapping[str, str], origin: DataFrame | None = None) -> DataFrame:
+        """Add or replace columns whose SQL may use anything that this window has handed out.
+
+        If the rows are costly to compute, the groups can be counted on their ``origin`` instead.
+        """
         kept = {name: quoted(name) for name in rows.columns}
         output = (kept | {name: f"{sql} AS {quoted(name)}" for name, sql in columns.items()}).values()
-        ordinary, hot = split_off_hot_groups(rows, self._keys)
-        result = self._evaluate(WholeGroups(self._keys, self._order), ordinary).selectExpr(*output)
+        ordinary, hot = split_off_hot_groups(rows, self._keys, origin)
+        whole = WholeGroups(self._keys, self._order, self._descending)
+        result = self._evaluate(whole, ordinary).selectExpr(*output)
         if hot is None:
             return result
-        chunked = ChunkedGroups(self._keys, self._order, MAX_GROUP_ROWS.of(rows))
+        chunked = ChunkedGroups(self._keys, self._order, MAX_GROUP_ROWS.of(rows), self._descending)
         return result.unionByName(self._evaluate(chunked, hot).selectExpr(*output))
 
     def _name(self, term: Term) -> str:
@@ -102,10 +107,10 @@ class GroupWindow:
 
     def _evaluate(self, groups: WholeGroups | ChunkedGroups, rows: DataFrame) -> DataFrame:
         rows = groups.numbered(rows)
-        for span, names in self._means_by_span.items():
+        for decay, names in self._means_by_decay.items():
             # Ordering by block and position is the same order, and reuses the sort made for blocks.
-            groups = replace(groups, order=("_block", POSITION))
-            rows = groups.settled(_with_means_so_far(groups, rows, names, decay_of(span)))
+            groups = replace(groups, order=("_block", POSITION), descending=False)
+            rows = groups.settled(_with_means_so_far(groups, rows, names, decay))
         return groups.with_terms(rows, {name: term for term, name in self._term_names.items()})
 
 

@@ -1,12 +1,20 @@
-"""A Spark session for running jobs from the command line."""
+"""A Spark session that suits the library's wide plans."""
 
 from pyspark.sql import SparkSession
 
+# Results do not depend on these, only speed.
+RECOMMENDED_SETTINGS = {
+    # The JVM never compiles a longer method, and one over dozens of columns easily is longer.
+    "spark.sql.codegen.hugeMethodLimit": 8000,
+    # A feature table alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+}
+
 
 def start_session(name: str = "foreloom", local_cores: int | None = None) -> SparkSession:
-    """Start a session from the settings given to ``spark-submit``, or on local cores if asked to."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    """Start a session on the cluster given to ``spark-submit``, or on local cores if asked to."""
+    builder = SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
     if local_cores is not None:
-        local = {"spark.sql.shuffle.partitions": local_cores, "spark.ui.enabled": False}
+        local = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": "4g", "spark.ui.enabled": False}
         builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.getOrCreate()

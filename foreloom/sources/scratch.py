@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.sources.folders import TemporaryFolder
+from foreloom.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -69,5 +70,5 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and continue from a written copy, which cuts their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    write_parquet(rows, path, *partition_by)
     return spark.read.schema(rows.schema).parquet(path)

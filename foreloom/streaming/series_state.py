@@ -66,8 +66,7 @@ def _trim(rows: DataFrame) -> DataFrame:
 
     ``back`` is 0 on the last row. ``age`` is 0 on the last row with a value, and null after it.
     """
-    newest_first = [f"{column} DESC NULLS LAST" for column in SERIES_ORDER]
-    numbering, ageing = GroupWindow(SERIES_KEYS, newest_first), GroupWindow(SERIES_KEYS, newest_first)
+    numbering, ageing = (GroupWindow(SERIES_KEYS, SERIES_ORDER, descending=True) for _ in range(2))
     rows = reusable(numbering.apply(rows, {"back": numbering.position}))
     newest_value = ageing.running("min", "IF(value IS NULL, NULL, back)", include_current=True)
     rows = ageing.apply(rows, {"age": f"back - {newest_value}"})

@@ -20,12 +20,15 @@ TABLES = (
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement with the tables of a data folder as views."""
+    """Run a statement over the tables of a data folder.
+
+    They are loaded first, because DuckDB trusts Parquet statistics, which say nothing about NaN.
+    """
     with duckdb.connect(config={"threads": 2}) as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            if name in statement:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
         return connection.sql(statement).to_arrow_table()
 
 
