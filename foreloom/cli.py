@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from foreloom.models.forecast import COMPACT_FORECAST, FULL_FORECAST, PAST_ONLY_FORECAST, run_forecast
 from foreloom.operators.submissions import check_prediction_file
@@ -22,6 +22,7 @@ from foreloom.plans import (
     streams,
     training,
 )
+from foreloom.plans.job import JOBS, Job
 from foreloom.schema import HORIZONS
 from foreloom.session import start_session
 from foreloom.sources.prediction_files import PREDICTION_FILE_NAME
@@ -43,16 +44,9 @@ JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """List every public function of the job modules that takes a session and a data folder."""
-    return {
-        name: function
-        for module in JOB_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
+def find_jobs() -> dict[str, Job]:
+    """List the jobs by name, module by module."""
+    return {name: job for module in JOB_MODULES for name, job in JOBS.items() if job.__module__ == module.__name__}
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foreloom.functions.values import array, quoted, text
+from foreloom.functions.values import array, each_element, quoted, text
 
 
 def with_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -37,13 +37,17 @@ def aggregate(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str])
     return rows.groupBy(*keys).agg(*aggregates)
 
 
-def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Give each cell its own row: the kept columns, a 0-based ``column_no`` and the ``value``.
+def melt(
+    rows: DataFrame, keep: Sequence[str], columns: Sequence[str], clean: Callable[[str], str] | None = None
+) -> DataFrame:
+    """Give each cell its own row: the kept columns, a 0-based ``column_no`` and the cleaned ``value``.
 
     Numbers group and sort much faster than names; `column_name` turns them back afterwards.
     """
     cells = array(map(quoted, columns))
-    return rows.selectExpr(*keep, f"posexplode({cells}) AS (column_no, value)")
+    gathered = rows.selectExpr(*keep, f"{each_element(cells, clean) if clean else cells} AS _cells")
+    # The array is never empty. Saying "outer" keeps Spark from building it twice to check that.
+    return gathered.selectExpr("*", "posexplode_outer(_cells) AS (column_no, value)").drop("_cells")
 
 
 def column_name(columns: Sequence[str]) -> str:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from foreloom.functions.frames import from_records, with_columns
 from foreloom.functions.values import clipped, double, is_among
@@ -57,11 +57,11 @@ def score_panel(panel: DataFrame, models: list[ServedModel]) -> DataFrame:
 
 def save_models(spark: SparkSession, models: list[ServedModel], path: str) -> None:
     """Save the trees with an index of features and bounds, in place of any earlier models."""
+    with_trees = [served for served in models if served.booster.model is not None]
     index = [
-        (served.horizon, served.booster.rounds, served.booster.model is not None, served.features, served.clip_lo, served.clip_hi)
+        (served.horizon, served.booster.rounds, served in with_trees, served.features, served.clip_lo, served.clip_hi)
         for served in models
     ]
-    with_trees = [served for served in models if served.booster.model is not None]
     with publishing(spark, path) as staged:
         from_records(spark, index, _INDEX_SCHEMA).write.parquet(f"{staged}/index")
         in_parallel(spark, lambda served: served.booster.model.save(f"{staged}/horizon_{served.horizon}"), with_trees)
@@ -70,7 +70,7 @@ def save_models(spark: SparkSession, models: list[ServedModel], path: str) -> No
 def load_models(spark: SparkSession, path: str) -> list[ServedModel]:
     """Load what `save_models` wrote."""
 
-    def load(entry) -> ServedModel:
+    def load(entry: Row) -> ServedModel:
         model = GBTRegressionModel.load(f"{path}/horizon_{entry.horizon}") if entry.has_trees else None
         return ServedModel(entry.horizon, Booster(model, entry.rounds), entry.features, entry.clip_lo, entry.clip_hi)
 

@@ -18,7 +18,7 @@ _STRENGTH = "round(abs(correlation), 9) DESC NULLS LAST"
 def correlate_features(train: DataFrame) -> DataFrame:
     """Correlate every raw feature with the label, and rank them by strength within each horizon."""
     features = raw_features(train)
-    cells = map_columns(melt(train, ["horizon", "y_target"], features), ["value", "y_target"], finite)
+    cells = melt(map_columns(train, ["y_target"], finite), ["horizon", "y_target"], features, finite)
     pairs = {"n_pairs": "count(value, y_target)", "correlation": correlation("value", "y_target")}
     return aggregate(cells, ["horizon", "column_no"], pairs).selectExpr(
         "horizon",

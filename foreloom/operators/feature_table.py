@@ -93,7 +93,8 @@ def _with_row_features(table: FeatureSet, raw: Sequence[str], recipe: FeatureRec
     named.update(*(interaction.inputs for interaction in rowwise.PAIR_INTERACTIONS.values()))
     columns = {name: finite(table.element(name)) for name in raw if name in named}
     columns["_raw"] = each_element(f"slice(features, 1, {len(raw)})", finite_or_zero)
-    return rowwise.with_row_statistics(rowwise.with_interactions(with_columns(table.rows, columns)), "_raw").drop("_raw")
+    rows = rowwise.with_interactions(with_columns(table.rows, columns))
+    return rowwise.with_row_statistics(rows, "_raw").drop("_raw")
 
 
 def _peer_features(rows: DataFrame, recipe: FeatureRecipe) -> tuple[DataFrame, DataFrame]:

@@ -7,11 +7,11 @@ fitted on.
 
 from pyspark.sql import DataFrame
 
-from foreloom.functions.frames import aggregate, with_columns
+from foreloom.functions.frames import aggregate
+from foreloom.functions.windows import EARLIER_ROWS, over
 from foreloom.operators.categories import OVERALL, by_category, of_key
 from foreloom.operators.cleaning import IS_LABELLED
 from foreloom.operators.encoding import STATISTIC_KEYS
-from foreloom.scaling.groups import EARLIER_ROWS, over
 from foreloom.scaling.lookup import lookup
 from foreloom.scaling.sizing import reusable
 from foreloom.scaling.window import GroupWindow

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from foreloom.functions.frames import aggregate, column_name, map_columns, melt, select_columns, with_columns
+from foreloom.functions.frames import aggregate, column_name, map_columns, melt, with_columns
 from foreloom.functions.values import double, nan_to_null, quoted
 from foreloom.scaling.quantiles import exact_quantiles
-from foreloom.scaling.sizing import reusable
 from foreloom.scaling.window import GroupWindow
 from foreloom.schema import SERIES_KEYS, SERIES_ORDER
 
@@ -21,7 +20,7 @@ def fill_forward(rows: DataFrame, features: Sequence[str], keys: Sequence[str] =
 
 def fit_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give each ``feature`` its exact median as ``fill_value``, and its null cells as ``n_open``."""
-    cells = melt(reusable(select_columns(rows, features)), [], features)
+    cells = melt(rows, [], features, nan_to_null)
     medians = exact_quantiles(cells, ["column_no"], "value", {"fill_value": 0.5})
     return medians.selectExpr(f"{column_name(features)} AS feature", "fill_value", "n_rows - n_values AS n_open")
 
@@ -29,13 +28,13 @@ def fit_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def estimate_medians(rows: DataFrame, features: Sequence[str], accuracy: int = 2000) -> DataFrame:
     """Estimate all medians in one pass; a rank may be off by the values over ``accuracy``."""
     summary = {"n_values": "count(value)", "estimate": f"percentile_approx(value, 0.5, {accuracy})"}
-    estimates = aggregate(melt(rows, [], features), ["column_no"], summary)
+    estimates = aggregate(melt(rows, [], features, nan_to_null), ["column_no"], summary)
     return estimates.selectExpr(f"{column_name(features)} AS feature", *summary)
 
 
 def count_open_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count the null cells of each ``feature`` as ``n_open``."""
-    counts = aggregate(melt(rows, [], features), ["column_no"], {"n_open": "count_if(value IS NULL)"})
+    counts = aggregate(melt(rows, [], features, nan_to_null), ["column_no"], {"n_open": "count_if(value IS NULL)"})
     return counts.selectExpr(f"{column_name(features)} AS feature", "n_open")
 
 

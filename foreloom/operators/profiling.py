@@ -108,7 +108,7 @@ def count_unseen_categories(stacked: DataFrame) -> DataFrame:
 def measure_drift(stacked: DataFrame) -> DataFrame:
     """Compare the missing share, mean and spread of each raw feature between train and test."""
     features = raw_features(stacked)
-    cells = with_columns(melt(stacked, ["panel = 'train' AS is_train", "horizon"], features), {"value": finite("value")})
+    cells = melt(stacked, ["panel = 'train' AS is_train", "horizon"], features, finite)
     profile = {"missing": "count_if(value IS NULL) / count(*)", "mean": "avg(value)", "std": "stddev_samp(value)"}
     profiles = aggregate(cells, ["horizon", "column_no", "is_train"], profile | {"varies": varies("value")})
     sides = {

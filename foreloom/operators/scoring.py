@@ -100,9 +100,9 @@ def compare_models(predictions: DataFrame, train: DataFrame, models: Sequence[st
     total = " + ".join(f"coalesce({model}, 0)" for model in models)
     present = " + ".join(f"int({model} IS NOT NULL)" for model in models)
     names = [*models, "mean"]
-    cells = melt(with_columns(rows, {"mean": f"try_divide({total}, {present})"}), ["horizon", "y_target", "weight"], names)
+    rows = with_columns(rows, {"mean": f"try_divide({total}, {present})"})
     sums = aggregate(
-        cells,
+        melt(rows, ["horizon", "y_target", "weight"], names),
         ["horizon", "column_no"],
         {
             "n": "count(*)",

@@ -5,56 +5,69 @@ from pyspark.sql import DataFrame, SparkSession
 from foreloom.operators import folds, scoring
 from foreloom.operators.baseline import forecast_by_formula
 from foreloom.operators.blending import fit_ridge
+from foreloom.plans.job import job
 from foreloom.schema import MODEL_PREFIX, model_predictions
 from foreloom.sources.tables import read_table
 
 
+@job
 def skill_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the holdout predictions for each horizon and for all rows pooled."""
     return scoring.evaluate(read_table(spark, data_dir, "holdout_predictions"))
 
 
+@job
 def skill_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break holdout skill down by code, to find the assets that carry the weight and the error."""
     return scoring.score_codes(read_table(spark, data_dir, "holdout_predictions"))
 
 
+@job
 def public_private_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a stable quarter of the holdout and the rest apart, to see how a partial score misleads."""
     return scoring.score_boards(read_table(spark, data_dir, "holdout_predictions"))
 
 
+@job
 def baseline_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a simple formula on held-out time, per horizon and overall, as the mark to beat."""
     forecast = forecast_by_formula(read_table(spark, data_dir, "panel_train"))
     return scoring.skill_per_scope(forecast.where(scoring.HAS_OUTCOME), {"skill": "prediction"})
 
 
+@job
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each horizon's labelled history into five expanding folds."""
     return folds.describe_folds(folds.fit_folds(read_table(spark, data_dir, "panel_train")))
 
 
+@job
 def fold_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each fold's validation rows with label means from earlier time steps only."""
     return folds.encode_validation_rows(read_table(spark, data_dir, "panel_train"))
 
 
+@job
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank several models and their plain average by out-of-fold skill."""
-    predictions = read_table(spark, data_dir, "oof_predictions")
-    return scoring.compare_models(predictions, read_table(spark, data_dir, "panel_train"), model_predictions(predictions))
+    predictions, train = _out_of_fold_tables(spark, data_dir)
+    return scoring.compare_models(predictions, train, model_predictions(predictions))
 
 
+@job
 def skill_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how stable each model's skill is across the time folds."""
-    predictions = read_table(spark, data_dir, "oof_predictions")
-    return scoring.score_folds(predictions, read_table(spark, data_dir, "panel_train"), model_predictions(predictions))
+    predictions, train = _out_of_fold_tables(spark, data_dir)
+    return scoring.score_folds(predictions, train, model_predictions(predictions))
 
 
+@job
 def ridge_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn, per horizon, the ridge blend of several models' out-of-fold predictions."""
-    predictions = read_table(spark, data_dir, "oof_predictions")
-    labels = read_table(spark, data_dir, "panel_train").select("id", "horizon", "y_target")
+    predictions, train = _out_of_fold_tables(spark, data_dir)
     coefficients = {f"coef_{name.removeprefix(MODEL_PREFIX)}": name for name in model_predictions(predictions)}
-    return fit_ridge(labels.join(predictions, "id"), coefficients)
+    return fit_ridge(train.select("id", "horizon", "y_target").join(predictions, "id"), coefficients)
+
+
+def _out_of_fold_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "oof_predictions"), read_table(spark, data_dir, "panel_train")

@@ -8,6 +8,7 @@ from foreloom.functions.frames import with_columns
 from foreloom.operators import cross_section, encoding, lookahead, rowwise, series
 from foreloom.operators.blending import fit_ridge, with_blend
 from foreloom.operators.cleaning import keep_finite, split_at, with_feature_list
+from foreloom.plans.job import job
 from foreloom.scaling.sizing import reusable
 from foreloom.scaling.window import GroupWindow
 from foreloom.schema import CROSS_SECTION_KEYS, LAST_FITTING_STEP, raw_features
@@ -16,33 +17,39 @@ from foreloom.sources.tables import read_panels, read_stacked_panel, read_table,
 PROXY_FEATURES = (*lookahead.LEAD_FEATURES, "feature_bp", "feature_bq")
 
 
+@job
 def row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each row across all its raw features, counting missing ones as 0."""
     return _with_row_statistics(spark, data_dir).select("id", *rowwise.ROW_STATISTICS)
 
 
+@job
 def pair_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive differences, ratios, products, means and a cross-weighted price from feature pairs."""
     return _with_interactions(spark, data_dir).select("id", *rowwise.PAIR_INTERACTIONS)
 
 
+@job
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive periodic, cyclical and scaled features from the time step and the horizon."""
     columns = rowwise.time_columns()
     return with_columns(read_stacked_panel(spark, data_dir), columns).select("id", *columns)
 
 
+@job
 def time_phase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give how far each row's time step has come in the cycles of 100 and of 52 steps."""
     columns = rowwise.time_phase_columns()
     return with_columns(read_stacked_panel(spark, data_dir), columns).select("id", *columns)
 
 
+@job
 def target_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the label means, quantiles and spreads behind target encoding."""
     return encoding.fit_target_statistics(read_table(spark, data_dir, "panel_train"))
 
 
+@job
 def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row the label mean and spread of its categories, with defaults for unseen ones."""
     train, test = read_panels(spark, data_dir)
@@ -50,6 +57,7 @@ def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("id", *encoding.TARGET_ENCODINGS)
 
 
+@job
 def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row the share of its horizon's rows that its categories hold."""
     stacked = read_stacked_panel(spark, data_dir)
@@ -57,6 +65,7 @@ def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("id", *encoding.FREQUENCY_ENCODINGS)
 
 
+@job
 def cross_section_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise key features against all rows of the same horizon and time step."""
     columns = cross_section.STANDARDISED
@@ -64,6 +73,7 @@ def cross_section_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", *_suffixed(columns, "cs"))
 
 
+@job
 def group_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise key features against the same sub-category at the same horizon and time step."""
     columns = cross_section.STANDARDISED_IN_GROUP
@@ -71,6 +81,7 @@ def group_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", *_suffixed(columns, "gcs"))
 
 
+@job
 def cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank key features as fractions among all rows of the same horizon and time step."""
     columns = cross_section.RANKED
@@ -78,6 +89,7 @@ def cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_section.rank_rows(rows, columns)
 
 
+@job
 def approx_cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ranks of the key raw features to within 0.01, without sorting the rows."""
     stacked = keep_finite(read_stacked_panel(spark, data_dir))
@@ -86,66 +98,81 @@ def approx_cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", *CROSS_SECTION_KEYS, *_suffixed(columns, "rank"))
 
 
+@job
 def series_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row its position in its series and the time since that series began."""
     return _along_series(spark, data_dir, (), lambda window, _: series.lifecycle(window))
 
 
+@job
 def series_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row earlier values of key features and interactions from its own series."""
     return _along_series(spark, data_dir, series.LAG_STEPS, series.lags)
 
 
+@job
 def series_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row the change in key features and interactions since the previous row."""
     return _along_series(spark, data_dir, series.LAG_STEPS, series.differences)
 
 
+@job
 def percent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row the relative change in key features since the previous row."""
     return _along_series(spark, data_dir, series.KEY_FEATURES, series.relative_changes)
 
 
+@job
 def rolling_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row the mean and spread of key features over the preceding rows."""
     return _along_series(spark, data_dir, series.SMOOTHED_FEATURES, series.rolling_moments)
 
 
+@job
 def rolling_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row the lowest and highest values of key features over the preceding rows."""
     return _along_series(spark, data_dir, series.KEY_FEATURES, series.rolling_extremes)
 
 
+@job
 def exponential_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row an exponentially weighted mean of the earlier values in its series."""
     return _along_series(spark, data_dir, series.SMOOTHED_FEATURES, series.exponential_means)
 
 
+@job
 def series_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the previous value of key features against an older one and against their short mean."""
     return _along_series(spark, data_dir, series.KEY_FEATURES, series.momentum)
 
 
+@job
 def horizon_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row feature values from about one horizon ahead. This reads the future."""
     return _along_series(spark, data_dir, lookahead.LEAD_FEATURES, lookahead.leads)
 
 
+@job
 def lead_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine look-ahead values into differences, ratios, products and changes. This reads the future."""
     return _along_series(spark, data_dir, lookahead.LEAD_FEATURES, lookahead.lead_combinations)
 
 
+@job
 def target_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row its series' earlier labels and their mean. ``y_diff1`` holds its own label."""
-    return _along_series(spark, data_dir, ["y_target"], lambda window, _: series.label_history(window, use_own_label=True))
+    return _along_series(
+        spark, data_dir, ["y_target"], lambda window, _: series.label_history(window, use_own_label=True)
+    )
 
 
+@job
 def delayed_target_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row only those labels of its series that had matured by its time step."""
     return series.known_label_history(read_stacked_panel(spark, data_dir))
 
 
+@job
 def combined_proxy_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend six look-ahead values into one stand-in for the label. This reads the future.
 

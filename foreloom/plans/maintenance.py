@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foreloom.operators import series
 from foreloom.operators.cleaning import keep_finite, nans_to_nulls
 from foreloom.operators.updates import Upsert, rejected_updates, upsert
+from foreloom.plans.job import job
 from foreloom.plans.results import listed_features
 from foreloom.scaling.sizing import broadcast_if_fits, reusable
 from foreloom.schema import KEY_COLUMNS, OUTCOME_COLUMNS, SERIES_KEYS
@@ -15,6 +16,7 @@ from foreloom.sources.tables import read_table, store_table
 TRACKED_FEATURE = "feature_al"
 
 
+@job
 def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training panel with the newest version of each row, and set invalid updates aside."""
     output_dir = output_folder(spark, output_dir)
@@ -24,6 +26,7 @@ def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return merged.selectExpr(*KEY_COLUMNS, listed_features(train), *OUTCOME_COLUMNS, "update_id", "merge_action")
 
 
+@job
 def refresh_series_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store series features of the training panel, then recompute only the series that updates touch."""
     train = series.series_columns(read_table(spark, data_dir, "panel_train"), [TRACKED_FEATURE, "y_target"])

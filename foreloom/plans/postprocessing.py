@@ -5,33 +5,39 @@ from pyspark.sql import DataFrame, SparkSession
 from foreloom.operators import calibration
 from foreloom.operators.clipping import fit_clip_bounds, report_clipping, with_clipped
 from foreloom.operators.submissions import check_submissions, summarise_predictions
+from foreloom.plans.job import job
 from foreloom.sources import prediction_files
 from foreloom.sources.scratch import output_folder
 from foreloom.sources.tables import read_panels, read_table, store_table
 
 
+@job
 def best_scale_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the multiplier that gives each horizon's holdout predictions the highest skill."""
     scales = calibration.fit_horizon_scales(read_table(spark, data_dir, "holdout_predictions"))
     return scales.by_horizon.select("horizon", "n_rows", "scale", "skill")
 
 
+@job
 def best_scale_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best multiplier of each code and horizon; a code with few rows takes its horizon's."""
     scales = calibration.fit_code_scales(read_table(spark, data_dir, "holdout_predictions"))
     return scales.by_code.select("horizon", "code", "n_rows", "own_scale", "scale", "skill")
 
 
+@job
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report holdout skill before and after scaling, per horizon and pooled, with the scales chosen."""
     return calibration.report_scaling(read_table(spark, data_dir, "holdout_predictions"))
 
 
+@job
 def calibration_forward_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether scales fitted on the early half of the holdout help on its late half."""
     return calibration.check_scales_forward(read_table(spark, data_dir, "holdout_predictions"))
 
 
+@job
 def linear_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight-line correction on the holdout per horizon, and apply it to the raw forecasts."""
     lines = calibration.fit_lines(read_table(spark, data_dir, "holdout_predictions"))
@@ -39,12 +45,14 @@ def linear_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrated.select("id", "horizon", "slope", "intercept", "calibrated")
 
 
+@job
 def percentile_clip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each horizon's exact clipping bounds, and show what they do to the raw forecasts."""
     bounds = fit_clip_bounds(read_table(spark, data_dir, "panel_train"))
     return report_clipping(read_table(spark, data_dir, "raw_predictions"), bounds)
 
 
+@job
 def postprocess_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn saved raw forecasts into the prediction file: scale per code, then clip to the label range."""
     train, test = read_panels(spark, data_dir)
@@ -55,6 +63,7 @@ def postprocess_predictions(spark: SparkSession, data_dir: str, output_dir: str
     return final.select("id", "horizon", "code", "scale", "prediction")
 
 
+@job
 def postprocess_by_horizon(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save raw forecasts as CSV, then scale that file per horizon, clip it and write the final CSV."""
     output_dir = output_folder(spark, output_dir)
@@ -67,12 +76,14 @@ def postprocess_by_horizon(spark: SparkSession, data_dir: str, output_dir: str |
     return final.select("id", "horizon", "scale", "prediction")
 
 
+@job
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check prediction files against the test panel, and count each kind of fault."""
     submissions = read_table(spark, data_dir, "submissions")
     return check_submissions(submissions, read_table(spark, data_dir, "panel_test")).drop("faults")
 
 
+@job
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size, range and mean of the predictions in each prediction file."""
     return summarise_predictions(read_table(spark, data_dir, "submissions"))

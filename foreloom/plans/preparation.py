@@ -5,7 +5,7 @@ A job that stores tables puts them in ``output_dir``, or in a scratch folder if
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foreloom.functions.frames import map_columns
+from foreloom.functions.frames import map_columns, select_columns
 from foreloom.functions.values import finite
 from foreloom.operators.categories import fit_dictionaries, with_category_numbers
 from foreloom.operators.cleaning import nans_to_nulls, with_feature_list, with_row_roles, with_split_name
@@ -17,7 +17,9 @@ from foreloom.operators.imputation import (
     fit_medians,
 )
 from foreloom.operators.narrowing import describe_types, narrow_numbers
+from foreloom.plans.job import job
 from foreloom.plans.results import listed_features
+from foreloom.scaling.sizing import reusable
 from foreloom.schema import (
     CATEGORY_KEYS,
     KEY_COLUMNS,
@@ -33,6 +35,7 @@ from foreloom.sources.tables import read_panels, read_stacked_panel, read_table,
 DEFAULT_CUT = 3000
 
 
+@job
 def ingest_stacked_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both panels as one table, divided by horizon and ordered by series and time."""
     # Sorting down to the id spreads even one huge series over many files.
@@ -41,6 +44,7 @@ def ingest_stacked_panel(spark: SparkSession, data_dir: str, output_dir: str | N
     return stored.selectExpr("id", "panel", *KEY_COLUMNS[1:], listed_features(stored), *OUTCOME_COLUMNS)
 
 
+@job
 def prepare_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None, narrow: bool = True) -> DataFrame:
     """Store both panels ordered, imputed and narrowed, with one category dictionary for the two.
 
@@ -64,32 +68,38 @@ def prepare_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return prepared.selectExpr("id", "panel", *CATEGORY_KEYS, *integers, listed_features(stacked), *OUTCOME_COLUMNS)
 
 
+@job
 def shared_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the values of each category key, so that train and test use the same numbers."""
     return fit_dictionaries(read_stacked_panel(spark, data_dir))
 
 
+@job
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry each feature's last known value forward within its series and panel."""
     stacked = read_stacked_panel(spark, data_dir)
     return _fill_each_panel(stacked).selectExpr("id", "panel", listed_features(stacked))
 
 
+@job
 def imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each feature's fallback median, and count the cells of each panel that will need it."""
     stacked = read_stacked_panel(spark, data_dir)
     features, filled = raw_features(stacked), _fill_each_panel(stacked)
-    medians = fit_medians(filled.where("panel = 'train'"), features).withColumnRenamed("n_open", "n_train_open")
+    filled_train = reusable(select_columns(filled.where("panel = 'train'"), features))
+    medians = fit_medians(filled_train, features).withColumnRenamed("n_open", "n_train_open")
     in_test = count_open_cells(filled.where("panel = 'test'"), features).withColumnRenamed("n_open", "n_test_open")
     return medians.join(in_test, "feature", "full").fillna(0, ["n_train_open", "n_test_open"])
 
 
+@job
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the fallback medians in a single pass, for when exact ones cost too much."""
     train = read_table(spark, data_dir, "panel_train")
     return estimate_medians(fill_forward(train, raw_features(train)), raw_features(train))
 
 
+@job
 def downcast_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both panels with the narrowest number types that fit, and report each column's type."""
     output_dir = output_folder(spark, output_dir)
@@ -102,6 +112,7 @@ def downcast_types(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store("train", train).unionByName(store("test", test))
 
 
+@job
 def time_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, cut: int = DEFAULT_CUT) -> DataFrame:
     """Cut the training panel at a time step into a stored training set and validation set."""
     rows = with_split_name(read_table(spark, data_dir, "panel_train"), cut)
@@ -109,6 +120,7 @@ def time_split(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return stored.select("id", "horizon", "ts_index", "split_name")
 
 
+@job
 def model_input_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the panels into aligned, finite feature lists for fitting, validation and scoring."""
     stacked = map_columns(read_stacked_panel(spark, data_dir), OUTCOME_COLUMNS, finite)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.operators import correlations, profiling
 from foreloom.operators.lookahead import EXTRA_ROWS_AHEAD, LEAD_FEATURES
+from foreloom.plans.job import job
 from foreloom.schema import HORIZONS
 from foreloom.sources.tables import read_panels, read_stacked_panel, read_table
 
@@ -13,51 +14,61 @@ LABEL_LAGS = (1, 3, 5, 10, 25)
 SHIFT_REACH = max(HORIZONS) + max(EXTRA_ROWS_AHEAD.values())
 
 
+@job
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each panel's size, time range, horizons and number of distinct keys."""
     return _for_each_panel(spark, data_dir, profiling.summarise_panel)
 
 
+@job
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns of each panel that have missing values, with count and percentage."""
     return _for_each_panel(spark, data_dir, profiling.count_missing)
 
 
+@job
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct codes, sub-codes, time steps and series without shuffling any keys."""
     return profiling.estimate_key_counts(read_stacked_panel(spark, data_dir))
 
 
+@job
 def approx_label_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the clipping bounds and each sub-code's label quantiles in a single pass."""
     return profiling.estimate_label_quantiles(read_table(spark, data_dir, "panel_train"))
 
 
+@job
 def series_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, per series, what row-based features silently assume away: repeats, gaps and overlap."""
     return profiling.check_series(read_stacked_panel(spark, data_dir))
 
 
+@job
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the test rows that will fall back to default encodings."""
     return profiling.count_unseen_categories(read_stacked_panel(spark, data_dir))
 
 
+@job
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every raw feature's level, spread and missing share between the two panels."""
     return profiling.measure_drift(read_stacked_panel(spark, data_dir))
 
 
+@job
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all raw features by their correlation with the label, per horizon."""
     return correlations.correlate_features(read_table(spark, data_dir, "panel_train"))
 
 
+@job
 def best_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the row shift at which each key feature best matches the label, per horizon."""
     return correlations.correlate_shifts(read_table(spark, data_dir, "panel_train"), LEAD_FEATURES, SHIFT_REACH)
 
 
+@job
 def target_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly labels follow their own past, to judge the worth of label lags."""
     return correlations.autocorrelate_labels(read_table(spark, data_dir, "panel_train"), LABEL_LAGS)

@@ -36,7 +36,8 @@ def skill(prediction: str = "prediction", rows: str = "true") -> str:
     """Aggregate the skill of a prediction over the rows that meet a condition."""
     error = f"sum(weight * (y_target - ({prediction})) ** 2) FILTER ({rows})"
     energy = f"sum(weight * y_target ** 2) FILTER ({rows})"
-    return f"CASE WHEN {energy} = 0 THEN 0 WHEN {energy} != 0 THEN sqrt(1 - least(greatest({error} / {energy}, 0), 1)) END"
+    score = f"sqrt(1 - least(greatest({error} / {energy}, 0), 1))"
+    return f"CASE WHEN {energy} = 0 THEN 0 WHEN {energy} != 0 THEN {score} END"
 
 
 def correlation(left: str, right: str) -> str:

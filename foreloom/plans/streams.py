@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.models.serving import fit_served_models, save_models
 from foreloom.models.settings import QUICK_BOOSTING, Boosting
+from foreloom.plans.job import job
 from foreloom.plans.results import listed_features
 from foreloom.schema import KEY_COLUMNS, OUTCOME_COLUMNS
 from foreloom.sources.folders import Folder
@@ -17,6 +18,7 @@ from foreloom.streaming.running import CATCH_UP, Pace
 from foreloom.streaming.series_state import follow_series
 
 
+@job
 def stream_panel_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -26,6 +28,7 @@ def stream_panel_upsert(
     return panel.selectExpr(*KEY_COLUMNS, listed_features(panel), *OUTCOME_COLUMNS, "update_id", "n_versions")
 
 
+@job
 def stream_label_matching(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -34,6 +37,7 @@ def stream_label_matching(
     return updates.follow_labels(spark, predictions, feed, output_folder(spark, output_dir), pace)
 
 
+@job
 def stream_skill_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -42,6 +46,7 @@ def stream_skill_monitor(
     return statistics.follow_skill(spark, scored, output_folder(spark, output_dir), pace)
 
 
+@job
 def stream_target_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -50,6 +55,7 @@ def stream_target_statistics(
     return statistics.follow_categories(spark, train, output_folder(spark, output_dir), pace)
 
 
+@job
 def stream_cross_section_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -58,6 +64,7 @@ def stream_cross_section_stats(
     return statistics.follow_cross_sections(spark, test, output_folder(spark, output_dir), pace)
 
 
+@job
 def stream_series_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -65,6 +72,7 @@ def stream_series_state(
     return follow_series(spark, *panel_paths(data_dir), output_folder(spark, output_dir), pace)
 
 
+@job
 def stream_postprocess_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -78,6 +86,7 @@ def stream_postprocess_predictions(
     return forecasts.follow_raw_forecasts(spark, raw, test, fitted, output_dir, pace)
 
 
+@job
 def stream_model_scoring(
     spark: SparkSession,
     data_dir: str,

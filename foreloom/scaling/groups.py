@@ -1,28 +1,31 @@
 """Two ways to run window functions over ordered groups: whole, or cut into chunks."""
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from foreloom.functions.frames import aggregate, with_columns
-from foreloom.scaling.sizing import broadcast_if_fits, reusable
+from foreloom.functions.values import double
+from foreloom.functions.windows import EARLIER_ROWS, ROWS_SO_FAR, over
+from foreloom.scaling.sizing import broadcast_if_fits
 from foreloom.sources.scratch import materialize
 
 POSITION = "_position"
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 _CHUNK = "_chunk"
+# Exponential weights restart once they span this ratio, long before a double would overflow.
+_WEIGHT_RANGE = 1e-100
 
 
 @dataclass(frozen=True)
 class Term:
     """One window function, with what a chunk must know about its neighbours to evaluate it.
 
-    ``call`` and ``summary`` are SQL templates for ``value``. A function with a bounded frame says
-    how many rows it reads ``behind`` and ``ahead``. One that reads all earlier rows gives instead
-    the aggregate that can stand in for a whole chunk.
+    ``call`` and ``summary`` are SQL templates for ``value``. A function says how many nearby rows
+    it reads ``behind`` and ``ahead``. One that reads all earlier rows also gives the aggregate
+    that can stand in for a whole chunk.
     """
 
     call: str
@@ -32,15 +35,40 @@ class Term:
     ahead: int = 0
     summary: str | None = None
 
+    @classmethod
+    def last_present(cls, value: str, frame: str, behind: int = 0) -> "Term":
+        """Take the last value in a frame that is not null."""
+        summary = f"max_by({{0}}, {POSITION}) FILTER (WHERE {{0}} IS NOT NULL)"
+        return cls("last({}, true)", value, frame, behind, summary=summary)
 
-def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
-    """Write the OVER clause of an ordered window."""
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
+
+@dataclass(frozen=True)
+class Fading:
+    """Exponential weights of a given span."""
+
+    span: float
+
+    def __post_init__(self):
+        if self.span <= 1:
+            raise ValueError(f"An exponential mean needs a span above 1, not {self.span}")
+
+    @property
+    def decay(self) -> float:
+        """The factor by which a weight shrinks from row to row."""
+        return (self.span - 1) / (self.span + 1)
+
+    def rows_until(self, share: float = _WEIGHT_RANGE) -> int:
+        """Count the rows after which a weight has shrunk to a share of itself."""
+        return math.ceil(math.log(share, self.decay))
+
+
+# For each kind of weights: the columns to average, and the names of their means.
+Means = Mapping[Fading, Mapping[str, str]]
 
 
 @dataclass(frozen=True)
 class WholeGroups:
-    """Groups that each fit in a task: one shuffle, one sort and ordinary windows."""
+    """Groups that each fit in a task: one shuffle and ordinary windows."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -50,25 +78,57 @@ class WholeGroups:
         """Add each row's 0-based position in its group."""
         return with_columns(rows, {POSITION: f"row_number() {self._over()} - 1L"})
 
-    def settled(self, rows: DataFrame) -> DataFrame:
-        """Prepare the result of one window pass for the next, which reads it only once."""
-        return rows
-
-    def with_terms(self, rows: DataFrame, terms: Mapping[str, Term]) -> DataFrame:
-        """Add one column per term to numbered rows."""
-        columns = {name: f"{term.call.format(term.value)} {self._over(term.frame)}" for name, term in terms.items()}
-        return with_columns(rows, columns)
+    def evaluate(self, rows: DataFrame, means: Means, terms: Mapping[str, Term]) -> DataFrame:
+        """Add the exponential means to numbered rows, and then the terms, which may read them."""
+        groups = self
+        for fading, names in means.items():
+            # Block and position give the same order, and reuse the sort that the blocks need.
+            groups = WholeGroups(self.keys, ["_block", POSITION])
+            rows = groups._with_means_so_far(rows, fading, names)
+        calls = {name: f"{term.call.format(term.value)} {groups._over(term.frame)}" for name, term in terms.items()}
+        return with_columns(rows, calls)
 
     def _over(self, frame: str = "") -> str:
         return over(self.keys, [f"{column} DESC" if self.descending else column for column in self.order], frame)
 
+    def _with_means_so_far(self, rows: DataFrame, fading: Fading, names: Mapping[str, str]) -> DataFrame:
+        """Give each row with a present value the exponential mean up to and including itself.
+
+        Instead of shrinking old weights, new ones grow, which turns the recurrence into two running
+        sums. They restart in blocks to stay finite. A row adds the faded totals of the block before
+        its own; anything older weighs less than `_WEIGHT_RANGE` times the row itself.
+        """
+        decay, length = fading.decay, fading.rows_until()
+        rows_to_end = f"({length - 1} - {POSITION} % {length})"
+        weight = f"{double(1 - decay)} * pow({double(decay)}, {rows_to_end})"
+        rows = with_columns(rows, {"_block": f"{POSITION} div {length}", "_weight": weight})
+
+        in_block = over([*self.keys, "_block"], [POSITION], ROWS_SO_FAR)
+        sums = {}
+        for column, name in names.items():
+            sums[f"{name}_values"] = f"sum(coalesce({column} * _weight, 0)) {in_block}"
+            sums[f"{name}_weights"] = f"sum(IF({column} IS NULL, 0, _weight)) {in_block}"
+        block_totals = {
+            f"{name}_before": Term.last_present(f"IF({rows_to_end} = 0, {name}, NULL)", EARLIER_ROWS) for name in sums
+        }
+        rows = self.evaluate(with_columns(rows, sums), {}, block_totals)
+
+        def total(name: str) -> str:
+            return f"({name} + {double(decay**length)} * coalesce({name}_before, 0))"
+
+        means = {
+            name: f"IF({column} IS NULL, NULL, {total(f'{name}_values')} / {total(f'{name}_weights')})"
+            for column, name in names.items()
+        }
+        return with_columns(rows, means).drop("_weight", *sums, *block_totals)
+
 
 @dataclass(frozen=True)
 class ChunkedGroups:
     """Groups of any size, worked on in chunks of consecutive rows.
 
     A chunk borrows the few rows next to it that bounded frames reach, and starts with one extra
-    row that sums up all earlier chunks for the running aggregates.
+    row that sums up all earlier chunks for the running aggregates. It is then a whole group.
     """
 
     keys: Sequence[str]
@@ -95,24 +155,19 @@ class ChunkedGroups:
         placed = ordered.join(broadcast_if_fits(offsets), piece_keys, "left")
         return with_columns(placed, {POSITION: "_serial + _offset"}).drop("_task", "_serial", "_offset")
 
-    def settled(self, rows: DataFrame) -> DataFrame:
-        """Prepare the result of one window pass for the next, which reads it twice."""
-        return reusable(rows)
-
-    def with_terms(self, rows: DataFrame, terms: Mapping[str, Term]) -> DataFrame:
-        """Add one column per term to numbered rows."""
+    def evaluate(self, rows: DataFrame, means: Means, terms: Mapping[str, Term]) -> DataFrame:
+        """Add the exponential means to numbered rows, and then the terms, which may read them."""
+        chunks = WholeGroups([*self.keys, _CHUNK], [POSITION])
         is_own = f"{_CHUNK} = {self.own_chunk}"
-        running = {f"{name}_input": term for name, term in terms.items() if term.summary}
-        chunks = self._lent_to_neighbours(rows, terms)
+        rows = self._lent_to_neighbours(rows, terms)
+        running = {name: term for name, term in terms.items() if term.summary}
         if running:
-            inputs = {name: f"IF({is_own}, {term.value}, NULL)" for name, term in running.items()}
-            openers = self._opening_rows(rows, running)
-            chunks = with_columns(chunks, inputs).unionByName(openers, allowMissingColumns=True)
-        columns = {}
-        for name, term in terms.items():
-            call = term.call.format(f"{name}_input" if term.summary else term.value)
-            columns[name] = f"{call} {over([*self.keys, _CHUNK], [POSITION], term.frame)}"
-        return with_columns(chunks, columns).where(is_own).drop(_CHUNK, *running)
+            openers = self._opening_rows(chunks.evaluate(rows, means, {}).where(is_own), running)
+            rows = rows.unionByName(openers, allowMissingColumns=True)
+        continued = {
+            name: replace(term, value=f"IF({is_own}, {term.value}, {name}_opening)") for name, term in running.items()
+        }
+        return chunks.evaluate(rows, means, {**terms, **continued}).where(is_own)
 
     def _lent_to_neighbours(self, rows: DataFrame, terms: Mapping[str, Term]) -> DataFrame:
         """Repeat each row for its own chunk and for every chunk whose frames reach it."""
@@ -120,15 +175,12 @@ class ChunkedGroups:
         ahead = max((term.ahead for term in terms.values()), default=0)
         first = f"greatest({POSITION} - {ahead}, 0) div {self.chunk_rows}"
         last = f"({POSITION} + {behind}) div {self.chunk_rows}"
-        return with_columns(rows, {_CHUNK: f"explode(sequence({first}, {last}))"})
+        return with_columns(rows, {_CHUNK: f"explode(sequence({first}, {last}))" if behind or ahead else first})
 
     def _opening_rows(self, rows: DataFrame, running: Mapping[str, Term]) -> DataFrame:
         """Sum up what precedes each chunk in a row that has no position, and so sorts first."""
-        summaries = aggregate(
-            with_columns(rows, {_CHUNK: self.own_chunk}),
-            [*self.keys, _CHUNK],
-            {name: term.summary.format(term.value) for name, term in running.items()},
-        )
+        openings = {f"{name}_opening": term for name, term in running.items()}
+        summaries = {name: term.summary.format(term.value) for name, term in openings.items()}
         so_far = over(self.keys, [_CHUNK], ROWS_SO_FAR)
-        totals = {name: f"{term.call.format(name)} {so_far}" for name, term in running.items()}
-        return with_columns(summaries, totals | {_CHUNK: f"{_CHUNK} + 1"})
+        totals = {name: f"{term.call.format(name)} {so_far}" for name, term in openings.items()}
+        return with_columns(aggregate(rows, [*self.keys, _CHUNK], summaries), totals | {_CHUNK: f"{_CHUNK} + 1"})

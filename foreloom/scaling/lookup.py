@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from foreloom.functions.frames import with_columns
-from foreloom.scaling.sizing import (
-    GROUP_SIZE,
-    MAX_GROUP_ROWS,
-    fits_broadcast,
-    has_small_inputs,
-    hot_groups,
-    reusable,
-)
+from foreloom.scaling.sizing import GROUP_SIZE, find_hot_groups, fits_broadcast, has_small_inputs, reusable
 from foreloom.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -41,13 +34,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-    hot = hot_groups(rows, keys)
+    hot = find_hot_groups(rows, keys)
     if hot is None:
         return rows.join(table.hint("merge"), keys, "left")
-    salts = f"coalesce({GROUP_SIZE} div {MAX_GROUP_ROWS.of(rows)} + 1, 1)"
+    salts = f"coalesce({GROUP_SIZE} div {hot.chunk_rows} + 1, 1)"
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return with_columns(side.join(hot, keys, "left"), {_SALT: salt}).drop(GROUP_SIZE)
+        return with_columns(side.join(hot.sizes, keys, "left"), {_SALT: salt}).drop(GROUP_SIZE)
 
     dealt = salted(rows, f"pmod(xxhash64({spread_by}), {salts})")
     repeated = salted(table, f"explode(sequence(0L, {salts} - 1))")

@@ -5,9 +5,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from foreloom.functions.frames import aggregate, melt, with_columns
-from foreloom.scaling.groups import POSITION, ChunkedGroups, over
+from foreloom.functions.windows import ALL_ROWS, over
+from foreloom.scaling.groups import POSITION, ChunkedGroups
 from foreloom.scaling.lookup import lookup
-from foreloom.scaling.sizing import MAX_GROUP_ROWS, broadcast_if_fits, split_off_hot_groups
+from foreloom.scaling.sizing import broadcast_if_fits, find_hot_groups
 
 
 def fractional_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
@@ -18,9 +19,13 @@ def fractional_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, s
     """
     if not ranks:
         return rows.select("id")
-    ordinary, hot = split_off_hot_groups(rows.select("id", *keys, *ranks.values()), keys)
-    ranked = _rank_whole_groups(ordinary, keys, ranks)
-    return ranked if hot is None else ranked.unionByName(_rank_hot_groups(hot, keys, ranks))
+    rows = rows.select("id", *keys, *ranks.values())
+    hot = find_hot_groups(rows, keys)
+    if hot is None:
+        return _rank_whole_groups(rows, keys, ranks)
+    ordinary_rows, hot_rows = hot.split(rows)
+    ranked = _rank_whole_groups(ordinary_rows, keys, ranks)
+    return ranked.unionByName(_rank_hot_groups(hot_rows, keys, ranks, hot.chunk_rows))
 
 
 def _rank_whole_groups(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
@@ -28,13 +33,13 @@ def _rank_whole_groups(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str,
     cells = melt(rows.repartition(*keys), ["id", *keys], list(ranks.values()))
     group, order = [*keys, "column_no"], ["value NULLS LAST"]
     first_plus_last = f"rank() {over(group, order)} + count(value) {over(group, order)}"
-    present = f"count(value) {over(group, order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
+    present = f"count(value) {over(group, order, ALL_ROWS)}"
     return _by_id(cells, f"try_divide({first_plus_last}, 2 * {present})", keys, ranks)
 
 
-def _rank_hot_groups(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+def _rank_hot_groups(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str], chunk_rows: int) -> DataFrame:
     """Sort the cells of all ranked columns at once across the cluster, then regroup them by id."""
-    groups = ChunkedGroups([*keys, "column_no"], ["value", "id"], MAX_GROUP_ROWS.of(rows))
+    groups = ChunkedGroups([*keys, "column_no"], ["value", "id"], chunk_rows)
     cells = groups.numbered(melt(rows, ["id", *keys], list(ranks.values())))
     counts = aggregate(cells, groups.keys, {"_present": "count(value)", "_missing": "count_if(value IS NULL)"})
     placed = lookup(_with_tie_middles(cells, groups), counts, groups.keys)

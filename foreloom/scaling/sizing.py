@@ -3,6 +3,7 @@
 They only ever choose a plan: every plan gives the same rows. Each limit is a session setting.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from foreloom.sources.scratch import materialize
 
 GROUP_SIZE = "_group_size"
 
+_CHUNKS_PER_TASK = 10
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -65,28 +68,31 @@ def broadcast_if_fits(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """List the keys and sizes of groups too large for one task, or give None if there are none.
+@dataclass(frozen=True)
+class HotGroups:
+    """The groups too large for one task, with their `GROUP_SIZE`, and a size for their pieces."""
+
+    sizes: DataFrame
+    keys: list[str]
+    chunk_rows: int
 
-    Only the key columns are read, and they are counted before they are shuffled.
-    """
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Part the rows of ordinary groups from those of hot groups."""
+        return rows.join(self.sizes, self.keys, "left_anti"), rows.join(self.sizes, self.keys, "left_semi")
+
+
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """Look for groups too large for one task. Only the keys are read, and counted before any shuffle."""
     if has_small_inputs(rows):
         return None
-    sizes = aggregate(rows, keys, {GROUP_SIZE: "count(*)"})
-    hot = materialize(sizes.where(f"{GROUP_SIZE} > {MAX_GROUP_ROWS.of(rows)}"))
-    if hot.isEmpty():
+    limit = MAX_GROUP_ROWS.of(rows)
+    sizes = materialize(aggregate(rows, keys, {GROUP_SIZE: "count(*)"}).where(f"{GROUP_SIZE} > {limit}"))
+    largest = sizes.selectExpr(f"max({GROUP_SIZE})").first()[0]
+    if largest is None:
         return None
-    return F.broadcast(hot) if fits_broadcast(hot) else hot
-
-
-def split_off_hot_groups(
-    rows: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Part the rows of ordinary groups from those of hot groups, if the rows or their origin have any."""
-    hot = hot_groups(rows if origin is None else origin, keys)
-    if hot is None:
-        return rows, None
-    return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
+    # Small chunks spread evenly. Growing with the root of a group keeps their number in check too.
+    chunk_rows = max(limit // _CHUNKS_PER_TASK, math.isqrt(largest))
+    return HotGroups(F.broadcast(sizes) if fits_broadcast(sizes) else sizes, list(keys), chunk_rows)
 
 
 def _field_bytes(field: StructField) -> str:

@@ -1,33 +1,14 @@
 """Window functions over ordered groups of any size."""
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from foreloom.functions.frames import with_columns
-from foreloom.functions.values import double, quoted
-from foreloom.scaling.groups import (
-    EARLIER_ROWS,
-    POSITION,
-    ROWS_SO_FAR,
-    ChunkedGroups,
-    Term,
-    WholeGroups,
-    over,
-)
-from foreloom.scaling.sizing import MAX_GROUP_ROWS, split_off_hot_groups
-
-# Exponential weights restart once they span this ratio, long before a double would overflow.
-_WEIGHT_RANGE = 1e-100
-
-
-def decay_of(span: float) -> float:
-    """Give the factor by which an exponential weight of this span shrinks from row to row."""
-    if span <= 1:
-        raise ValueError(f"An exponential mean needs a span above 1, not {span}")
-    return (span - 1) / (span + 1)
+from foreloom.functions.values import quoted
+from foreloom.functions.windows import EARLIER_ROWS, ROWS_SO_FAR
+from foreloom.scaling.groups import POSITION, ChunkedGroups, Fading, Term, WholeGroups
+from foreloom.scaling.sizing import find_hot_groups
+from foreloom.sources.scratch import materialize
 
 
 class GroupWindow:
@@ -49,7 +30,7 @@ class GroupWindow:
         self._order = tuple(order)
         self._descending = descending
         self._term_names: dict[Term, str] = {}
-        self._means_by_decay: dict[float, dict[str, str]] = {}
+        self._mean_names: dict[Fading, dict[str, str]] = {}
 
     def earlier(self, column: str, rows: int) -> str:
         """Take a column's value some rows earlier, or later if ``rows`` is negative."""
@@ -78,76 +59,36 @@ class GroupWindow:
 
     def last_present(self, value: str, include_current: bool = False) -> str:
         """Take the nearest earlier value that is not null, however far back it lies."""
-        return self._name(_last_present(value, ROWS_SO_FAR if include_current else EARLIER_ROWS))
+        return self._name(Term.last_present(value, ROWS_SO_FAR if include_current else EARLIER_ROWS))
 
     def exponential_mean(self, column: str, span: float) -> str:
         """Average the earlier values with weights that shrink with each row, null or not."""
-        taken = sum(map(len, self._means_by_decay.values()))
-        name = self._means_by_decay.setdefault(decay_of(span), {}).setdefault(column, f"_mean{taken}")
+        fading = Fading(span)
+        taken = sum(map(len, self._mean_names.values()))
+        name = self._mean_names.setdefault(fading, {}).setdefault(column, f"_mean{taken}")
         # Nulls age all weights alike, so the mean stays what it was at the last present value.
-        return self.last_present(name)
+        return self._name(Term.last_present(name, EARLIER_ROWS, behind=fading.rows_until()))
 
     def apply(self, rows: DataFrame, columns: Mapping[str, str], origin: DataFrame | None = None) -> DataFrame:
         """Add or replace columns whose SQL may use anything that this window has handed out.
 
-        If the rows are costly to compute, the groups can be counted on their ``origin`` instead.
+        For rows that are costly to compute, name the ``origin`` they derive from. Groups are then
+        counted there, and the rows themselves are computed only once.
         """
         kept = {name: quoted(name) for name in rows.columns}
         output = (kept | {name: f"{sql} AS {quoted(name)}" for name, sql in columns.items()}).values()
-        ordinary, hot = split_off_hot_groups(rows, self._keys, origin)
+
+        def evaluate(groups: WholeGroups | ChunkedGroups, part: DataFrame) -> DataFrame:
+            terms = {name: term for term, name in self._term_names.items()}
+            return groups.evaluate(groups.numbered(part), self._mean_names, terms).selectExpr(*output)
+
         whole = WholeGroups(self._keys, self._order, self._descending)
-        result = self._evaluate(whole, ordinary).selectExpr(*output)
+        hot = find_hot_groups(rows if origin is None else origin, self._keys)
         if hot is None:
-            return result
-        chunked = ChunkedGroups(self._keys, self._order, MAX_GROUP_ROWS.of(rows), self._descending)
-        return result.unionByName(self._evaluate(chunked, hot).selectExpr(*output))
+            return evaluate(whole, rows)
+        ordinary_rows, hot_rows = hot.split(rows if origin is None else materialize(rows))
+        chunked = ChunkedGroups(self._keys, self._order, hot.chunk_rows, self._descending)
+        return evaluate(whole, ordinary_rows).unionByName(evaluate(chunked, hot_rows))
 
     def _name(self, term: Term) -> str:
         return self._term_names.setdefault(term, f"_term{len(self._term_names)}")
-
-    def _evaluate(self, groups: WholeGroups | ChunkedGroups, rows: DataFrame) -> DataFrame:
-        rows = groups.numbered(rows)
-        for decay, names in self._means_by_decay.items():
-            # Ordering by block and position is the same order, and reuses the sort made for blocks.
-            groups = replace(groups, order=("_block", POSITION), descending=False)
-            rows = groups.settled(_with_means_so_far(groups, rows, names, decay))
-        return groups.with_terms(rows, {name: term for term, name in self._term_names.items()})
-
-
-def _last_present(value: str, frame: str) -> Term:
-    summary = f"max_by({{0}}, {POSITION}) FILTER (WHERE {{0}} IS NOT NULL)"
-    return Term("last({}, true)", value, frame, summary=summary)
-
-
-def _with_means_so_far(
-    groups: WholeGroups | ChunkedGroups, rows: DataFrame, names: Mapping[str, str], decay: float
-) -> DataFrame:
-    """Give each row with a present value the exponential mean up to and including itself.
-
-    Instead of shrinking old weights, new ones grow, which turns the recurrence into two running
-    sums. They restart in blocks to stay finite. A row adds the faded totals of the block before
-    its own; anything older weighs less than `_WEIGHT_RANGE` times the row itself.
-    """
-    length = math.ceil(math.log(_WEIGHT_RANGE, decay))
-    rows_to_end = f"({length - 1} - {POSITION} % {length})"
-    weight = f"{double(1 - decay)} * pow({double(decay)}, {rows_to_end})"
-    rows = with_columns(rows, {"_block": f"{POSITION} div {length}", "_weight": weight})
-
-    in_block = over([*groups.keys, "_block"], [POSITION], ROWS_SO_FAR)
-    sums = {}
-    for column, name in names.items():
-        sums[f"{name}_values"] = f"sum(coalesce({column} * _weight, 0)) {in_block}"
-        sums[f"{name}_weights"] = f"sum(IF({column} IS NULL, 0, _weight)) {in_block}"
-    block_totals = {
-        f"{name}_before": _last_present(f"IF({rows_to_end} = 0, {name}, NULL)", EARLIER_ROWS) for name in sums
-    }
-    rows = groups.with_terms(groups.settled(with_columns(rows, sums)), block_totals)
-
-    def total(name: str) -> str:
-        return f"({name} + {double(decay**length)} * coalesce({name}_before, 0))"
-
-    means = {
-        name: f"IF({column} IS NULL, NULL, {total(f'{name}_values')} / {total(f'{name}_weights')})"
-        for column, name in names.items()
-    }
-    return with_columns(rows, means).drop("_weight", *sums, *block_totals)

@@ -1,20 +1,27 @@
-"""A Spark session that suits the library's wide plans."""
+"""Sessions that suit plans over many columns. Results do not depend on these settings, only speed."""
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these, only speed.
-RECOMMENDED_SETTINGS = {
-    # The JVM never compiles a longer method, and one over dozens of columns easily is longer.
-    "spark.sql.codegen.hugeMethodLimit": 8000,
-    # A feature table alone generates more classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": 2000,
-}
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_LONGEST_COMPILED_METHOD = 8000
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Keep generated methods short enough for the JVM to compile, unless the session has its own limit.
+
+    By default Spark fuses a step over ninety columns into one method so long that the JVM only
+    ever interprets it, which is several times slower.
+    """
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, _LONGEST_COMPILED_METHOD)
+    return spark
 
 
 def start_session(name: str = "foreloom", local_cores: int | None = None) -> SparkSession:
-    """Start a session on the cluster given to ``spark-submit``, or on local cores if asked to."""
-    builder = SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
+    """Start a tuned session on the cluster given to ``spark-submit``, or on local cores if asked to."""
+    # A feature table alone generates more classes than the default cache holds.
+    builder = SparkSession.builder.appName(name).config("spark.sql.codegen.cache.maxEntries", 2000)
     if local_cores is not None:
         local = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": "4g", "spark.ui.enabled": False}
         builder = builder.master(f"local[{local_cores}]").config(map=local)
-    return builder.getOrCreate()
+    return tune(builder.getOrCreate())

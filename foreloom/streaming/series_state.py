@@ -5,14 +5,13 @@ A row may arrive late, and then shifts every row before it. The state of a serie
 from the end, so what has left the tail is never needed again.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.functions.frames import aggregate
 from foreloom.functions.values import double, finite
+from foreloom.scaling.groups import Fading
 from foreloom.scaling.sizing import broadcast_if_fits, reusable
-from foreloom.scaling.window import GroupWindow, decay_of
+from foreloom.scaling.window import GroupWindow
 from foreloom.schema import CATEGORY_KEYS, RAW_FEATURE_PREFIX, SERIES_KEYS, SERIES_ORDER
 from foreloom.sources.keyed_table import KeyedTable
 from foreloom.streaming.running import CATCH_UP, Pace, for_each_batch, read_stream, run_streams
@@ -23,7 +22,7 @@ SPAN = 10
 
 # Rows whose exponential weight is under this share of the newest present value's leave the tail.
 _NEGLIGIBLE_WEIGHT = 1e-30
-_TAIL_ROWS = max(*LAGS, ROLLING_ROWS, math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay_of(SPAN))))
+_TAIL_ROWS = max(*LAGS, ROLLING_ROWS, Fading(SPAN).rows_until(_NEGLIGIBLE_WEIGHT))
 
 
 def follow_series(
@@ -77,7 +76,7 @@ def _trim(rows: DataFrame) -> DataFrame:
 
 
 def _summarise(tails: DataFrame, name: str) -> DataFrame:
-    weight = f"pow({double(decay_of(SPAN))}, age)"
+    weight = f"pow({double(Fading(SPAN).decay)}, age)"
     recent = f"FILTER (WHERE back < {ROLLING_ROWS})"
     features = {
         "n_rows": "sum(n_rows)",

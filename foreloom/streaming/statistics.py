@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.functions.frames import aggregate, column_name, melt, with_columns
 from foreloom.functions.statistics import label_spread, skill
+from foreloom.functions.windows import ROWS_SO_FAR, over
 from foreloom.operators.categories import by_category
 from foreloom.operators.cleaning import keep_finite
 from foreloom.operators.encoding import STATISTIC_KEYS, with_row_shares
 from foreloom.operators.rowwise import with_interactions
 from foreloom.operators.scoring import partial_scores
-from foreloom.scaling.groups import ROWS_SO_FAR, over
 from foreloom.schema import CROSS_SECTION_KEYS
 from foreloom.sources.keyed_table import KeyedTable
 from foreloom.streaming.running import CATCH_UP, Pace, drop_resent, merging_into, read_stream, run_streams
@@ -59,5 +59,8 @@ def follow_skill(
 
 def _score_blocks(sums: DataFrame) -> DataFrame:
     so_far = over(["horizon"], ["block_start"], ROWS_SO_FAR)
-    scores = {"skill": skill("error", "energy"), "skill_to_date": skill(f"sum(error) {so_far}", f"sum(energy) {so_far}")}
+    scores = {
+        "skill": skill("error", "energy"),
+        "skill_to_date": skill(f"sum(error) {so_far}", f"sum(energy) {so_far}"),
+    }
     return with_columns(sums, scores).drop("error", "energy")

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from foreloom.session import tune
 from tests.limits import LARGE_INPUT, SKEWED_INPUT, settings
 from tests.odd_tables import build_odd_tables, write_tables
 
@@ -22,7 +23,7 @@ def spark() -> SparkSession:
     }
     session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    return tune(session)
 
 
 @pytest.fixture(scope="session")

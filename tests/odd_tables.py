@@ -44,7 +44,7 @@ def build_odd_tables() -> dict[str, pa.Table]:
         row["feature_ce"] = None
 
     holdout = [row | {"prediction": _spoil(random, row["signal"] * 0.8)} for row in train if row["ts_index"] > 3000]
-    oof = [{"id": row["id"]} | {f"pred_{m}": _spoil(random, row["signal"] + random.gauss()) for m in "abc"} for row in train]
+    oof = [row | {f"pred_{m}": _spoil(random, row["signal"] + random.gauss()) for m in "abc"} for row in train]
     raw = [row | {"pred_raw": _spoil(random, row["signal"] * 4)} for row in [*test[:-2], *train[:5]]]
     return {
         "panel_train": _table(train, _KEYS, *FEATURES, *_OUTCOMES),
@@ -117,7 +117,8 @@ def _updates(random: Random, train: list[dict]) -> pa.Table:
     updates = [update | {"update_id": number} for number, update in enumerate(updates)]
     feed = updates + updates[:1] * 20 + updates[::4]
     random.shuffle(feed)
-    return _table(feed, {"update_id": pa.int64(), "updated_at": pa.timestamp("us", "UTC"), **_KEYS}, *FEATURES, *_OUTCOMES)
+    version = {"update_id": pa.int64(), "updated_at": pa.timestamp("us", "UTC")}
+    return _table(feed, version | _KEYS, *FEATURES, *_OUTCOMES)
 
 
 def _submissions(random: Random, ids: list[str]) -> pa.Table:

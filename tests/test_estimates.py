@@ -25,7 +25,8 @@ def assert_label_quantiles(estimates, labels):
     assert len(estimates) == 2 * (labels.horizon.nunique() + labels.groupby(["horizon", "sub_code"]).ngroups)
     for row in estimates:
         assert (row.key_name == "overall") == row.quantile_name.startswith("clip")
-        group = labels[(labels.horizon == row.horizon) & ((labels.sub_code == row.category) | (row.key_name == "overall"))]
+        in_category = (labels.sub_code == row.category) | (row.key_name == "overall")
+        group = labels[(labels.horizon == row.horizon) & in_category]
         assert row.n_labels == len(group)
         assert_within_a_thousandth(row.estimate, group.y_target, LEVELS[row.quantile_name])
 
@@ -68,7 +69,8 @@ def test_estimated_label_quantiles_lie_near_their_levels(spark, data_dir):
 
 
 def test_quantile_estimates_hold_when_sketches_are_merged(spark):
-    rows = spark.range(0, 200_000, 1, 16).selectExpr("1 AS horizon", "string(id % 2) AS sub_code", "randn(4) AS y_target")
+    columns = ["1 AS horizon", "string(id % 2) AS sub_code", "randn(4) AS y_target"]
+    rows = spark.range(0, 200_000, 1, 16).selectExpr(*columns)
     labels = rows.toArrow().to_pandas()
     assert_label_quantiles(estimate_label_quantiles(rows).collect(), labels)
     assert_within_a_thousandth(estimate_medians(rows, ["y_target"]).first().estimate, labels.y_target, 0.5)
@@ -85,8 +87,9 @@ def test_estimated_key_counts_are_close(spark, data_dir):
 
 
 def test_estimated_key_counts_hold_for_many_keys(spark):
-    keys = ["string(id) AS code", "string(id % 5000) AS sub_code", "'' AS sub_category", "1 AS horizon", "id % 70 AS ts_index"]
-    estimates = estimate_key_counts(spark.range(300_000).selectExpr("'train' AS panel", *keys)).collect()
+    keys = ["string(id) AS code", "string(id % 5000) AS sub_code", "'' AS sub_category"]
+    rows = spark.range(300_000).selectExpr("'train' AS panel", *keys, "1 AS horizon", "id % 70 AS ts_index")
+    estimates = estimate_key_counts(rows).collect()
     by_panel = {row.panel: row[1:] for row in estimates}
     np.testing.assert_allclose(by_panel["both"], [300_000, 300_000, 5000, 70, 300_000], rtol=0.05)
     assert by_panel["test"] == (0, 0, 0, 0, 0)

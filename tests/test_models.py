@@ -81,8 +81,8 @@ def test_trees_keep_to_their_leaf_limit(planted, max_leaves):
 
 
 def test_weights_steer_the_fit_and_no_weight_gives_the_zero_forecast(spark):
-    rows = spark.range(40).selectExpr("id", "array(1d) AS features", "id % 2 * 1d AS y_target", "1d + id % 2 * 2 AS weight")
-    for weight, expected in {"weight": 0.75, "0d": 0}.items():
+    rows = spark.range(40).selectExpr("id", "array(1d) AS features", "double(id % 2) AS y_target")
+    for weight, expected in {"1 + 2 * y_target": 0.75, "0d": 0}.items():
         with examples(with_columns(rows, {"weight": weight})) as fitting:
             booster = fit(fitting, replace(TINY_BOOSTING, row_fraction=1))
         assert booster.predict(rows, "prediction").first().prediction == pytest.approx(expected)
@@ -170,7 +170,8 @@ def test_walking_forward_covers_every_block_and_reports_its_skill(spark, trainin
     folds = run_sql(evaluation_sql.FOLD_TARGET_ENCODING, training_dir).to_pandas().set_index("id").fold
     assert rows.fold.to_dict() == folds[read_train(training_dir).usable[folds.index]].to_dict()
     report = {(row.horizon, row.fold): row.skill for row in spark.read.parquet(f"{tmp_path}/report").collect()}
-    assert report == pytest.approx({key: skill(block, block.prediction) for key, block in rows.groupby(["horizon", "fold"])})
+    blocks = rows.groupby(["horizon", "fold"])
+    assert report == pytest.approx({key: skill(block, block.prediction) for key, block in blocks})
     last = rows[rows.fold == 5]
     assert skill(last, last.prediction) > 0.2
 

@@ -8,7 +8,13 @@ from foreloom.functions.frames import from_records
 from foreloom.scaling.lookup import lookup
 from foreloom.scaling.quantiles import exact_quantiles
 from foreloom.scaling.ranks import fractional_ranks
-from foreloom.scaling.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, fits_broadcast, has_small_inputs, hot_groups
+from foreloom.scaling.sizing import (
+    MAX_BROADCAST_BYTES,
+    MAX_GROUP_ROWS,
+    find_hot_groups,
+    fits_broadcast,
+    has_small_inputs,
+)
 from tests.limits import LARGE_INPUT, SKEWED_INPUT, settings
 from tests.plans import physical_plan
 
@@ -51,7 +57,8 @@ def test_quantiles_match_numpy(spark, any_plan):
 
 
 def test_infinities_are_values_to_a_median(spark, any_plan):
-    rows = from_records(spark, [("a", 1.0), ("a", np.inf), ("a", np.inf), ("b", -np.inf), ("b", 1.0)], "key string, x double")
+    records = [("a", 1.0), ("a", np.inf), ("a", np.inf), ("b", -np.inf), ("b", 1.0)]
+    rows = from_records(spark, records, "key string, x double")
     medians = exact_quantiles(rows, ["key"], "x", {"median": 0.5})
     assert {row.key: row.median for row in medians.collect()} == {"a": np.inf, "b": -np.inf}
 
@@ -91,6 +98,6 @@ def test_an_input_is_small_only_if_all_its_sources_are(spark):
 def test_only_groups_over_the_limit_are_hot(spark):
     rows = spark.range(11).selectExpr("id < 6 AS key")
     with settings(spark, LARGE_INPUT | {MAX_GROUP_ROWS.setting: 5}):
-        assert [tuple(row) for row in hot_groups(rows, ["key"]).collect()] == [(True, 6)]
+        assert [tuple(row) for row in find_hot_groups(rows, ["key"]).sizes.collect()] == [(True, 6)]
     with settings(spark, LARGE_INPUT | {MAX_GROUP_ROWS.setting: 6}):
-        assert hot_groups(rows, ["key"]) is None
+        assert find_hot_groups(rows, ["key"]) is None
