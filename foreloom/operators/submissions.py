@@ -29,11 +29,11 @@ def summarise_predictions(submissions: DataFrame) -> DataFrame:
 
 def check_submissions(submissions: DataFrame, test: DataFrame) -> DataFrame:
     """Count every kind of fault per ``file_name``, and name them all in ``faults``."""
-    return _judge(_tally(submissions, test), test, _FAULTS)
+    return _judge(_tally(submissions, test), test, submissions.drop("file_name").columns)
 
 
 def check_prediction_file(path: str, test: DataFrame) -> DataFrame:
-    """Check one CSV file as `check_submissions` does, and also that its header is ``id,prediction``."""
+    """Check one CSV file as `check_submissions` does. Its header must be exactly ``id,prediction``."""
     spark = test.sparkSession
     file = read_unchecked(spark, path)
     cells = (
@@ -43,7 +43,7 @@ def check_prediction_file(path: str, test: DataFrame) -> DataFrame:
     tally = _tally(file.selectExpr(f"{text(path)} AS file_name", *cells), test)
     # A file without rows has no tally, but must still be reported.
     tally = from_records(spark, [(path,)], "file_name string").join(tally, "file_name", "left").fillna(0)
-    return _judge(tally, test, {"wrong_columns": str(file.columns != list(PREDICTION_COLUMNS))} | _FAULTS)
+    return _judge(tally, test, file.columns)
 
 
 def _tally(submissions: DataFrame, test: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def _tally(submissions: DataFrame, test: DataFrame) -> DataFrame:
     return aggregate(matched, ["file_name"], totals)
 
 
-def _judge(tally: DataFrame, test: DataFrame, faults: dict[str, str]) -> DataFrame:
+def _judge(tally: DataFrame, test: DataFrame, own_columns: list[str]) -> DataFrame:
     counts = tally.selectExpr(
         "file_name",
         "n_rows",
@@ -70,5 +70,6 @@ def _judge(tally: DataFrame, test: DataFrame, faults: dict[str, str]) -> DataFra
         "n_rows - n_ids AS n_repeats",
         "n_infinite",
     )
+    faults = {"wrong_columns": str(own_columns != list(PREDICTION_COLUMNS))} | _FAULTS
     found = f"array_compact({array(f'IF({sql}, {text(name)}, NULL)' for name, sql in faults.items())})"
     return with_columns(counts, {"is_valid": f"size({found}) = 0", "faults": found})

@@ -12,7 +12,10 @@ from foreloom.sources.tables import read_table
 
 @job
 def skill_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the holdout predictions for each horizon and for all rows pooled."""
+    """Score the holdout predictions for each horizon and for all rows pooled.
+
+    For tables with other column names, call `scoring.evaluate`, which takes them as parameters.
+    """
     return scoring.evaluate(read_table(spark, data_dir, "holdout_predictions"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.operators import calibration
 from foreloom.operators.clipping import fit_clip_bounds, report_clipping, with_clipped
-from foreloom.operators.submissions import check_submissions, summarise_predictions
+from foreloom.operators.submissions import check_prediction_file, check_submissions, summarise_predictions
 from foreloom.plans.job import job
 from foreloom.sources import prediction_files
 from foreloom.sources.scratch import output_folder
@@ -83,6 +83,15 @@ def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_submissions(submissions, read_table(spark, data_dir, "panel_test")).drop("faults")
 
 
+@job
+def prediction_file_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the prediction file from the raw forecasts, then check what is on disk and name its faults."""
+    output_dir = output_folder(spark, output_dir)
+    postprocess_predictions(spark, data_dir, output_dir)
+    path = f"{output_dir}/{prediction_files.PREDICTION_FILE_NAME}"
+    return check_prediction_file(path, read_table(spark, data_dir, "panel_test")).drop("file_name")
+
+
 @job
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size, range and mean of the predictions in each prediction file."""

@@ -93,21 +93,30 @@ SELECT id, horizon, coalesce(best.scale, 1) AS scale, {_clipped("pred_raw * coal
 FROM raw_predictions LEFT JOIN {_best_scales(SCORABLE, "horizon", _COARSE_GRID)} best USING (horizon)
 LEFT JOIN {_BOUNDS} USING (horizon)"""
 
-_FAULT_COUNTS = """
-SELECT file_name, count(*) AS n_rows, (SELECT count(*) FROM panel_test) AS n_expected,
-    count(*) FILTER (prediction IS NULL OR isnan(prediction)) AS n_null_predictions,
-    (SELECT count(*) FROM (
-        SELECT id FROM panel_test EXCEPT SELECT id FROM submissions WHERE file_name = handed_in.file_name
-    )) AS n_missing_ids,
-    (SELECT count(*) FROM (
-        SELECT id FROM submissions WHERE file_name = handed_in.file_name EXCEPT SELECT id FROM panel_test
-    )) AS n_extra_ids,
-    count(*) - count(DISTINCT [id]) AS n_repeats, count(*) FILTER (isinf(prediction)) AS n_infinite
-FROM submissions handed_in GROUP BY file_name"""
-
-SUBMISSION_VERDICTS = f"""
+_VERDICTS_OF = """
 SELECT *, n_rows = n_expected AND n_null_predictions + n_missing_ids + n_extra_ids = 0 AS is_valid
-FROM ({_FAULT_COUNTS})"""
+FROM (
+    SELECT file_name, count(*) AS n_rows, (SELECT count(*) FROM panel_test) AS n_expected,
+        count(*) FILTER (prediction IS NULL OR isnan(prediction)) AS n_null_predictions,
+        (SELECT count(*) FROM (
+            SELECT id FROM panel_test EXCEPT SELECT id FROM {0} WHERE file_name = handed_in.file_name
+        )) AS n_missing_ids,
+        (SELECT count(*) FROM (
+            SELECT id FROM {0} WHERE file_name = handed_in.file_name EXCEPT SELECT id FROM panel_test
+        )) AS n_extra_ids,
+        count(*) - count(DISTINCT [id]) AS n_repeats, count(*) FILTER (isinf(prediction)) AS n_infinite
+    FROM {0} handed_in GROUP BY file_name
+)"""
+
+SUBMISSION_VERDICTS = _VERDICTS_OF.format("submissions")
+
+PREDICTION_FILE_VERDICT = f"""
+WITH exported AS MATERIALIZED (SELECT '' AS file_name, * FROM ({PREDICTIONS_SCALED_BY_CODE}))
+SELECT * EXCLUDE (file_name), list_filter([
+    if(n_rows != n_expected, 'wrong_row_count', NULL), if(n_null_predictions > 0, 'null_predictions', NULL),
+    if(n_missing_ids > 0, 'missing_ids', NULL), if(n_extra_ids > 0, 'extra_ids', NULL)
+], lambda fault: fault IS NOT NULL) AS faults
+FROM ({_VERDICTS_OF.format("exported")})"""
 
 PREDICTION_SUMMARY = f"""
 SELECT file_name, count(*) AS n_rows, count(value) AS n_finite, min(value) AS min_prediction,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from foreloom.functions.frames import with_columns
-from foreloom.scaling.sizing import GROUP_SIZE, find_hot_groups, fits_broadcast, has_small_inputs, reusable
+from foreloom.scaling.sizing import PIECES, find_hot_groups, fits_broadcast, has_small_inputs, reusable
 from foreloom.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -30,18 +30,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
         table = reusable(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, "left")
-    return _salted_join(rows, table, keys, spread_by)
+    hot = find_hot_groups(rows, keys)
+    return salted_join(rows, table, keys, None if hot is None else hot.pieces, spread_by)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-    hot = find_hot_groups(rows, keys)
-    if hot is None:
-        return rows.join(table.hint("merge"), keys, "left")
-    salts = f"coalesce({GROUP_SIZE} div {hot.chunk_rows} + 1, 1)"
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], pieces: DataFrame | None, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Shuffle and join two tables or streams, dealing each key listed in ``pieces`` into that many."""
+    if pieces is None:
+        return rows.join(table.hint("merge"), keys, how)
+    salts = f"coalesce({PIECES}, 1)"
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return with_columns(side.join(hot.sizes, keys, "left"), {_SALT: salt}).drop(GROUP_SIZE)
+        return with_columns(side.join(pieces, keys, "left"), {_SALT: salt}).drop(PIECES)
 
     dealt = salted(rows, f"pmod(xxhash64({spread_by}), {salts})")
     repeated = salted(table, f"explode(sequence(0L, {salts} - 1))")
-    return dealt.join(repeated.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
+    return dealt.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)

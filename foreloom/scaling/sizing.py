@@ -15,7 +15,7 @@ from foreloom.functions.frames import aggregate
 from foreloom.functions.values import quoted
 from foreloom.sources.scratch import materialize
 
-GROUP_SIZE = "_group_size"
+PIECES = "_pieces"
 
 _CHUNKS_PER_TASK = 10
 
@@ -70,15 +70,15 @@ def broadcast_if_fits(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The groups too large for one task, with their `GROUP_SIZE`, and a size for their pieces."""
+    """The groups too large for one task, and into how many `PIECES` of ``chunk_rows`` each falls."""
 
-    sizes: DataFrame
+    pieces: DataFrame
     keys: list[str]
     chunk_rows: int
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Part the rows of ordinary groups from those of hot groups."""
-        return rows.join(self.sizes, self.keys, "left_anti"), rows.join(self.sizes, self.keys, "left_semi")
+        return rows.join(self.pieces, self.keys, "left_anti"), rows.join(self.pieces, self.keys, "left_semi")
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
@@ -86,13 +86,14 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     if has_small_inputs(rows):
         return None
     limit = MAX_GROUP_ROWS.of(rows)
-    sizes = materialize(aggregate(rows, keys, {GROUP_SIZE: "count(*)"}).where(f"{GROUP_SIZE} > {limit}"))
-    largest = sizes.selectExpr(f"max({GROUP_SIZE})").first()[0]
+    sizes = materialize(aggregate(rows, keys, {"_size": "count(*)"}).where(f"_size > {limit}"))
+    largest = sizes.selectExpr("max(_size)").first()[0]
     if largest is None:
         return None
     # Small chunks spread evenly. Growing with the root of a group keeps their number in check too.
     chunk_rows = max(limit // _CHUNKS_PER_TASK, math.isqrt(largest))
-    return HotGroups(F.broadcast(sizes) if fits_broadcast(sizes) else sizes, list(keys), chunk_rows)
+    pieces = sizes.selectExpr(*keys, f"ceil(_size / {chunk_rows}) AS {PIECES}")
+    return HotGroups(F.broadcast(pieces) if fits_broadcast(pieces) else pieces, list(keys), chunk_rows)
 
 
 def _field_bytes(field: StructField) -> str:

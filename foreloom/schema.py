@@ -5,6 +5,7 @@ keys and a horizon; a *cross-section* is the rows that share a horizon and a tim
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
 CATEGORY_KEYS = ("code", "sub_code", "sub_category")
 KEY_COLUMNS = ("id", *CATEGORY_KEYS, "horizon", "ts_index")
@@ -20,6 +21,28 @@ CROSS_SECTION_KEYS = ("horizon", "ts_index")
 HORIZONS = (1, 3, 10, 25)
 LAST_FITTING_STEP = 3500
 
+# The columns that each input table must have. Features and model predictions are found by prefix.
+REQUIRED_COLUMNS = {
+    "panel_train": (*KEY_COLUMNS, *OUTCOME_COLUMNS),
+    "panel_test": KEY_COLUMNS,
+    "panel_updates": ("update_id", "updated_at", *KEY_COLUMNS, *OUTCOME_COLUMNS),
+    "holdout_predictions": ("id", "code", "horizon", "ts_index", *OUTCOME_COLUMNS, "prediction"),
+    "oof_predictions": ("id",),
+    "raw_predictions": ("id", "pred_raw", "horizon"),
+    "submissions": ("file_name", "id", "prediction"),
+}
+
+
+def check_schema(rows: DataFrame, table: str) -> DataFrame:
+    """Pass the rows of an input table on, or name every column that is absent or of the wrong kind."""
+    faults = [f"{name} is absent" for name in REQUIRED_COLUMNS[table] if name not in rows.columns]
+    for field in rows.schema:
+        if not isinstance(field.dataType, _expected_kind(field.name)):
+            faults.append(f"{field.name} cannot be {field.dataType.simpleString()}")
+    if faults:
+        raise ValueError(f"Not a valid {table} table: {'; '.join(faults)}")
+    return rows
+
 
 def raw_features(panel: DataFrame) -> list[str]:
     """Name the features that came with the data, in table order."""
@@ -39,3 +62,12 @@ def model_features(panel: DataFrame) -> list[str]:
 def model_predictions(predictions: DataFrame) -> list[str]:
     """Name the columns of a table that holds several models' predictions side by side."""
     return [name for name in predictions.columns if name.startswith(MODEL_PREFIX)]
+
+
+def _expected_kind(column: str) -> type[DataType]:
+    if column in CATEGORY_KEYS:
+        return StringType
+    if column in CROSS_SECTION_KEYS:
+        return IntegralType
+    is_measured = column in (*OUTCOME_COLUMNS, "prediction") or column.startswith((RAW_FEATURE_PREFIX, MODEL_PREFIX))
+    return NumericType if is_measured else DataType

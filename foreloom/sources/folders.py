@@ -29,6 +29,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def create(self) -> None:
+        """Create the folder and its parents."""
+        self._files.mkdirs(self._path)
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, creating the parent of the target if needed."""
         self._files.mkdirs(target._path.getParent())
@@ -42,7 +46,7 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/foreloom-{uuid4().hex}"
         super().__init__(spark, self.path)
-        self._files.mkdirs(self._path)
+        self.create()
 
     def remove(self) -> None:
         """Remove the folder with everything that was written into it."""
@@ -53,6 +57,12 @@ class TemporaryFolder(Folder):
         self._files.deleteOnExit(self._path)
 
 
+def beside(path: str, folder: str) -> str:
+    """Give a path's place in a neighbouring folder: ``out/table`` becomes ``out/<folder>/table``."""
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{separator}{folder}/{name}"
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a staging path, and move what was written there to ``path`` once it is complete.
@@ -60,11 +70,10 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     Readers never see half a result, and a run that stops while writing leaves the earlier result
     in place. Nothing is deleted: the earlier result is kept under ``_replaced`` beside the new one.
     """
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    version = f"{name.replace('=', '-')}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    staged = f"{parent}{separator}_staging/{version}"
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    staged = f"{beside(path, '_staging')}-{version}"
     yield staged
     target = Folder(spark, path)
     if target.exists():
-        target.move_to(Folder(spark, f"{parent}{separator}_replaced/{version}"))
+        target.move_to(Folder(spark, f"{beside(path, '_replaced')}-{version}"))
     Folder(spark, staged).move_to(target)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.functions.frames import select_columns
 from foreloom.functions.values import is_among
-from foreloom.schema import OUTCOME_COLUMNS
+from foreloom.schema import OUTCOME_COLUMNS, check_schema
 from foreloom.sources.folders import publishing
 
 _DISCRETE_TYPES = ("string", "tinyint", "smallint", "int", "bigint")
@@ -23,8 +23,8 @@ def panel_paths(data_dir: str) -> tuple[str, str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with the schema that it was written with."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read an input table with the schema that it was written with, which must suit its role."""
+    return check_schema(spark.read.parquet(table_path(data_dir, name)), name)
 
 
 def read_horizons(spark: SparkSession, path: str, horizons: Iterable[int]) -> DataFrame:

@@ -10,7 +10,7 @@ from foreloom.scaling.sizing import broadcast_if_fits
 from foreloom.sources.folders import publishing
 from foreloom.sources.prediction_files import PREDICTION_FILE_NAME, write_predictions
 from foreloom.sources.tables import store_table
-from foreloom.streaming.running import CATCH_UP, Pace, for_each_batch, read_stream, run_streams
+from foreloom.streaming.running import CATCH_UP, Pace, append_stream, for_each_batch, read_stream, run_stream
 
 _REJECTION_REASON = """CASE
     WHEN code IS NULL THEN 'unknown_id'
@@ -53,7 +53,7 @@ def follow_raw_forecasts(
             rows.unpersist()
 
     writer = for_each_batch(read_stream(spark, raw_path, pace), finish)
-    run_streams(spark, {"forecasts": writer}, output_dir, pace)
+    run_stream(spark, writer, f"{output_dir}/forecasts", pace)
     return spark.read.parquet(f"{output_dir}/forecasts").drop("batch")
 
 
@@ -62,7 +62,4 @@ def follow_panel(
 ) -> DataFrame:
     """Append the forecasts of saved models to ``model_forecasts`` as panel rows arrive."""
     forecasts = score_panel(read_stream(spark, panel_path, pace), load_models(spark, models_path))
-    path = f"{output_dir}/model_forecasts"
-    writer = forecasts.writeStream.format("parquet").option("path", path)
-    run_streams(spark, {"model_forecasts": writer}, output_dir, pace)
-    return spark.read.schema(forecasts.schema).parquet(path)
+    return append_stream(forecasts, f"{output_dir}/model_forecasts", pace)

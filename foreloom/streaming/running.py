@@ -3,7 +3,7 @@
 No stream sets a watermark: a row counts however late it arrives.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from foreloom.functions.frames import with_columns
-from foreloom.sources.folders import Folder
+from foreloom.sources.folders import Folder, beside
 from foreloom.sources.keyed_table import KeyedTable
 from foreloom.sources.scratch import scratch_scope
 
@@ -74,31 +74,35 @@ def for_each_batch(stream: DataFrame, work: Callable[[DataFrame, int], object])
     return stream.writeStream.foreachBatch(in_own_scratch)
 
 
-def merging_into(
-    table: KeyedTable,
-    stream: DataFrame,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    output_mode: str = "update",
-) -> DataStreamWriter:
-    """Merge each batch of a streaming aggregate, after ``finish``, into a stored table."""
-    return for_each_batch(stream, lambda batch, number: table.merge(finish(batch), number)).outputMode(output_mode)
-
-
-def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], output_dir: str, pace: Pace) -> None:
-    """Run named streams side by side, with checkpoints in the output folder. One failure stops all."""
+def run_stream(spark: SparkSession, writer: DataStreamWriter, table_path: str, pace: Pace) -> None:
+    """Run the stream that feeds a table, resuming from the checkpoint that lies beside that table."""
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
-    queries = []
+    with _state_on_disk(spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=beside(table_path, "_checkpoints"))
     try:
-        with _state_on_disk(spark):
-            for name, writer in writers.items():
-                checkpoint = f"{output_dir}/_checkpoints/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
+
+
+def append_stream(stream: DataFrame, table_path: str, pace: Pace) -> DataFrame:
+    """Append each row of a stream to a Parquet table exactly once, and return the table."""
+    spark = stream.sparkSession
+    run_stream(spark, stream.writeStream.format("parquet").option("path", table_path), table_path, pace)
+    return spark.read.schema(stream.schema).parquet(table_path)
+
+
+def merge_stream(
+    stream: DataFrame,
+    table: KeyedTable,
+    pace: Pace,
+    output_mode: str = "update",
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
+    """Merge each batch of a streaming aggregate, after ``finish``, into a table, and return the table."""
+    writer = for_each_batch(stream, lambda batch, number: table.merge(finish(batch), number))
+    run_stream(stream.sparkSession, writer.outputMode(output_mode), table.path, pace)
+    return table.read()
 
 
 @contextmanager

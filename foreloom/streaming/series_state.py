@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from foreloom.functions.frames import aggregate
 from foreloom.functions.values import double, finite
 from foreloom.scaling.groups import Fading
-from foreloom.scaling.sizing import broadcast_if_fits, reusable
+from foreloom.scaling.sizing import broadcast_if_fits
 from foreloom.scaling.window import GroupWindow
 from foreloom.schema import CATEGORY_KEYS, RAW_FEATURE_PREFIX, SERIES_KEYS, SERIES_ORDER
 from foreloom.sources.keyed_table import KeyedTable
-from foreloom.streaming.running import CATCH_UP, Pace, for_each_batch, read_stream, run_streams
+from foreloom.streaming.running import CATCH_UP, Pace, for_each_batch, read_stream, run_stream
 
 LAGS = (1, 3, 5, 10, 25)
 ROLLING_ROWS = 20
@@ -56,7 +56,7 @@ def follow_series(
     if not state.exists():
         advance(observations(spark.read.parquet(history_path)), revision=0)
     arrivals = observations(read_stream(spark, arrivals_path, pace))
-    run_streams(spark, {"series_state": for_each_batch(arrivals, take_in)}, output_dir, pace)
+    run_stream(spark, for_each_batch(arrivals, take_in), state.path, pace)
     return state.read()
 
 
@@ -65,10 +65,9 @@ def _trim(rows: DataFrame) -> DataFrame:
 
     ``back`` is 0 on the last row. ``age`` is 0 on the last row with a value, and null after it.
     """
-    numbering, ageing = (GroupWindow(SERIES_KEYS, SERIES_ORDER, descending=True) for _ in range(2))
-    rows = reusable(numbering.apply(rows, {"back": numbering.position}))
-    newest_value = ageing.running("min", "IF(value IS NULL, NULL, back)", include_current=True)
-    rows = ageing.apply(rows, {"age": f"back - {newest_value}"})
+    window = GroupWindow(SERIES_KEYS, SERIES_ORDER, descending=True)
+    newest_value = window.running("min", f"IF(value IS NULL, NULL, {window.position})", include_current=True)
+    rows = window.apply(rows, {"back": window.position, "age": f"{window.position} - {newest_value}"})
     details = (*SERIES_ORDER, "value", "back", "age")
     blanked = (f"IF(age >= {_TAIL_ROWS}, NULL, {column}) AS {column}" for column in details)
     folded = rows.selectExpr(*SERIES_KEYS, *blanked, "n_rows")

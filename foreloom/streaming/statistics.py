@@ -12,7 +12,7 @@ from foreloom.operators.rowwise import with_interactions
 from foreloom.operators.scoring import partial_scores
 from foreloom.schema import CROSS_SECTION_KEYS
 from foreloom.sources.keyed_table import KeyedTable
-from foreloom.streaming.running import CATCH_UP, Pace, drop_resent, merging_into, read_stream, run_streams
+from foreloom.streaming.running import CATCH_UP, Pace, drop_resent, merge_stream, read_stream
 
 MONITORED_FEATURES = ("feature_al", "feature_am", "feature_cg", "feature_by", "d_al_am", "d_cg_by")
 SKILL_BLOCK_STEPS = 50
@@ -27,8 +27,7 @@ def follow_cross_sections(spark: SparkSession, panel_path: str, output_dir: str,
         *CROSS_SECTION_KEYS, f"{column_name(MONITORED_FEATURES)} AS feature", *moments
     )
     table = KeyedTable(spark, f"{output_dir}/cross_section_stats", [*CROSS_SECTION_KEYS, "feature"])
-    run_streams(spark, {"cross_section_stats": merging_into(table, statistics)}, output_dir, pace)
-    return table.read()
+    return merge_stream(statistics, table, pace)
 
 
 def follow_categories(spark: SparkSession, train_path: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -40,8 +39,8 @@ def follow_categories(spark: SparkSession, train_path: str, output_dir: str, pac
     moments = {"n_labels": "count(y_target)", "y_mean": "avg(y_target)", "y_std": label_spread("y_target")}
     statistics = aggregate(labels, STATISTIC_KEYS, {"n_rows": "count(*)"} | moments)
     table = KeyedTable(spark, f"{output_dir}/target_statistics", STATISTIC_KEYS)
-    run_streams(spark, {"target_statistics": merging_into(table, statistics)}, output_dir, pace)
-    return with_row_shares(table.read()).select(*STATISTIC_KEYS, "n_rows", "row_share", *moments)
+    stored = merge_stream(statistics, table, pace)
+    return with_row_shares(stored).select(*STATISTIC_KEYS, "n_rows", "row_share", *moments)
 
 
 def follow_skill(
@@ -53,8 +52,7 @@ def follow_skill(
     sums = aggregate(blocks, ["horizon", "block_start"], partial_scores())
     table = KeyedTable(spark, f"{output_dir}/skill_monitor", ["horizon", "block_start"])
     # A late row changes the running score of all later blocks, so each batch restates them all.
-    run_streams(spark, {"skill_monitor": merging_into(table, sums, _score_blocks, "complete")}, output_dir, pace)
-    return table.read()
+    return merge_stream(sums, table, pace, "complete", _score_blocks)
 
 
 def _score_blocks(sums: DataFrame) -> DataFrame:

@@ -2,15 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foreloom.functions.frames import aggregate, map_columns
+from foreloom.functions.frames import aggregate
 from foreloom.functions.values import finite, quoted
 from foreloom.operators.cleaning import IS_LABELLED, nans_to_nulls
 from foreloom.operators.updates import with_rejection_reason
+from foreloom.scaling.lookup import salted_join
+from foreloom.scaling.sizing import find_hot_groups
 from foreloom.schema import MODEL_PREFIX, model_predictions
+from foreloom.sources.folders import Folder, publishing
 from foreloom.sources.keyed_table import KeyedTable
 from foreloom.sources.scratch import materialize
-from foreloom.sources.tables import store_table
-from foreloom.streaming.running import CATCH_UP, Pace, drop_resent, for_each_batch, read_stream, run_streams
+from foreloom.sources.tables import store_table, write_parquet
+from foreloom.streaming.running import (
+    CATCH_UP,
+    Pace,
+    append_stream,
+    drop_resent,
+    for_each_batch,
+    read_stream,
+    run_stream,
+)
 
 
 def follow_updates(spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -33,7 +44,7 @@ def follow_updates(spark: SparkSession, feed_path: str, output_dir: str, pace: P
         rejected = changes.where("reason IS NOT NULL").drop("n_versions")
         store_table(rejected, f"{output_dir}/rejected_updates/batch={batch_id}")
 
-    run_streams(spark, {"panel": for_each_batch(versions, store).outputMode("update")}, output_dir, pace)
+    run_stream(spark, for_each_batch(versions, store).outputMode("update"), table.path, pace)
     return table.read()
 
 
@@ -45,11 +56,29 @@ def follow_labels(
     A prediction column ``pred_x`` gives ``error_x``.
     """
     predictions = read_stream(spark, predictions_path, pace)
-    models = model_predictions(predictions)
-    labels = read_stream(spark, feed_path, pace).where(IS_LABELLED).select("update_id", "id", "y_target")
-    errors = (f"y_target - {model} AS error_{model.removeprefix(MODEL_PREFIX)}" for model in models)
-    matched = drop_resent(labels, "update_id").join(map_columns(predictions, models, finite), "id")
-    matches = matched.selectExpr(*labels.columns, *errors)
-    path = f"{output_dir}/matches"
-    run_streams(spark, {"matches": matches.writeStream.format("parquet").option("path", path)}, output_dir, pace)
-    return spark.read.schema(matches.schema).parquet(path)
+    labels = drop_resent(_label_versions(read_stream(spark, feed_path, pace)), "update_id")
+    hot_ids = _hot_ids(spark, feed_path, f"{output_dir}/_hot_ids")
+    matched = salted_join(labels, predictions, ["id"], hot_ids, spread_by="update_id", how="inner")
+    errors = (
+        f"y_target - {finite(model)} AS error_{model.removeprefix(MODEL_PREFIX)}"
+        for model in model_predictions(predictions)
+    )
+    return append_stream(matched.selectExpr(*labels.columns, *errors), f"{output_dir}/matches", pace)
+
+
+def _label_versions(feed: DataFrame) -> DataFrame:
+    return feed.where(f"id IS NOT NULL AND {IS_LABELLED}").select("update_id", "id", "y_target")
+
+
+def _hot_ids(spark: SparkSession, feed_path: str, path: str) -> DataFrame | None:
+    """List the ids with too many versions for one task, as found in the feed on the first run.
+
+    The stream's state is laid out by this list, so it is stored and never changes afterwards.
+    """
+    if not Folder(spark, path).exists():
+        hot = find_hot_groups(_label_versions(spark.read.parquet(feed_path)).distinct(), ["id"])
+        with publishing(spark, path) as staged:
+            Folder(spark, staged).create()
+            if hot is not None:
+                write_parquet(hot.pieces, f"{staged}/pieces")
+    return spark.read.parquet(f"{path}/pieces") if Folder(spark, f"{path}/pieces").exists() else None

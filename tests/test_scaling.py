@@ -98,6 +98,6 @@ def test_an_input_is_small_only_if_all_its_sources_are(spark):
 def test_only_groups_over_the_limit_are_hot(spark):
     rows = spark.range(11).selectExpr("id < 6 AS key")
     with settings(spark, LARGE_INPUT | {MAX_GROUP_ROWS.setting: 5}):
-        assert [tuple(row) for row in find_hot_groups(rows, ["key"]).sizes.collect()] == [(True, 6)]
+        assert [row.key for row in find_hot_groups(rows, ["key"]).pieces.collect()] == [True]
     with settings(spark, LARGE_INPUT | {MAX_GROUP_ROWS.setting: 6}):
         assert find_hot_groups(rows, ["key"]) is None

@@ -15,7 +15,7 @@ from foreloom.schema import SERIES_KEYS
 from foreloom.sources.keyed_table import KeyedTable
 from foreloom.sources.prediction_files import read_predictions
 from foreloom.sources.tables import read_table
-from foreloom.streaming.running import Pace, for_each_batch, read_stream, run_streams
+from foreloom.streaming.running import Pace, for_each_batch, read_stream, run_stream
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import build_odd_tables, write_tables
 from tests.small_models import TINY_BOOSTING
@@ -46,7 +46,7 @@ def forget_last_commit(output: Path) -> None:
 
 
 def run_with_a_stop(spark, job, streamed, folder, **options):
-    """Deliver a random third of the rows, stop badly, then resume on the rest file by file."""
+    """Take in two random thirds of the rows file by file, stop badly, then resume with the last."""
     tables = build_odd_tables()
     data, output = folder / "data", folder / "output"
     write_tables({name: table for name, table in tables.items() if name not in streamed}, data)
@@ -127,6 +127,6 @@ def test_a_continuous_stream_ends_on_a_failure_and_leaves_the_session_as_it_was(
     before = spark.conf.getAll
     writer = for_each_batch(read_stream(spark, f"{odd_dir}/raw_predictions.parquet"), fail)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
-        run_streams(spark, {"failing": writer}, str(tmp_path), Pace(interval="1 second"))
+        run_stream(spark, writer, f"{tmp_path}/table", Pace(interval="1 second"))
     assert not spark.streams.active
     assert spark.conf.getAll == before
