@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from foreloom.functions.frames import with_columns
 from foreloom.functions.values import array, finite_or_zero, is_among
 from foreloom.models.boosting import examples, fit
-from foreloom.models.parallel import in_parallel, union_all
+from foreloom.models.parallel import gather, in_parallel
 from foreloom.models.settings import Boosting
 from foreloom.operators.blending import fit_ridge, with_blend
 from foreloom.operators.cleaning import IS_USABLE, with_feature_list
@@ -67,7 +67,7 @@ def walk_forward(train: DataFrame, members: Mapping[str, Member], test: DataFram
         return predicted.select("id", "horizon", "fold", "y_target", "weight", *members)
 
     largest_first = product(range(last_fold, 0, -1), horizons)
-    return materialize(union_all(in_parallel(train.sparkSession, predict_block, largest_first)))
+    return gather(in_parallel(train.sparkSession, predict_block, largest_first))
 
 
 def stack(train: DataFrame, test: DataFrame, members: Mapping[str, Member], penalty: float = 1.0) -> DataFrame:

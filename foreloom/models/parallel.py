@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.functions.values import is_among
 from foreloom.schema import HORIZONS
+from foreloom.sources.scratch import materialize
 
 MAX_CONCURRENT_FITS = 8
 
@@ -48,3 +49,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     if not parts:
         raise ValueError("None of the requested horizons has any rows")
     return reduce(DataFrame.unionByName, parts)
+
+
+def gather(predictions: Iterable[DataFrame]) -> DataFrame:
+    """Run the models behind several sets of predictions once, into evenly sized files."""
+    return materialize(union_all(predictions).hint("rebalance"))

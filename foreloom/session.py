@@ -6,6 +6,11 @@ METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LONGEST_COMPILED_METHOD = 8000
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Keep generated methods short enough for the JVM to compile, unless the session has its own limit.
 

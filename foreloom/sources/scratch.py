@@ -8,8 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foreloom.session import is_local
 from foreloom.sources.folders import TemporaryFolder
-from foreloom.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     checkpoints = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="foreloom-")
     if checkpoints is None:
@@ -70,5 +70,5 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and continue from a written copy, which cuts their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    write_parquet(rows, path, *partition_by)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,8 +9,6 @@ from foreloom.functions.values import is_among
 from foreloom.schema import OUTCOME_COLUMNS, check_schema
 from foreloom.sources.folders import publishing
 
-_DISCRETE_TYPES = ("string", "tinyint", "smallint", "int", "bigint")
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Locate an input table, which may be one Parquet file or a folder of them."""
@@ -52,15 +50,13 @@ def read_stacked_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_panels(*read_panels(spark, data_dir))
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write to a new path. Measurements rarely repeat, so trying dictionaries on them only costs time."""
-    encodings = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind in _DISCRETE_TYPES}
-    rows.write.options(**{"parquet.enable.dictionary": False}, **encodings).partitionBy(*partition_by).parquet(path)
-
+def store_table(rows: DataFrame, path: str, *partition_by: str, continuous: Iterable[str] = ()) -> DataFrame:
+    """Store the rows in place of any earlier table at the path, and return them read back.
 
-def store_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Store the rows in place of any earlier table at the path, and return them read back."""
+    The values of ``continuous`` columns rarely repeat, so no time is spent on dictionaries for them.
+    """
     spark = rows.sparkSession
+    encodings = {f"parquet.enable.dictionary#{name}": False for name in continuous}
     with publishing(spark, path) as staged:
-        write_parquet(rows, staged, *partition_by)
+        rows.write.options(**encodings).partitionBy(*partition_by).parquet(staged)
     return spark.read.schema(rows.schema).parquet(path)

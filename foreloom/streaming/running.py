@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from foreloom.functions.frames import with_columns
+from foreloom.session import is_local
 from foreloom.sources.folders import Folder, beside
 from foreloom.sources.keyed_table import KeyedTable
 from foreloom.sources.scratch import scratch_scope
@@ -77,7 +78,7 @@ def for_each_batch(stream: DataFrame, work: Callable[[DataFrame, int], object])
 def run_stream(spark: SparkSession, writer: DataStreamWriter, table_path: str, pace: Pace) -> None:
     """Run the stream that feeds a table, resuming from the checkpoint that lies beside that table."""
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = writer.trigger(**trigger).start(checkpointLocation=beside(table_path, "_checkpoints"))
     try:
         query.awaitTermination()
@@ -106,11 +107,15 @@ def merge_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply `_STATE_SETTINGS` to the streams started inside, unless the session has its own."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started inside any state settings that the session lacks."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Spark never merges state partitions, and 200 stores are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

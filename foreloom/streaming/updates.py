@@ -12,7 +12,7 @@ from foreloom.schema import MODEL_PREFIX, model_predictions
 from foreloom.sources.folders import Folder, publishing
 from foreloom.sources.keyed_table import KeyedTable
 from foreloom.sources.scratch import materialize
-from foreloom.sources.tables import store_table, write_parquet
+from foreloom.sources.tables import store_table
 from foreloom.streaming.running import (
     CATCH_UP,
     Pace,
@@ -80,5 +80,5 @@ def _hot_ids(spark: SparkSession, feed_path: str, path: str) -> DataFrame | None
         with publishing(spark, path) as staged:
             Folder(spark, staged).create()
             if hot is not None:
-                write_parquet(hot.pieces, f"{staged}/pieces")
+                hot.pieces.write.parquet(f"{staged}/pieces")
     return spark.read.parquet(f"{path}/pieces") if Folder(spark, f"{path}/pieces").exists() else None
