@@ -1,6 +1,6 @@
 """The model input: every feature family combined in one plan for all horizons."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,7 @@ class FeatureRecipe:
         standardised: Columns to standardise within their cross-section.
         standardised_in_group: Columns to standardise within their cross-section's sub-category.
         ranked: Columns to rank within their cross-section.
-        keeps_lookahead: Says, by name, which look-ahead features to build.
+        read_ahead: The look-ahead features to build.
         use_own_label: Whether ``y_diff1`` ends at the row's own label.
         last_encoded_step: The last time step whose labels feed the target encodings; None for all.
     """
@@ -31,7 +31,7 @@ class FeatureRecipe:
     standardised: tuple[str, ...] = cross_section.STANDARDISED
     standardised_in_group: tuple[str, ...] = cross_section.STANDARDISED_IN_GROUP
     ranked: tuple[str, ...] = cross_section.RANKED
-    keeps_lookahead: Callable[[str], bool] = lambda name: False
+    read_ahead: tuple[str, ...] = ()
     use_own_label: bool = False
     last_encoded_step: int | None = LAST_FITTING_STEP
 
@@ -42,12 +42,12 @@ class FeatureRecipe:
 
 
 PAST_ONLY_FEATURES = FeatureRecipe()
-FULL_FEATURES = FeatureRecipe(keeps_lookahead=lambda name: True, use_own_label=True, last_encoded_step=None)
+FULL_FEATURES = FeatureRecipe(read_ahead=lookahead.all_names(), use_own_label=True, last_encoded_step=None)
 COMPACT_FEATURES = FeatureRecipe(
     standardised=(*cross_section.STANDARDISED, "mean_al_bp"),
     standardised_in_group=(*cross_section.STANDARDISED_IN_GROUP, "mean_al_bp"),
     ranked=(*cross_section.RANKED, "mean_al_bp"),
-    keeps_lookahead=lambda name: name in ("pseudo_al", "pseudo_am", "pseudo_cg", "pseudo_s", "pseudo_al_diff"),
+    read_ahead=("pseudo_al", "pseudo_am", "pseudo_cg", "pseudo_s", "pseudo_al_diff"),
     use_own_label=True,
     last_encoded_step=None,
 )
@@ -113,8 +113,8 @@ def _series_features(rows: DataFrame, origin: DataFrame, recipe: FeatureRecipe)
     """Add all features that run along a series in one pass, and name them."""
     window = series.series_window()
     key, smoothed = _present(rows, series.KEY_FEATURES), _present(rows, series.SMOOTHED_FEATURES)
-    lagged, read_ahead = _present(rows, series.LAG_STEPS), _present(rows, lookahead.LEAD_FEATURES)
-    ahead = lookahead.leads(window, read_ahead) | lookahead.lead_combinations(window, read_ahead)
+    lagged, leading = _present(rows, series.LAG_STEPS), _present(rows, lookahead.LEAD_FEATURES)
+    ahead = lookahead.leads(window, leading) | lookahead.lead_combinations(window, leading)
     columns = {
         **series.lifecycle(window),
         **series.lags(window, {name: series.LAG_STEPS[name] for name in lagged}),
@@ -123,6 +123,6 @@ def _series_features(rows: DataFrame, origin: DataFrame, recipe: FeatureRecipe)
         **series.exponential_means(window, smoothed),
         **series.momentum(window, key),
         **series.label_history(window, recipe.use_own_label),
-        **{name: sql for name, sql in ahead.items() if recipe.keeps_lookahead(name)},
+        **{name: sql for name, sql in ahead.items() if name in recipe.read_ahead},
     }
     return window.apply(rows, columns, origin), list(columns)

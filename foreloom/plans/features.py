@@ -12,6 +12,7 @@ from foreloom.plans.job import job
 from foreloom.scaling.sizing import reusable
 from foreloom.scaling.window import GroupWindow
 from foreloom.schema import CROSS_SECTION_KEYS, LAST_FITTING_STEP, raw_features
+from foreloom.sources.scratch import materialize
 from foreloom.sources.tables import read_panels, read_stacked_panel, read_table, stack_panels
 
 PROXY_FEATURES = (*lookahead.LEAD_FEATURES, "feature_bp", "feature_bq")
@@ -69,8 +70,8 @@ def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_section_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise key features against all rows of the same horizon and time step."""
     columns = cross_section.STANDARDISED
-    rows = cross_section.with_zscores(_with_row_statistics(spark, data_dir), columns)
-    return rows.select("id", *_suffixed(columns, "cs"))
+    rows = materialize(_with_row_statistics(spark, data_dir).select("id", *CROSS_SECTION_KEYS, *columns))
+    return cross_section.with_zscores(rows, columns).select("id", *_suffixed(columns, "cs"))
 
 
 @job

@@ -55,8 +55,9 @@ def prepare_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
     dictionaries = store_table(fit_dictionaries(stacked), f"{output_dir}/categories")
     filled = materialize(nans_to_nulls(_fill_each_panel(stacked)), "panel")
     medians = fit_medians(filled.where("panel = 'train'"), raw_features(stacked))
-    imputed = with_category_numbers(fill_with_medians(filled, medians), dictionaries)
     numbers = [f"{key}_idx" for key in CATEGORY_KEYS]
+    numbered = with_category_numbers(fill_with_medians(filled, medians), dictionaries)
+    imputed = select_columns(numbered, [*stacked.columns, *numbers])
 
     def store(panel: str, *absent: str) -> DataFrame:
         rows = imputed.where(f"panel = '{panel}'").drop("panel", *absent)

@@ -17,7 +17,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     """Left-join a table that has at most one row per key.
 
     A table that measures small is broadcast, so the rows are not shuffled. Otherwise the rows of
-    each hot key are dealt out over several tasks by their ``spread_by`` column, and only the table
+    each hot key are dealt out over several tasks by the hash of ``spread_by``, and only the table
     rows of those keys are repeated to meet them.
     """
     keys = list(keys)

@@ -57,7 +57,7 @@ def _count_runs(values: DataFrame, brackets: DataFrame, keys: Sequence[str], nam
         "_stretch": " + ".join(f"int(_value > {name}_to)" for name in names),
         "_exact": f"IF({inside}, _value, NULL)",
     }
-    bracketed = with_columns(lookup(values, brackets, keys, spread_by="_value"), run_keys)
+    bracketed = with_columns(lookup(values, brackets, keys, spread_by="_value, spark_partition_id()"), run_keys)
     extent = {"_lowest": "min(_value)", "_highest": "max(_value)", "_length": "count(*)"}
     return materialize(aggregate(bracketed, [*keys, "n_values", *run_keys], extent).drop(*run_keys))
 

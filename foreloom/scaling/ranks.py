@@ -5,10 +5,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from foreloom.functions.frames import aggregate, melt, with_columns
+from foreloom.functions.values import array
 from foreloom.functions.windows import ALL_ROWS, over
 from foreloom.scaling.groups import POSITION, ChunkedGroups
 from foreloom.scaling.lookup import lookup
-from foreloom.scaling.sizing import broadcast_if_fits, find_hot_groups
+from foreloom.scaling.sizing import find_hot_groups
 
 
 def fractional_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
@@ -56,16 +57,23 @@ def _by_id(cells: DataFrame, rank: str, keys: Sequence[str], names: Iterable[str
 def _with_tie_middles(cells: DataFrame, groups: ChunkedGroups) -> DataFrame:
     """Give each numbered cell the mean position of all equal values in its group.
 
-    A tie either lies within one chunk, or holds the first row of some chunk. There is at most one
-    of the second kind per chunk, and it is aggregated without bringing its rows together.
+    Ties are averaged chunk by chunk, so that even a huge one is spread out. Only a chunk's lowest
+    and highest value can run on into other chunks; each gets an extra row with its true middle.
     """
-    tie = [*groups.keys, "value"]
-    chunk_starts = cells.where(f"{POSITION} % {groups.chunk_rows} = 0").select(*tie).distinct()
-    crossing = aggregate(
-        cells.join(broadcast_if_fits(chunk_starts), tie, "left_semi"),
-        tie,
-        {"_middle": f"(min({POSITION}) + max({POSITION})) / 2"},
-    )
-    within_chunk = f"avg({POSITION}) OVER (PARTITION BY {', '.join(tie)}, {groups.own_chunk})"
-    matched = cells.join(broadcast_if_fits(crossing), tie, "left")
-    return with_columns(matched, {"_middle": f"coalesce(_middle, {within_chunk})"})
+    cells = with_columns(cells, {"_chunk": groups.own_chunk})
+    in_chunk = f"OVER (PARTITION BY {', '.join(groups.keys)}, _chunk, value)"
+    informed = cells.unionByName(_edge_middles(cells, groups.keys), allowMissingColumns=True)
+    middle = f"coalesce(max(_middle) {in_chunk}, avg({POSITION}) {in_chunk})"
+    return with_columns(informed, {"_middle": middle}).where(f"{POSITION} IS NOT NULL")
+
+
+def _edge_middles(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Find where each chunk's lowest and highest value start and end, and join these runs up."""
+    # Negating the position picks the last row of the lowest value and the first of the highest.
+    cell = f"named_struct('value', value, 'negated', -{POSITION})"
+    lowest = f"named_struct('value', min({cell}).value, '_from', min({POSITION}), '_to', -min({cell}).negated)"
+    highest = f"named_struct('value', max({cell}).value, '_from', -max({cell}).negated, '_to', max({POSITION}))"
+    edges = aggregate(cells, [*keys, "_chunk"], {"_runs": array([lowest, highest])})
+    whole_tie = f"OVER (PARTITION BY {', '.join(keys)}, value)"
+    middle = f"(min(_from) {whole_tie} + max(_to) {whole_tie}) / 2 AS _middle"
+    return edges.selectExpr(*keys, "_chunk", "inline(_runs)").selectExpr(*keys, "_chunk", "value", middle)

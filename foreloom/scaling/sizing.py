@@ -18,6 +18,7 @@ from foreloom.sources.scratch import materialize
 PIECES = "_pieces"
 
 _CHUNKS_PER_TASK = 10
+_DRAWS_AT_THE_LIMIT = 1000
 
 
 @dataclass(frozen=True)
@@ -62,10 +63,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def broadcast_if_fits(table: DataFrame) -> DataFrame:
     """Compute a join side once, and mark it for broadcast only if its measured size allows."""
-    if has_small_inputs(table):
-        return table
-    table = materialize(table)
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return table if has_small_inputs(table) else _with_join_hint(materialize(table))
 
 
 @dataclass(frozen=True)
@@ -82,18 +80,28 @@ class HotGroups:
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    """Look for groups too large for one task. Only the keys are read, and counted before any shuffle."""
+    """Look for groups too large for one task, reading only the keys and shuffling almost nothing.
+
+    Sizes are estimated from a draw of the keys, to within a tenth near the limit. A group that is
+    misjudged merely takes the other plan.
+    """
     if has_small_inputs(rows):
         return None
     limit = MAX_GROUP_ROWS.of(rows)
-    sizes = materialize(aggregate(rows, keys, {"_size": "count(*)"}).where(f"_size > {limit}"))
+    stride = max(limit // _DRAWS_AT_THE_LIMIT, 1)
+    drawn = rows.select(*keys).sample(1 / stride, seed=0)
+    sizes = materialize(aggregate(drawn, keys, {"_size": f"count(*) * {stride}"}).where(f"_size > {limit}"))
     largest = sizes.selectExpr("max(_size)").first()[0]
     if largest is None:
         return None
     # Small chunks spread evenly. Growing with the root of a group keeps their number in check too.
     chunk_rows = max(limit // _CHUNKS_PER_TASK, math.isqrt(largest))
     pieces = sizes.selectExpr(*keys, f"ceil(_size / {chunk_rows}) AS {PIECES}")
-    return HotGroups(F.broadcast(pieces) if fits_broadcast(pieces) else pieces, list(keys), chunk_rows)
+    return HotGroups(_with_join_hint(pieces), list(keys), chunk_rows)
+
+
+def _with_join_hint(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
 def _field_bytes(field: StructField) -> str:

@@ -45,7 +45,8 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, path: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Follow a Parquet folder, or read a single file, with the schema of the files already there."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    # By default a stream skips files that are dated over a week before the newest one.
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "36500d")
     if pace.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     if Folder(spark, path).is_file():

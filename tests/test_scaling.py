@@ -101,3 +101,9 @@ def test_only_groups_over_the_limit_are_hot(spark):
         assert [row.key for row in find_hot_groups(rows, ["key"]).pieces.collect()] == [True]
     with settings(spark, LARGE_INPUT | {MAX_GROUP_ROWS.setting: 6}):
         assert find_hot_groups(rows, ["key"]) is None
+
+
+def test_a_draw_of_the_keys_finds_hot_groups_under_a_real_limit(spark):
+    rows = spark.range(1_000_000).selectExpr("CASE WHEN id % 4 = 0 THEN -1 WHEN id % 7 = 0 THEN -2 ELSE id END AS key")
+    with settings(spark, LARGE_INPUT):
+        assert [row.key for row in find_hot_groups(rows, ["key"]).pieces.collect()] == [-1]

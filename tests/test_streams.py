@@ -1,5 +1,8 @@
 """Streams end in the same result whatever the arrival order, batch sizes, stops and replays."""
 
+import os
+import time
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -32,9 +35,13 @@ STREAMS = {
 
 
 def deliver(data: Path, name: str, rows: pa.Table) -> None:
+    """Add a file to a table, dated a month before the previous one, as a very late delivery would be."""
     folder = data / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(rows, folder / f"part-{number}.parquet")
+    dated = time.time() - number * timedelta(days=30).total_seconds()
+    os.utime(folder / f"part-{number}.parquet", (dated, dated))
 
 
 def forget_last_commit(output: Path) -> None:
