@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from foreloom.models.forecast import COMPACT_FORECAST, FULL_FORECAST, PAST_ONLY_FORECAST, run_forecast
 from foreloom.operators.submissions import check_prediction_file
@@ -100,7 +101,7 @@ def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if arguments.quick:
         recipe = recipe.quick()
     forecast = run_forecast(spark, arguments.train, arguments.test, arguments.output, arguments.file_name, recipe)
-    forecast.report.show(truncate=False)
+    forecast.report.orderBy(F.length("scope"), "scope").show(truncate=False)
     print(forecast.prediction_file)
     return 0
 

@@ -1,5 +1,7 @@
 """Dictionaries that give train and test the same number for the same category."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
 from foreloom.functions.frames import aggregate
@@ -10,9 +12,11 @@ from foreloom.scaling.window import GroupWindow
 from foreloom.schema import CATEGORY_KEYS
 
 OVERALL = "overall"
+KEYS_AND_OVERALL = (*CATEGORY_KEYS, OVERALL)
+STATISTIC_KEYS = ("horizon", "key_name", "category")
 
 
-def by_category(rows: DataFrame, *keep: str, keys: tuple[str, ...] = CATEGORY_KEYS) -> DataFrame:
+def by_category(rows: DataFrame, *keep: str, keys: Sequence[str] = CATEGORY_KEYS) -> DataFrame:
     """Repeat each row per key as ``key_name`` and ``category``, so one aggregate serves all keys.
 
     The key `OVERALL` puts all rows in one category of that name.
@@ -28,6 +32,18 @@ def of_key(table: DataFrame, key: str, *columns: str) -> DataFrame:
     return table.where(f"key_name = '{key}'").selectExpr(f"category AS {key}", *columns)
 
 
+def with_category_values(rows: DataFrame, table: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Look up each row's categories in a table with one row per horizon, ``key_name`` and ``category``.
+
+    ``columns`` gives, for each key or for `OVERALL`, the expressions to take from the table.
+    """
+    table = reusable(table)
+    for key, taken in columns.items():
+        part = of_key(table, key, "horizon", *taken).drop(OVERALL)
+        rows = lookup(rows, part, ["horizon"] if key == OVERALL else ["horizon", key])
+    return rows
+
+
 def fit_dictionaries(stacked: DataFrame) -> DataFrame:
     """Number each key's values from 0 in code-point order, and note which panel holds them."""
     presence = {"in_train": "bool_or(panel = 'train')", "in_test": "bool_or(panel = 'test')"}

@@ -15,7 +15,7 @@ from foreloom.functions.values import array, double_array, each_element, finite_
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Rows with a ``features`` array of doubles, and the name and original type of each element."""
+    """Rows with a ``features`` array, and the name and original type of each element."""
 
     rows: DataFrame
     types: Mapping[str, str]
@@ -46,9 +46,11 @@ class FeatureSet:
         kept = extended.select(*(name for name in self.rows.columns if name != "features"), "_extended")
         return FeatureSet(kept.withColumnRenamed("_extended", "features"), {**self.types, **types})
 
-    def zero_filled(self) -> "FeatureSet":
-        """Turn null, NaN and infinite features into 0."""
-        return replace(self, rows=with_columns(self.rows, {"features": each_element("features", finite_or_zero)}))
+    def zero_filled(self, precision: str = "double") -> "FeatureSet":
+        """Round the features to ``double`` or ``float``, and turn null, NaN and infinities into 0."""
+        filled = each_element("features", lambda value: finite_or_zero(f"{precision}({value})"))
+        types = {name: precision if kind == "double" else kind for name, kind in self.types.items()}
+        return FeatureSet(with_columns(self.rows, {"features": filled}), types)
 
     def keep(self, names: Iterable[str]) -> "FeatureSet":
         """Cut the array down to the named features, in the given order."""

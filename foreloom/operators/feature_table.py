@@ -53,13 +53,16 @@ COMPACT_FEATURES = FeatureRecipe(
 )
 
 
-def build_features(train: DataFrame, test: DataFrame, recipe: FeatureRecipe = PAST_ONLY_FEATURES) -> FeatureSet:
+def build_features(
+    train: DataFrame, test: DataFrame, recipe: FeatureRecipe = PAST_ONLY_FEATURES, precision: str = "double"
+) -> FeatureSet:
     """Stack both panels and add every derived feature whose input columns exist.
 
     Everything that compares a row with other series is worked out on a narrow copy and joined back
     by id, so the wide rows are shuffled only for that join and for the series windows. Missing
     values travel through the formulas as null and become 0 only at the very end; labels and weights
-    stay null. Call ``unpack()`` on the result for one column per feature.
+    stay null. Features are computed as doubles, and a ``precision`` of ``float`` halves their size
+    afterwards. Call ``unpack()`` on the result for one column per feature.
     """
     stacked = map_columns(stack_panels(train, test), OUTCOME_COLUMNS, finite)
     raw = raw_features(stacked)
@@ -74,7 +77,7 @@ def build_features(train: DataFrame, test: DataFrame, recipe: FeatureRecipe = PA
 
     # Deriving the row features anew at each step costs less than carrying them through the shuffles.
     rows = with_columns(_with_row_features(table, raw, recipe), rowwise.time_columns())
-    return table.absorb(rows, _added(rows, [*table.rows.columns, *raw])).zero_filled()
+    return table.absorb(rows, _added(rows, [*table.rows.columns, *raw])).zero_filled(precision)
 
 
 def _present(rows: DataFrame, names: Iterable[str]) -> list[str]:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 
 from foreloom.functions.frames import aggregate
 from foreloom.functions.windows import EARLIER_ROWS, over
-from foreloom.operators.categories import OVERALL, by_category, of_key
+from foreloom.operators.categories import KEYS_AND_OVERALL, OVERALL, STATISTIC_KEYS, by_category, with_category_values
 from foreloom.operators.cleaning import IS_LABELLED
-from foreloom.operators.encoding import STATISTIC_KEYS
 from foreloom.scaling.lookup import lookup
 from foreloom.scaling.sizing import reusable
 from foreloom.scaling.window import GroupWindow
@@ -58,16 +57,10 @@ def with_fold_means(rows: DataFrame, folded: DataFrame, last_fold: int = N_FOLDS
     and sit side by side, so no row is repeated per fold.
     """
     folds = range(1, last_fold + 1)
-    labels = by_category(folded, "horizon", "fold", "y_target", keys=(*CATEGORY_KEYS, OVERALL))
+    labels = by_category(folded, "horizon", "fold", "y_target", keys=KEYS_AND_OVERALL)
     averages = {f"mean_{fold}": f"avg(y_target) FILTER (WHERE fold < {fold})" for fold in folds}
-    means = reusable(aggregate(labels, STATISTIC_KEYS, averages))
-
-    def means_of(key: str) -> DataFrame:
-        return of_key(means, key, "horizon", *(f"mean_{fold} AS {key}_mean_{fold}" for fold in folds))
-
-    for key in CATEGORY_KEYS:
-        rows = lookup(rows, means_of(key), ["horizon", key])
-    return lookup(rows, means_of(OVERALL).drop(OVERALL), ["horizon"])
+    taken = {key: [f"{name} AS {key}_{name}" for name in averages] for key in KEYS_AND_OVERALL}
+    return with_category_values(rows, aggregate(labels, STATISTIC_KEYS, averages), taken)
 
 
 def fold_encodings(fold: int) -> dict[str, str]:

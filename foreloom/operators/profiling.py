@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from foreloom.functions.frames import aggregate, column_name, melt, with_columns
 from foreloom.functions.statistics import varies
 from foreloom.functions.values import array, double, finite, quoted, text
-from foreloom.operators.categories import OVERALL, by_category
+from foreloom.operators.categories import OVERALL, STATISTIC_KEYS, by_category
 from foreloom.operators.cleaning import IS_LABELLED, nans_to_nulls
 from foreloom.operators.clipping import CLIP_QUANTILES
-from foreloom.operators.encoding import STATISTIC_KEYS, SUB_CODE_QUANTILES
+from foreloom.operators.encoding import SUB_CODE_QUANTILES
 from foreloom.operators.series import series_columns, series_window
 from foreloom.schema import CATEGORY_KEYS, SERIES_KEYS, raw_features
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.session import is_local
 from foreloom.sources.folders import TemporaryFolder
+from foreloom.sources.tables import without_dictionaries
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -70,5 +71,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and continue from a written copy, which cuts their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    # An array holds unrelated features in one Parquet column, which no dictionary can shorten.
+    arrays = [f"{name}.list.element" for name, kind in rows.dtypes if kind.startswith("array")]
+    rows.write.options(**without_dictionaries(arrays)).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -50,13 +50,17 @@ def read_stacked_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_panels(*read_panels(spark, data_dir))
 
 
+def without_dictionaries(columns: Iterable[str]) -> dict[str, bool]:
+    """Give the options that make Parquet write some columns without dictionary encoding."""
+    return {f"parquet.enable.dictionary#{name}": False for name in columns}
+
+
 def store_table(rows: DataFrame, path: str, *partition_by: str, continuous: Iterable[str] = ()) -> DataFrame:
     """Store the rows in place of any earlier table at the path, and return them read back.
 
     The values of ``continuous`` columns rarely repeat, so no time is spent on dictionaries for them.
     """
     spark = rows.sparkSession
-    encodings = {f"parquet.enable.dictionary#{name}": False for name in continuous}
     with publishing(spark, path) as staged:
-        rows.write.options(**encodings).partitionBy(*partition_by).parquet(staged)
+        rows.write.options(**without_dictionaries(continuous)).partitionBy(*partition_by).parquet(staged)
     return spark.read.schema(rows.schema).parquet(path)

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from foreloom.functions.frames import aggregate, column_name, melt, with_columns
 from foreloom.functions.statistics import label_spread, skill
 from foreloom.functions.windows import ROWS_SO_FAR, over
-from foreloom.operators.categories import by_category
+from foreloom.operators.categories import STATISTIC_KEYS, by_category
 from foreloom.operators.cleaning import keep_finite
-from foreloom.operators.encoding import STATISTIC_KEYS, with_row_shares
 from foreloom.operators.rowwise import with_interactions
 from foreloom.operators.scoring import partial_scores
+from foreloom.scaling.lookup import lookup
 from foreloom.schema import CROSS_SECTION_KEYS
 from foreloom.sources.keyed_table import KeyedTable
 from foreloom.streaming.running import CATCH_UP, Pace, drop_resent, merge_stream, read_stream
@@ -40,7 +40,9 @@ def follow_categories(spark: SparkSession, train_path: str, output_dir: str, pac
     statistics = aggregate(labels, STATISTIC_KEYS, {"n_rows": "count(*)"} | moments)
     table = KeyedTable(spark, f"{output_dir}/target_statistics", STATISTIC_KEYS)
     stored = merge_stream(statistics, table, pace)
-    return with_row_shares(stored).select(*STATISTIC_KEYS, "n_rows", "row_share", *moments)
+    totals = aggregate(stored, ["horizon", "key_name"], {"total": "sum(n_rows)"})
+    totalled = lookup(stored, totals, ["horizon", "key_name"], spread_by="category")
+    return totalled.selectExpr(*STATISTIC_KEYS, "n_rows", "n_rows / total AS row_share", *moments)
 
 
 def follow_skill(
