@@ -54,8 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "jobs":
-        for name, job in find_jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print(_describe_jobs(arguments.job))
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foreloom").setLevel(logging.INFO)
@@ -66,7 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foreloom", description="Multi-horizon forecasting on panel data.")
     parser.add_argument("--local-cores", type=int, help="run on this many cores of this machine")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs")
+
+    jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
+    jobs.add_argument("job", nargs="?", choices=find_jobs(), metavar="JOB")
 
     forecast = commands.add_parser("forecast", help="train, forecast and write the prediction file")
     forecast.add_argument("--train", required=True, help="Parquet panel with labels")
@@ -94,6 +95,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _describe_jobs(only: str | None) -> str:
+    descriptions = {name: inspect.getdoc(job) for name, job in find_jobs().items()}
+    if only is not None:
+        return descriptions[only]
+    return "\n".join(f"{name:32}{text.splitlines()[0]}" for name, text in descriptions.items())
+
+
 def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> int:
     recipe = replace(RECIPES[arguments.recipe], horizons=tuple(arguments.horizons))
     if arguments.no_recency_weighting:

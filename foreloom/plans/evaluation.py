@@ -12,61 +12,83 @@ from foreloom.sources.tables import read_table
 
 @job
 def skill_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the holdout predictions for each horizon and for all rows pooled.
+    """Score the holdout predictions of each horizon, and of all rows pooled as ``overall``.
 
-    For tables with other column names, call `scoring.evaluate`, which takes them as parameters.
+    ``skill`` is null if any row is incomplete, while ``skill_complete`` scores the others. For tables
+    with other column names, call `scoring.evaluate`, which takes them as parameters.
     """
     return scoring.evaluate(read_table(spark, data_dir, "holdout_predictions"))
 
 
 @job
 def skill_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break holdout skill down by code, to find the assets that carry the weight and the error."""
+    """Show which codes decide the score: each one's skill and its share of the weight and of the error."""
     return scoring.score_codes(read_table(spark, data_dir, "holdout_predictions"))
 
 
 @job
 def public_private_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score a stable quarter of the holdout and the rest apart, to see how a partial score misleads."""
+    """Score a fixed quarter of the holdout ids and the other three quarters apart.
+
+    The gap between the two shows how far a score on part of the data can be trusted.
+    """
     return scoring.score_boards(read_table(spark, data_dir, "holdout_predictions"))
 
 
 @job
 def baseline_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score a simple formula on held-out time, per horizon and overall, as the mark to beat."""
+    """Set the bar for models, by scoring a forecast that needs none on the validation steps.
+
+    See `forecast_by_formula` for how it predicts.
+    """
     forecast = forecast_by_formula(read_table(spark, data_dir, "panel_train"))
     return scoring.skill_per_scope(forecast.where(scoring.HAS_OUTCOME), {"skill": "prediction"})
 
 
 @job
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each horizon's labelled history into five expanding folds."""
+    """Lay out five folds per horizon, each validating on a block of time and fitting on all before it.
+
+    Blocks hold equally many labelled time steps. A horizon with fewer than six steps has no folds.
+    """
     return folds.describe_folds(folds.fit_folds(read_table(spark, data_dir, "panel_train")))
 
 
 @job
 def fold_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each fold's validation rows with label means from earlier time steps only."""
+    """Give the rows of each fold's block the mean labels that their categories had before that block.
+
+    A category that is new in the block gets the mean of all earlier labels.
+    """
     return folds.encode_validation_rows(read_table(spark, data_dir, "panel_train"))
 
 
 @job
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank several models and their plain average by out-of-fold skill."""
+    """Rank earlier models and their plain average by out-of-fold skill, per horizon and pooled.
+
+    A missing prediction counts as 0, so that all are judged on the same rows.
+    """
     predictions, train = _out_of_fold_tables(spark, data_dir)
     return scoring.compare_models(predictions, train, model_predictions(predictions))
 
 
 @job
 def skill_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how stable each model's skill is across the time folds."""
+    """Score earlier models fold by fold, with the mean and spread over the folds.
+
+    A model that is good on average may owe that to a single period.
+    """
     predictions, train = _out_of_fold_tables(spark, data_dir)
     return scoring.score_folds(predictions, train, model_predictions(predictions))
 
 
 @job
 def ridge_stack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn, per horizon, the ridge blend of several models' out-of-fold predictions."""
+    """Find the weights with which earlier models' out-of-fold predictions best add up to the label.
+
+    Each horizon gets its own unweighted ridge fit with a penalty of 1; see `fit_ridge`.
+    """
     predictions, train = _out_of_fold_tables(spark, data_dir)
     coefficients = {f"coef_{name.removeprefix(MODEL_PREFIX)}": name for name in model_predictions(predictions)}
     return fit_ridge(train.select("id", "horizon", "y_target").join(predictions, "id"), coefficients)

@@ -20,39 +20,58 @@ PROXY_FEATURES = (*lookahead.LEAD_FEATURES, "feature_bp", "feature_bq")
 
 @job
 def row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each row across all its raw features, counting missing ones as 0."""
+    """Condense a row's raw features into their mean, spread, range, positive share and length.
+
+    This gives a model the overall level of a row in five numbers. Values that are not finite count as
+    0.
+    """
     return _with_row_statistics(spark, data_dir).select("id", *rowwise.ROW_STATISTICS)
 
 
 @job
 def pair_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive differences, ratios, products, means and a cross-weighted price from feature pairs."""
+    """Combine chosen raw features arithmetically, which trees can only approximate with many splits.
+
+    `rowwise.PAIR_INTERACTIONS` lists the formulas. A result is null unless it and its inputs are
+    finite.
+    """
     return _with_interactions(spark, data_dir).select("id", *rowwise.PAIR_INTERACTIONS)
 
 
 @job
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive periodic, cyclical and scaled features from the time step and the horizon."""
+    """Expose seasonality and trend: remainders, sines and cosines of the time step, and its scaled value.
+
+    The logarithm of the horizon comes with them.
+    """
     columns = rowwise.time_columns()
     return with_columns(read_stacked_panel(spark, data_dir), columns).select("id", *columns)
 
 
 @job
 def time_phase_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give how far each row's time step has come in the cycles of 100 and of 52 steps."""
+    """Show how far, from 0 to 1, a row's time step has come in the cycles of 100 and of 52 steps."""
     columns = rowwise.time_phase_columns()
     return with_columns(read_stacked_panel(spark, data_dir), columns).select("id", *columns)
 
 
 @job
 def target_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the label means, quantiles and spreads behind target encoding."""
+    """Describe the finite training labels of every category, per horizon and without weights.
+
+    This is the fitted half of `target_encoding`: means for all keys and for the whole horizon, outer deciles
+    for sub-codes, and spreads for sub-codes and sub-categories.
+    """
     return encoding.fit_target_statistics(read_table(spark, data_dir, "panel_train"))
 
 
 @job
 def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row the label mean and spread of its categories, with defaults for unseen ones."""
+    """Replace each row's categories with what their training labels look like.
+
+    All training labels count, the row's own too; `fold_target_encoding` is the leak-free form. A
+    category without labels gets its horizon's mean and a spread of 1.
+    """
     train, test = read_panels(spark, data_dir)
     encoded = encoding.with_target_encodings(stack_panels(train, test), encoding.fit_target_statistics(train))
     return encoded.select("id", *encoding.TARGET_ENCODINGS)
@@ -60,7 +79,10 @@ def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row the share of its horizon's rows that its categories hold."""
+    """Replace each row's categories with how common they are in its horizon, over both panels.
+
+    Labels play no part, so nothing can leak.
+    """
     stacked = read_stacked_panel(spark, data_dir)
     encoded = encoding.with_frequency_encodings(stacked, encoding.fit_frequencies(stacked))
     return encoded.select("id", *encoding.FREQUENCY_ENCODINGS)
@@ -68,7 +90,11 @@ def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def cross_section_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise key features against all rows of the same horizon and time step."""
+    """Show how far a row's key features lie from those of its peers at the same horizon and step.
+
+    This removes what moves all series at once. A score is null with fewer than two values, and 0 when
+    they are all equal.
+    """
     columns = cross_section.STANDARDISED
     rows = materialize(_with_row_statistics(spark, data_dir).select("id", *CROSS_SECTION_KEYS, *columns))
     return cross_section.with_zscores(rows, columns).select("id", *_suffixed(columns, "cs"))
@@ -76,7 +102,7 @@ def cross_section_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def group_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise key features against the same sub-category at the same horizon and time step."""
+    """Score rows as `cross_section_zscores` does, but only against peers of the same sub-category."""
     columns = cross_section.STANDARDISED_IN_GROUP
     rows = cross_section.with_group_zscores(_with_interactions(spark, data_dir), columns)
     return rows.select("id", *_suffixed(columns, "gcs"))
@@ -84,7 +110,11 @@ def group_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank key features as fractions among all rows of the same horizon and time step."""
+    """Place a row's key features among those of its peers, as a fraction up to 1.
+
+    Unlike a z-score, a rank is unmoved by outliers. Ties share their mean rank; missing values get
+    null.
+    """
     columns = cross_section.RANKED
     rows = reusable(_with_row_statistics(spark, data_dir).select("id", *CROSS_SECTION_KEYS, *columns))
     return cross_section.rank_rows(rows, columns)
@@ -92,7 +122,10 @@ def cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the ranks of the key raw features to within 0.01, without sorting the rows."""
+    """Estimate the peer ranks of the key raw features to within 0.01, without sorting any rows.
+
+    This is far cheaper than `cross_section_ranks` when cross-sections hold millions of rows.
+    """
     stacked = keep_finite(read_stacked_panel(spark, data_dir))
     columns = [name for name in cross_section.RANKED if name in stacked.columns]
     rows = cross_section.with_estimated_ranks(stacked.select("id", *CROSS_SECTION_KEYS, *columns), columns)
@@ -101,67 +134,96 @@ def approx_cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def series_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row its position in its series and the time since that series began."""
+    """Give a row's age within its series, both in rows and in time steps."""
     return _along_series(spark, data_dir, (), lambda window, _: series.lifecycle(window))
 
 
 @job
 def series_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row earlier values of key features and interactions from its own series."""
+    """Bring the values of key features and interactions from 1 to 25 rows back onto the current row.
+
+    The first test rows of a series see its last training rows. A lag is null where that row or value is
+    missing.
+    """
     return _along_series(spark, data_dir, series.LAG_STEPS, series.lags)
 
 
 @job
 def series_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row the change in key features and interactions since the previous row."""
+    """Subtract the previous row of the series from each key feature and interaction.
+
+    A missing value on either side gives null; it is not skipped.
+    """
     return _along_series(spark, data_dir, series.LAG_STEPS, series.differences)
 
 
 @job
 def percent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row the relative change in key features since the previous row."""
+    """Express the step from the previous row as a fraction of the previous value.
+
+    It is null if that value is 0 or either value is missing.
+    """
     return _along_series(spark, data_dir, series.KEY_FEATURES, series.relative_changes)
 
 
 @job
 def rolling_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row the mean and spread of key features over the preceding rows."""
+    """Give the recent level and volatility of key features, over the last 5, 10 and 20 rows.
+
+    The row itself is never included. Missing values take up a place in the window but do not count.
+    """
     return _along_series(spark, data_dir, series.SMOOTHED_FEATURES, series.rolling_moments)
 
 
 @job
 def rolling_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row the lowest and highest values of key features over the preceding rows."""
+    """Give the recent extremes of key features, over the 5, 10 and 20 rows before the current one."""
     return _along_series(spark, data_dir, series.KEY_FEATURES, series.rolling_extremes)
 
 
 @job
 def exponential_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row an exponentially weighted mean of the earlier values in its series."""
+    """Smooth key features over their whole past, with weights that fade by 9/11 per row.
+
+    The row itself is not included. Across a gap of any length the mean keeps its value.
+    """
     return _along_series(spark, data_dir, series.SMOOTHED_FEATURES, series.exponential_means)
 
 
 @job
 def series_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the previous value of key features against an older one and against their short mean."""
+    """Show where key features have been heading, from the five rows before the current one.
+
+    ``_mom15`` is lag 1 minus lag 5, and ``_dev5`` is lag 1 minus the mean of those five rows.
+    """
     return _along_series(spark, data_dir, series.KEY_FEATURES, series.momentum)
 
 
 @job
 def horizon_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row feature values from about one horizon ahead. This reads the future."""
+    """Fetch feature values from as many rows ahead as the horizon, and from the rows around that one.
+
+    This reads the future: the values stand in for the label when a whole period is scored at once.
+    """
     return _along_series(spark, data_dir, lookahead.LEAD_FEATURES, lookahead.leads)
 
 
 @job
 def lead_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine look-ahead values into differences, ratios, products and changes. This reads the future."""
+    """Derive differences, ratios, products and row-to-row changes from `horizon_leads`.
+
+    Like them, these read the future.
+    """
     return _along_series(spark, data_dir, lookahead.LEAD_FEATURES, lookahead.lead_combinations)
 
 
 @job
 def target_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row its series' earlier labels and their mean. ``y_diff1`` holds its own label."""
+    """Turn a series' earlier labels into features: two lags, the latest change and a running mean.
+
+    ``y_diff1`` ends at the row's own label and so gives it away. All four run out soon after the
+    training rows do.
+    """
     return _along_series(
         spark, data_dir, ["y_target"], lambda window, _: series.label_history(window, use_own_label=True)
     )
@@ -169,7 +231,11 @@ def target_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def delayed_target_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each row only those labels of its series that had matured by its time step."""
+    """Summarise the labels that would really be known at a row's time step.
+
+    A label takes one horizon, in time steps, to come true. The result counts and averages the known
+    ones, and gives the latest with its age.
+    """
     return series.known_label_history(read_stacked_panel(spark, data_dir))
 
 

@@ -18,7 +18,11 @@ TRACKED_FEATURE = "feature_al"
 
 @job
 def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the training panel with the newest version of each row, and set invalid updates aside."""
+    """Apply the update feed to the training panel, and store the outcome as ``merged_panel``.
+
+    The latest valid version of an id supplies its whole row. Updates that lack a key or have an unknown
+    horizon go to ``rejected_updates`` with the reason. The inputs are left as they are.
+    """
     output_dir = output_folder(spark, output_dir)
     train, updates = read_table(spark, data_dir, "panel_train"), read_table(spark, data_dir, "panel_updates")
     store_table(rejected_updates(updates), f"{output_dir}/rejected_updates")
@@ -28,7 +32,11 @@ def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 @job
 def refresh_series_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store series features of the training panel, then recompute only the series that updates touch."""
+    """Store series features, then bring them up to date with the feed without rebuilding them all.
+
+    Only series that an update enters, changes or leaves are recomputed; their rows are marked
+    ``refreshed``. The outcome equals a full rebuild.
+    """
     train = series.series_columns(read_table(spark, data_dir, "panel_train"), [TRACKED_FEATURE, "y_target"])
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/series_features", ["id"])
     table.replace(tracked_features(train, refreshed=False))

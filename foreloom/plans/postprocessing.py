@@ -13,33 +13,48 @@ from foreloom.sources.tables import read_panels, read_table, store_table
 
 @job
 def best_scale_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the multiplier that gives each horizon's holdout predictions the highest skill."""
+    """Choose the factor from 0.90 to 1.40 that makes each horizon's holdout predictions score best.
+
+    Regularised models tend to predict too close to 0, and one factor undoes much of that.
+    """
     scales = calibration.fit_horizon_scales(read_table(spark, data_dir, "holdout_predictions"))
     return scales.by_horizon.select("horizon", "n_rows", "scale", "skill")
 
 
 @job
 def best_scale_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the best multiplier of each code and horizon; a code with few rows takes its horizon's."""
+    """Choose the factor that makes the holdout predictions of each code and horizon score best.
+
+    Under 30 holdout rows are too few to choose from, so such a code takes its horizon's factor.
+    """
     scales = calibration.fit_code_scales(read_table(spark, data_dir, "holdout_predictions"))
     return scales.by_code.select("horizon", "code", "n_rows", "own_scale", "scale", "skill")
 
 
 @job
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report holdout skill before and after scaling, per horizon and pooled, with the scales chosen."""
+    """Show what scaling gains on the holdout: skill as predicted, scaled per horizon and scaled per code.
+
+    The scales are chosen on the rows that they are scored on; `calibration_forward_check` is stricter.
+    """
     return calibration.report_scaling(read_table(spark, data_dir, "holdout_predictions"))
 
 
 @job
 def calibration_forward_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether scales fitted on the early half of the holdout help on its late half."""
+    """Choose scales on the first half of the holdout's time and score them on the second.
+
+    Scales that merely fit noise show up here as a loss of skill.
+    """
     return calibration.check_scales_forward(read_table(spark, data_dir, "holdout_predictions"))
 
 
 @job
 def linear_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a straight-line correction on the holdout per horizon, and apply it to the raw forecasts."""
+    """Correct raw forecasts with a slope and an intercept, fitted per horizon on the weighted holdout.
+
+    Where the holdout cannot fix a line, forecasts pass through. Values that are not finite give null.
+    """
     lines = calibration.fit_lines(read_table(spark, data_dir, "holdout_predictions"))
     calibrated = lines.apply(read_table(spark, data_dir, "raw_predictions"))
     return calibrated.select("id", "horizon", "slope", "intercept", "calibrated")
@@ -47,14 +62,21 @@ def linear_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def percentile_clip_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each horizon's exact clipping bounds, and show what they do to the raw forecasts."""
+    """Preview clipping: each horizon's exact bounds, and how many raw forecasts fall outside them.
+
+    The bounds are the 0.5th and 99.5th percentiles of the finite training labels.
+    """
     bounds = fit_clip_bounds(read_table(spark, data_dir, "panel_train"))
     return report_clipping(read_table(spark, data_dir, "raw_predictions"), bounds)
 
 
 @job
 def postprocess_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn saved raw forecasts into the prediction file: scale per code, then clip to the label range."""
+    """Produce the prediction file from saved raw forecasts, so that recalibrating needs no retraining.
+
+    A forecast takes its code's scale, else its horizon's, else 1, and is then clipped. Infinities land
+    on a bound, while null and NaN stay missing.
+    """
     train, test = read_panels(spark, data_dir)
     codes = test.select("id", "code").unionByName(train.select("id", "code"))
     raw = read_table(spark, data_dir, "raw_predictions").join(codes, "id", "left")
@@ -65,7 +87,10 @@ def postprocess_predictions(spark: SparkSession, data_dir: str, output_dir: str
 
 @job
 def postprocess_by_horizon(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save raw forecasts as CSV, then scale that file per horizon, clip it and write the final CSV."""
+    """Export raw forecasts as CSV, and produce the prediction file from that CSV.
+
+    There is one scale per horizon, from the coarse grid. The raw file lets others redo the last step.
+    """
     output_dir = output_folder(spark, output_dir)
     raw_file = prediction_files.write_raw_predictions(
         read_table(spark, data_dir, "raw_predictions"), f"{output_dir}/{prediction_files.RAW_PREDICTION_FILE_NAME}"
@@ -78,14 +103,20 @@ def postprocess_by_horizon(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check prediction files against the test panel, and count each kind of fault."""
+    """Decide which handed-in files cover the test panel exactly, with a prediction for every id.
+
+    Every kind of fault is counted. Repeated ids and infinite values are shown but do not fail a file.
+    """
     submissions = read_table(spark, data_dir, "submissions")
     return check_submissions(submissions, read_table(spark, data_dir, "panel_test")).drop("faults")
 
 
 @job
 def prediction_file_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the prediction file from the raw forecasts, then check what is on disk and name its faults."""
+    """Produce the prediction file from the raw forecasts, then check what is on disk and name its faults.
+
+    Unlike `validate_submissions`, this sees the real header and whatever writing did to the ids.
+    """
     output_dir = output_folder(spark, output_dir)
     postprocess_predictions(spark, data_dir, output_dir)
     path = f"{output_dir}/{prediction_files.PREDICTION_FILE_NAME}"
@@ -94,7 +125,7 @@ def prediction_file_check(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the size, range and mean of the predictions in each prediction file."""
+    """Give a quick feel for each handed-in file: its rows, and the range and mean of its finite values."""
     return summarise_predictions(read_table(spark, data_dir, "submissions"))
 
 

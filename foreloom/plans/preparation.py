@@ -37,7 +37,11 @@ DEFAULT_CUT = 3000
 
 @job
 def ingest_stacked_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store both panels as one table, divided by horizon and ordered by series and time."""
+    """Land train and test in one table with a folder per horizon, sorted by series and time.
+
+    Later work on one horizon then opens only its own files; see `read_horizons`. NaN is stored as null,
+    infinities and repeated time steps stay, and test rows get no label or weight.
+    """
     # Sorting down to the id spreads even one huge series over many files.
     ordered = nans_to_nulls(read_stacked_panel(spark, data_dir)).orderBy(*SERIES_KEYS, *SERIES_ORDER)
     stored = store_table(ordered, f"{output_folder(spark, output_dir)}/stacked_panel", "horizon")
@@ -46,9 +50,11 @@ def ingest_stacked_panel(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @job
 def prepare_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None, narrow: bool = True) -> DataFrame:
-    """Store both panels ordered, imputed and narrowed, with one category dictionary for the two.
+    """Make clean, compact copies of both panels for analysis: sorted, imputed and with numbered keys.
 
-    A missing feature takes the last value of its series in the same panel, else the training median.
+    A null or NaN feature takes the last value of its series in the same panel, else the median of the
+    filled training rows. Labels and weights are never filled. Unless ``narrow`` is off, numbers are
+    stored as 32-bit floats and the smallest integers that fit.
     """
     output_dir = output_folder(spark, output_dir)
     stacked = read_stacked_panel(spark, data_dir)
@@ -71,20 +77,31 @@ def prepare_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 @job
 def shared_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the values of each category key, so that train and test use the same numbers."""
+    """Number the values of each category key from 0, in code-point order over both panels.
+
+    A category then has the same number in train and test. Two flags show which panel holds it.
+    """
     return fit_dictionaries(read_stacked_panel(spark, data_dir))
 
 
 @job
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry each feature's last known value forward within its series and panel."""
+    """Close gaps in the raw features with the most recent value from the same series.
+
+    Nothing carries over from train into test, a gap at the start of a series stays null, and infinities
+    count as values.
+    """
     stacked = read_stacked_panel(spark, data_dir)
     return _fill_each_panel(stacked).selectExpr("id", "panel", listed_features(stacked))
 
 
 @job
 def imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each feature's fallback median, and count the cells of each panel that will need it."""
+    """Show what imputation falls back on: each feature's exact training median after filling forward.
+
+    The median pools all horizons. ``n_train_open`` and ``n_test_open`` count the cells that will get
+    it.
+    """
     stacked = read_stacked_panel(spark, data_dir)
     features, filled = raw_features(stacked), _fill_each_panel(stacked)
     filled_train = reusable(select_columns(filled.where("panel = 'train'"), features))
@@ -95,14 +112,20 @@ def imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the fallback medians in a single pass, for when exact ones cost too much."""
+    """Sketch the fallback medians in one pass instead of finding them exactly in two.
+
+    An estimate is off by at most a thousandth of the values in rank. ``n_values`` is exact.
+    """
     train = read_table(spark, data_dir, "panel_train")
     return estimate_medians(fill_forward(train, raw_features(train)), raw_features(train))
 
 
 @job
 def downcast_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store both panels with the narrowest number types that fit, and report each column's type."""
+    """Shrink both panels on disk, and list the type that each column ended up with.
+
+    Each panel is judged alone. Integers keep their values; floating columns are rounded to 32 bits.
+    """
     output_dir = output_folder(spark, output_dir)
 
     def store(panel: str, rows: DataFrame) -> DataFrame:
@@ -115,7 +138,10 @@ def downcast_types(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def time_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, cut: int = DEFAULT_CUT) -> DataFrame:
-    """Cut the training panel at a time step into a stored training set and validation set."""
+    """Store the training rows up to a time step, and those after it, as two sets.
+
+    Splitting by time rather than at random keeps the future out of training. Columns are unchanged.
+    """
     rows = with_split_name(read_table(spark, data_dir, "panel_train"), cut)
     stored = store_table(rows, f"{output_folder(spark, output_dir)}/time_split", "split_name")
     return stored.select("id", "horizon", "ts_index", "split_name")
@@ -123,7 +149,11 @@ def time_split(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 @job
 def model_input_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the panels into aligned, finite feature lists for fitting, validation and scoring."""
+    """Give every row its raw features as a gap-free list, and its role: fit, validation or score.
+
+    Anything not finite, or absent from the test panel, becomes 0. Training rows without a label are
+    scored like test rows.
+    """
     stacked = map_columns(read_stacked_panel(spark, data_dir), OUTCOME_COLUMNS, finite)
     rows = with_row_roles(with_feature_list(stacked, model_features(stacked)))
     return rows.select("id", "horizon", "row_role", "features", *OUTCOME_COLUMNS)

@@ -16,61 +16,86 @@ SHIFT_REACH = max(HORIZONS) + max(EXTRA_ROWS_AHEAD.values())
 
 @job
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each panel's size, time range, horizons and number of distinct keys."""
+    """Take a first look at each panel: rows, columns, time range, horizons and numbers of categories."""
     return _for_each_panel(spark, data_dir, profiling.summarise_panel)
 
 
 @job
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns of each panel that have missing values, with count and percentage."""
+    """Show which columns of each panel hold null or NaN, and how often. Complete columns are left out."""
     return _for_each_panel(spark, data_dir, profiling.count_missing)
 
 
 @job
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct codes, sub-codes, time steps and series without shuffling any keys."""
+    """Count codes, sub-codes, time steps and series to within a few percent, without shuffling any keys.
+
+    There is a row for each panel and one for both together.
+    """
     return profiling.estimate_key_counts(read_stacked_panel(spark, data_dir))
 
 
 @job
 def approx_label_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the clipping bounds and each sub-code's label quantiles in a single pass."""
+    """Sketch the clipping bounds and each sub-code's outer label deciles in a single pass.
+
+    An estimate is off by at most a thousandth of its group's labels in rank.
+    """
     return profiling.estimate_label_quantiles(read_table(spark, data_dir, "panel_train"))
 
 
 @job
 def series_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, per series, what row-based features silently assume away: repeats, gaps and overlap."""
+    """Audit each series for repeated steps, gaps, missing labels and test rows among its training rows.
+
+    Lags and windows count rows, so each of these quietly changes what they mean.
+    """
     return profiling.check_series(read_stacked_panel(spark, data_dir))
 
 
 @job
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the test rows that will fall back to default encodings."""
+    """Show how much of the test panel has categories without any training label in the same horizon.
+
+    Target encoding can give those rows only its defaults.
+    """
     return profiling.count_unseen_categories(read_stacked_panel(spark, data_dir))
 
 
 @job
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every raw feature's level, spread and missing share between the two panels."""
+    """Set each raw feature's mean, spread and missing share in test against those in train, per horizon.
+
+    ``mean_shift`` is the change of mean in training standard deviations, and warns of features that a
+    model should not lean on.
+    """
     return profiling.measure_drift(read_stacked_panel(spark, data_dir))
 
 
 @job
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen all raw features by their correlation with the label, per horizon."""
+    """Rank the raw features of each horizon by their Pearson correlation with the label.
+
+    The strongest are the ones worth lagging and smoothing. A constant or empty feature gets null.
+    """
     return correlations.correlate_features(read_table(spark, data_dir, "panel_train"))
 
 
 @job
 def best_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the row shift at which each key feature best matches the label, per horizon."""
+    """Slide four key features up to 27 rows either way, and correlate each shift with the label.
+
+    ``is_best`` marks the strongest shift. If it lies ahead, later rows give the label away.
+    """
     return correlations.correlate_shifts(read_table(spark, data_dir, "panel_train"), LEAD_FEATURES, SHIFT_REACH)
 
 
 @job
 def target_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly labels follow their own past, to judge the worth of label lags."""
+    """Correlate labels with those 1, 3, 5, 10 and 25 rows earlier, per horizon and code.
+
+    Label lags only help where this is clearly away from 0.
+    """
     return correlations.autocorrelate_labels(read_table(spark, data_dir, "panel_train"), LABEL_LAGS)
 
 

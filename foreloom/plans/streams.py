@@ -22,7 +22,10 @@ from foreloom.streaming.series_state import follow_series
 def stream_panel_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Follow the update feed and keep a stored table of the newest valid version of each row."""
+    """Maintain the latest valid version of every id in the update feed, with its number of versions.
+
+    An old version that comes late, or one that is sent again, replaces nothing.
+    """
     feed = table_path(data_dir, "panel_updates")
     panel = updates.follow_updates(spark, feed, output_folder(spark, output_dir), pace)
     return panel.selectExpr(*KEY_COLUMNS, listed_features(panel), *OUTCOME_COLUMNS, "update_id", "n_versions")
@@ -32,7 +35,10 @@ def stream_panel_upsert(
 def stream_label_matching(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Match predictions with labels that arrive separately and may be restated, giving each error."""
+    """Record each model's error as soon as both its prediction and a label for that id have arrived.
+
+    Either may come first, and every restated label adds a row of its own.
+    """
     predictions, feed = table_path(data_dir, "oof_predictions"), table_path(data_dir, "panel_updates")
     return updates.follow_labels(spark, predictions, feed, output_folder(spark, output_dir), pace)
 
@@ -41,7 +47,10 @@ def stream_label_matching(
 def stream_skill_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Track skill per horizon and block of time steps, counting re-sent rows once."""
+    """Watch for decay: skill per horizon in blocks of 50 time steps, and over all blocks so far.
+
+    A row that is sent again counts once.
+    """
     scored = table_path(data_dir, "holdout_predictions")
     return statistics.follow_skill(spark, scored, output_folder(spark, output_dir), pace)
 
@@ -50,7 +59,7 @@ def stream_skill_monitor(
 def stream_target_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep category frequencies and label means and spreads current as training rows arrive."""
+    """Maintain each category's share of rows and its label mean and spread as training rows come in."""
     train = table_path(data_dir, "panel_train")
     return statistics.follow_categories(spark, train, output_folder(spark, output_dir), pace)
 
@@ -59,7 +68,10 @@ def stream_target_statistics(
 def stream_cross_section_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the per-step means and spreads that standardise key features current."""
+    """Maintain the mean and spread of key features per horizon and time step, as z-scores need them.
+
+    A late row corrects the statistics of its step.
+    """
     test = table_path(data_dir, "panel_test")
     return statistics.follow_cross_sections(spark, test, output_folder(spark, output_dir), pace)
 
@@ -68,7 +80,10 @@ def stream_cross_section_stats(
 def stream_series_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each series' features ready for its next row, continuing from the training history."""
+    """Maintain the lags and means of ``feature_al`` that each series' next row will need.
+
+    It starts from the training panel and follows the test panel. A late row is put in its proper place.
+    """
     return follow_series(spark, *panel_paths(data_dir), output_folder(spark, output_dir), pace)
 
 
@@ -76,7 +91,11 @@ def stream_series_state(
 def stream_postprocess_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Scale and clip raw forecasts as they arrive, with scales and bounds fitted on the first run."""
+    """Turn raw forecasts into final ones as they come, appending them to the prediction file.
+
+    Scales and bounds are fitted on the first run and then stay. Rows without a value or a known test id
+    are set aside.
+    """
     output_dir = output_folder(spark, output_dir)
     fitted = f"{output_dir}/calibration"
     if not Folder(spark, fitted).exists():
@@ -94,7 +113,11 @@ def stream_model_scoring(
     pace: Pace = CATCH_UP,
     settings: Boosting = QUICK_BOOSTING,
 ) -> DataFrame:
-    """Forecast test rows as they arrive, with models that are fitted and saved on the first run."""
+    """Forecast test rows as they come, with one saved model per horizon.
+
+    The models are fitted on the raw features and saved with their bounds on the first run, and only
+    loaded after that.
+    """
     output_dir = output_folder(spark, output_dir)
     models = f"{output_dir}/models"
     if not Folder(spark, models).exists():

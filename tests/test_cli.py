@@ -10,8 +10,10 @@ pytestmark = pytest.mark.usefixtures("spark")
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert listed["time_series_folds"].startswith("Cut each horizon's labelled history")
+    assert listed["time_series_folds"].startswith("Lay out five folds")
     assert "tracked_features" not in listed and "read_panels" not in listed
+    assert main(["jobs", "time_series_folds"]) == 0
+    assert "fewer than six steps" in capsys.readouterr().out
 
 
 def test_a_job_stores_its_result_beside_its_tables(spark, sample_dir, tmp_path):
