@@ -6,6 +6,7 @@ busy in the gaps between them.
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -23,10 +24,10 @@ Result = TypeVar("Result")
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply a function that runs Spark jobs to each item, under the caller's job group and tags."""
+    """Apply a function that runs Spark jobs to each item, in the caller's job group and scratch scope."""
     with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
         # Each item gets its own wrapper, and so its own copy of the caller's job properties.
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in pending]
         finally:

@@ -40,5 +40,5 @@ def count_open_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def fill_with_medians(rows: DataFrame, medians: DataFrame) -> DataFrame:
     """Fill nulls from the result of `fit_medians`, whose one value per column becomes a literal."""
-    fills = medians.where("fill_value IS NOT NULL").select("feature", "fill_value").collect()
+    fills = medians.select("feature", "fill_value").dropna().collect()
     return with_columns(rows, {name: f"coalesce({quoted(name)}, {double(value)})" for name, value in fills})

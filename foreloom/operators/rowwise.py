@@ -96,7 +96,7 @@ def time_columns(
 def time_phase_columns(cycle_periods: Mapping[str, int] = CYCLE_PERIODS) -> dict[str, str]:
     """Write SQL for how far, from 0 to just under 1, the time step has come in each cycle.
 
-    A tree needs two splits on the phase to isolate any stretch of a cycle, and up to four on the
-    sine and cosine.
+    A sine takes each value twice per cycle. The phase takes it once, so a tree can single out any
+    stretch of the cycle from this one column.
     """
     return {f"time_phase{suffix}": f"pmod(ts_index, {n}) / {n}" for suffix, n in cycle_periods.items()}

@@ -6,7 +6,7 @@ A job that stores tables puts them in ``output_dir``, or in a scratch folder if
 from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.functions.frames import map_columns, select_columns
-from foreloom.functions.values import finite
+from foreloom.functions.values import finite, nan_to_null
 from foreloom.operators.categories import fit_dictionaries, with_category_numbers
 from foreloom.operators.cleaning import nans_to_nulls, with_feature_list, with_row_roles, with_split_name
 from foreloom.operators.imputation import (
@@ -29,7 +29,7 @@ from foreloom.schema import (
     model_features,
     raw_features,
 )
-from foreloom.sources.scratch import materialize, output_folder
+from foreloom.sources.scratch import materialize, output_folder, scratch_scope
 from foreloom.sources.tables import read_panels, read_stacked_panel, read_table, stack_panels, store_table
 
 DEFAULT_CUT = 3000
@@ -59,18 +59,18 @@ def prepare_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output_dir = output_folder(spark, output_dir)
     stacked = read_stacked_panel(spark, data_dir)
     dictionaries = store_table(fit_dictionaries(stacked), f"{output_dir}/categories")
-    filled = materialize(nans_to_nulls(_fill_each_panel(stacked)), "panel")
-    medians = fit_medians(filled.where("panel = 'train'"), raw_features(stacked))
     numbers = [f"{key}_idx" for key in CATEGORY_KEYS]
-    numbered = with_category_numbers(fill_with_medians(filled, medians), dictionaries)
-    imputed = select_columns(numbered, [*stacked.columns, *numbers])
 
-    def store(panel: str, *absent: str) -> DataFrame:
-        rows = imputed.where(f"panel = '{panel}'").drop("panel", *absent)
+    def store(rows: DataFrame, panel: str, *absent: str) -> DataFrame:
+        rows = select_columns(rows.where(f"panel = '{panel}'"), [*stacked.columns, *numbers]).drop("panel", *absent)
         ordered = (narrow_numbers(rows) if narrow else rows).orderBy(*CATEGORY_KEYS, "horizon", *SERIES_ORDER)
         return store_table(ordered, f"{output_dir}/prepared_{panel}")
 
-    prepared = stack_panels(store("train"), store("test", *OUTCOME_COLUMNS))
+    with scratch_scope(spark):
+        filled = materialize(map_columns(_fill_each_panel(stacked), OUTCOME_COLUMNS, nan_to_null), "panel")
+        medians = fit_medians(filled.where("panel = 'train'"), raw_features(stacked))
+        imputed = with_category_numbers(fill_with_medians(filled, medians), dictionaries)
+        prepared = stack_panels(store(imputed, "train"), store(imputed, "test", *OUTCOME_COLUMNS))
     integers = (f"int({name}) AS {name}" for name in ("horizon", "ts_index", *numbers))
     return prepared.selectExpr("id", "panel", *CATEGORY_KEYS, *integers, listed_features(stacked), *OUTCOME_COLUMNS)
 

@@ -14,7 +14,7 @@ from foreloom.sources.tables import without_dictionaries
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, TemporaryFolder] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -36,12 +36,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = TemporaryFolder(spark, shared_folder(spark))
+    shared = shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    if key not in _application_folders:
+        folder = TemporaryFolder(spark, shared)
         folder.remove_at_exit()
-        _application_folders[application] = folder
-    return _application_folders[application]
+        _application_folders[key] = folder
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -52,7 +53,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables made inside a block at its end, as endless jobs have to."""
+    """Remove the intermediate tables made inside a block at its end. Store results before that."""
     folder = TemporaryFolder(spark, _application_folder(spark).path)
     token = _scoped_folder.set(folder)
     try:
