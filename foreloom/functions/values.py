@@ -4,7 +4,7 @@ Expressions are SQL text throughout the library. A feature table has hundreds of
 reaches the JVM in one call where a ``Column`` tree needs several calls per node.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 # Added to divisors that may be zero.
 EPSILON = 1e-7
@@ -20,9 +20,9 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def double(value: float) -> str:
+def double(value: float | None) -> str:
     """Write a double literal; a bare ``0.5`` would be a decimal in Spark SQL."""
-    return f"double('{float(value)!r}')"
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def array(values: Iterable[str]) -> str:
@@ -55,6 +55,11 @@ def is_among(value: str, choices: Iterable[int]) -> str:
     return f"{value} IN ({', '.join(map(str, choices))})"
 
 
+def choose(key: str, branches: Mapping[int, str]) -> str:
+    """Take the expression listed under a key's integer value; null for any other value."""
+    return f"CASE {key} {' '.join(f'WHEN {value} THEN {sql}' for value, sql in branches.items())} END"
+
+
 def finite(value: str) -> str:
     """Turn NaN and infinities into null."""
     return f"IF(abs({value}) < double('inf'), {value}, NULL)"

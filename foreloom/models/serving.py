@@ -6,10 +6,10 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from foreloom.functions.frames import from_records, with_columns
-from foreloom.functions.values import clipped, double, is_among
+from foreloom.functions.values import choose, clipped, double, is_among
 from foreloom.models.boosting import Booster, examples, fit
 from foreloom.models.inputs import from_raw_features
-from foreloom.models.parallel import in_parallel, union_all
+from foreloom.models.parallel import in_parallel
 from foreloom.models.settings import Boosting
 from foreloom.operators.cleaning import with_feature_list
 from foreloom.operators.clipping import fit_clip_bounds
@@ -29,13 +29,6 @@ class ServedModel:
     clip_lo: float | None = None
     clip_hi: float | None = None
 
-    def score(self, panel: DataFrame) -> DataFrame:
-        """Forecast the rows of this horizon, in a table or a stream."""
-        rows = with_feature_list(panel.where(f"horizon = {self.horizon}"), self.features)
-        low, high = ("double(NULL)" if bound is None else double(bound) for bound in (self.clip_lo, self.clip_hi))
-        forecast = self.booster.predict(rows, "pred_raw").select("id", "horizon", "pred_raw")
-        return with_columns(forecast, {"clip_lo": low, "clip_hi": high, "prediction": clipped("pred_raw", low, high)})
-
 
 def fit_served_models(train: DataFrame, settings: Boosting, horizons: tuple[int, ...] = HORIZONS) -> list[ServedModel]:
     """Fit each horizon's model on the raw features of all its usable rows."""
@@ -51,8 +44,21 @@ def fit_served_models(train: DataFrame, settings: Boosting, horizons: tuple[int,
 
 
 def score_panel(panel: DataFrame, models: list[ServedModel]) -> DataFrame:
-    """Forecast every row whose horizon has a model."""
-    return union_all(model.score(panel) for model in models)
+    """Forecast every row, of a table or a stream, whose horizon has a model.
+
+    The panel is read once. Spark moves each model into its branch of the choice by horizon, so a
+    row meets only its own model.
+    """
+    rows = panel.where(is_among("horizon", (served.horizon for served in models)))
+    for number, served in enumerate(models):
+        rows = served.booster.predict(with_feature_list(rows, served.features), f"_model{number}").drop("features")
+    chosen = {
+        "pred_raw": choose("horizon", {served.horizon: f"_model{number}" for number, served in enumerate(models)}),
+        "clip_lo": choose("horizon", {served.horizon: double(served.clip_lo) for served in models}),
+        "clip_hi": choose("horizon", {served.horizon: double(served.clip_hi) for served in models}),
+    }
+    forecasts = with_columns(rows, chosen).select("id", "horizon", *chosen)
+    return with_columns(forecasts, {"prediction": clipped("pred_raw", "clip_lo", "clip_hi")})
 
 
 def save_models(spark: SparkSession, models: list[ServedModel], path: str) -> None:

@@ -7,7 +7,8 @@ fitted on.
 
 from pyspark.sql import DataFrame
 
-from foreloom.functions.frames import aggregate
+from foreloom.functions.frames import aggregate, with_columns
+from foreloom.functions.values import choose
 from foreloom.functions.windows import EARLIER_ROWS, over
 from foreloom.operators.categories import KEYS_AND_OVERALL, OVERALL, STATISTIC_KEYS, by_category, with_category_values
 from foreloom.operators.cleaning import IS_LABELLED
@@ -72,8 +73,6 @@ def encode_validation_rows(train: DataFrame, n_folds: int = N_FOLDS) -> DataFram
     """Encode the rows of every block with label means from before that block."""
     folded = labelled_rows_by_fold(train, n_folds)
     by_fold = {fold: fold_encodings(fold) for fold in range(1, n_folds + 1)}
-    encodings = [
-        f"CASE fold {' '.join(f'WHEN {fold} THEN {sql[name]}' for fold, sql in by_fold.items())} END AS {name}"
-        for name in by_fold[1]
-    ]
-    return with_fold_means(folded.where("fold > 0"), folded, n_folds).selectExpr("id", "horizon", "fold", *encodings)
+    encodings = {name: choose("fold", {fold: sql[name] for fold, sql in by_fold.items()}) for name in by_fold[1]}
+    rows = with_fold_means(folded.where("fold > 0"), folded, n_folds)
+    return with_columns(rows, encodings).select("id", "horizon", "fold", *encodings)

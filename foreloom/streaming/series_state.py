@@ -37,7 +37,8 @@ def follow_series(
 
     A batch recomputes only the series that it touches.
     """
-    tails = KeyedTable(spark, f"{output_dir}/series_tails", SERIES_KEYS)
+    # Every batch reads the tails and may restate most of them, so they are compacted often.
+    tails = KeyedTable(spark, f"{output_dir}/series_tails", SERIES_KEYS, max_revisions=4)
     state = KeyedTable(spark, f"{output_dir}/series_state", SERIES_KEYS)
 
     def observations(panel: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from foreloom.models.serving import fit_served_models, score_panel
 from foreloom.operators.feature_table import FULL_FEATURES, build_features
 from foreloom.operators.updates import newest_versions, upsert
 from foreloom.plans import features, preparation
 from foreloom.sources.tables import read_horizons, read_panels, read_table
 from tests.limits import LARGE_INPUT, settings
 from tests.plans import physical_plan
+from tests.small_models import TINY_BOOSTING
 
 
 @pytest.fixture(autouse=True)
@@ -75,3 +77,10 @@ def test_an_upsert_does_not_shuffle_the_panel(spark, sample_dir):
     train, updates = (read_table(spark, sample_dir, name) for name in ("panel_train", "panel_updates"))
     assert re.search("BroadcastHashJoin .* LeftAnti", physical_plan(upsert(train, updates).merged))
     assert re.search("WindowGroupLimit .* Partial", physical_plan(newest_versions(updates)))
+
+
+def test_scoring_reads_the_panel_once_and_runs_one_model_per_row(spark, sample_dir):
+    train, test = read_panels(spark, sample_dir)
+    plan = physical_plan(score_panel(test, fit_served_models(train, TINY_BOOSTING, horizons=(1, 3))))
+    assert plan.count("FileScan") == 1
+    assert len(re.findall(r"WHEN \(horizon#\d+ = \d\) THEN UDF", plan)) == 2

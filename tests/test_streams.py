@@ -137,3 +137,14 @@ def test_a_continuous_stream_ends_on_a_failure_and_leaves_the_session_as_it_was(
         run_stream(spark, writer, f"{tmp_path}/table", Pace(interval="1 second"))
     assert not spark.streams.active
     assert spark.conf.getAll == before
+
+
+def test_series_state_survives_a_replay_of_the_batch_that_compacted_it(spark, odd_dir, tmp_path):
+    tables = build_odd_tables()
+    data, output = write_tables({"panel_train": tables["panel_train"]}, tmp_path / "data"), tmp_path / "output"
+    for part in np.array_split(np.arange(len(tables["panel_test"])), 4):
+        deliver(Path(data), "panel_test", tables["panel_test"].take(part))
+    streams.stream_series_state(spark, data, str(output), Pace(files_per_batch=1))
+    assert (output / "series_tails" / "base=4").is_dir()
+    forget_last_commit(output)
+    assert_same_rows(streams.stream_series_state(spark, data, str(output)), run_sql(streams_sql.SERIES_STATE, odd_dir))
