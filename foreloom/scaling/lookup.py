@@ -28,10 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
         return rows.join(table, keys, "left")
     else:
         table = reusable(table)
+    return join_stored(rows, table, keys, spread_by)
+
+
+def join_stored(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Join as `lookup` does, for a table that is already stored and therefore cheap to measure."""
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, "left")
+        return rows.join(F.broadcast(table), keys, how)
     hot = find_hot_groups(rows, keys)
-    return salted_join(rows, table, keys, None if hot is None else hot.pieces, spread_by)
+    return salted_join(rows, table, keys, None if hot is None else hot.pieces, spread_by, how)
 
 
 def salted_join(

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from foreloom.functions.frames import aggregate
 from foreloom.functions.values import quoted
@@ -34,7 +34,7 @@ class Limit:
 
 
 SMALL_INPUT_BYTES = Limit("spark.foreloom.smallInputBytes", 16 * 2**20)
-MAX_BROADCAST_BYTES = Limit("spark.foreloom.maxBroadcastBytes", 64 * 2**20)
+MAX_BROADCAST_BYTES = Limit("spark.foreloom.maxBroadcastBytes", 16 * 2**20)
 MAX_GROUP_ROWS = Limit("spark.foreloom.maxGroupRows", 200_000)
 
 
@@ -56,7 +56,7 @@ def reusable(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table, uncompressed, is small enough to send to every executor."""
-    row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
+    row_bytes = " + ".join(_value_bytes(quoted(field.name), field.dataType) for field in table.schema)
     total = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return total <= MAX_BROADCAST_BYTES.of(table)
 
@@ -104,9 +104,14 @@ def _with_join_hint(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"8L + coalesce(octet_length({quoted(field.name)}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"8L + 8L * coalesce(array_size({quoted(field.name)}), 0)"
-    return "8L"
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if not isinstance(kind, ArrayType):
+        return "8L"
+    element = _value_bytes("element", kind.elementType)
+    if element == "8L":
+        return f"8L + 8L * coalesce(array_size({value}), 0)"
+    return f"coalesce(aggregate({value}, 8L, (total, element) -> total + {element}), 8L)"

@@ -15,6 +15,10 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """Give the full address, by which any machine of the cluster finds the path."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Tell whether anything lies at the path."""
         return self._files.exists(self._path)
@@ -33,6 +37,14 @@ class Folder:
         """Create the folder and its parents."""
         self._files.mkdirs(self._path)
 
+    def write_file(self, content: bytes) -> None:
+        """Create a small file at the path, where nothing may lie yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, creating the parent of the target if needed."""
         self._files.mkdirs(target._path.getParent())
