@@ -47,8 +47,9 @@ JOB_MODULES = (
 
 
 def find_jobs() -> dict[str, Job]:
-    """List the jobs by name, module by module."""
-    return {name: job for module in JOB_MODULES for name, job in JOBS.items() if job.__module__ == module.__name__}
+    """List the jobs by name, module by module, and then those of any other module that has been imported."""
+    own = {name: job for module in JOB_MODULES for name, job in JOBS.items() if job.__module__ == module.__name__}
+    return own | JOBS
 
 
 def main(argv: Sequence[str] | None = None) -> int:

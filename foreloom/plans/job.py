@@ -1,13 +1,10 @@
 """What all jobs have in common."""
 
 from collections.abc import Callable
-from functools import wraps
 from typing import Concatenate, ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foreloom.session import tune
-
 Options = ParamSpec("Options")
 Job = Callable[Concatenate[SparkSession, str, Options], DataFrame]
 
@@ -15,11 +12,6 @@ JOBS: dict[str, Job] = {}
 
 
 def job(function: Job[Options]) -> Job[Options]:
-    """List a function for the command line, and have it `tune` its session before it starts."""
-
-    @wraps(function)
-    def tuned(spark: SparkSession, data_dir: str, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
-        return function(tune(spark), data_dir, *args, **kwargs)
-
-    JOBS[function.__name__] = tuned
-    return tuned
+    """List a function for the command line."""
+    JOBS[function.__name__] = function
+    return function

@@ -27,14 +27,21 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def training_dir() -> str:
+def sample_dir(samples_dir: str) -> str:
+    return os.path.join(samples_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def training_dir(samples_dir: str) -> str:
     """Sample tables with enough rows for models to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
