@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from foreloom.functions.frames import aggregate, from_records, with_columns
 from foreloom.functions.values import array, finite, text
-from foreloom.sources.prediction_files import PREDICTION_COLUMNS, read_unchecked
+from foreloom.sources.prediction_files import PREDICTION_COLUMNS, inspect_parts, read_unchecked
 
 # What makes a file invalid. Repeated ids and infinite predictions are counted, but not faults.
 _FAULTS = {
@@ -29,21 +29,28 @@ def summarise_predictions(submissions: DataFrame) -> DataFrame:
 
 def check_submissions(submissions: DataFrame, test: DataFrame) -> DataFrame:
     """Count every kind of fault per ``file_name``, and name them all in ``faults``."""
-    return _judge(_tally(submissions, test), test, submissions.drop("file_name").columns)
+    wrong_columns = submissions.drop("file_name").columns != list(PREDICTION_COLUMNS)
+    return _judge(_tally(submissions, test), test, {"wrong_columns": wrong_columns})
 
 
 def check_prediction_file(path: str, test: DataFrame) -> DataFrame:
-    """Check one CSV file as `check_submissions` does. Its header must be exactly ``id,prediction``."""
+    """Check a CSV file, or a folder of parts, as `check_submissions` does, and give its range and mean.
+
+    Every part must begin with exactly ``id,prediction``, and every row under that must have two fields.
+    """
     spark = test.sparkSession
-    file = read_unchecked(spark, path)
+    counts = ("count(*)", "count_if(has_header)", "sum(n_malformed) FILTER (WHERE has_header)")
+    n_parts, n_headed, n_malformed = inspect_parts(spark, path).selectExpr(*counts).first()
+    file = read_unchecked(spark, path, by_position=n_headed > 0)
     cells = (
         f"try_cast({name if name in file.columns else 'NULL'} AS {kind}) AS {name}"
         for name, kind in PREDICTION_COLUMNS.items()
     )
-    tally = _tally(file.selectExpr(f"{text(path)} AS file_name", *cells), test)
+    rows = file.selectExpr(f"{text(path)} AS file_name", *cells)
     # A file without rows has no tally, but must still be reported.
-    tally = from_records(spark, [(path,)], "file_name string").join(tally, "file_name", "left").fillna(0)
-    return _judge(tally, test, file.columns)
+    tally = from_records(spark, [(path,)], "file_name string").join(_tally(rows, test), "file_name", "left").fillna(0)
+    verdict = _judge(tally, test, {"wrong_columns": n_headed < max(n_parts, 1), "malformed_rows": bool(n_malformed)})
+    return verdict.join(summarise_predictions(rows).drop("n_rows", "n_finite"), "file_name", "left")
 
 
 def _tally(submissions: DataFrame, test: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ def _tally(submissions: DataFrame, test: DataFrame) -> DataFrame:
     return aggregate(matched, ["file_name"], totals)
 
 
-def _judge(tally: DataFrame, test: DataFrame, own_columns: list[str]) -> DataFrame:
+def _judge(tally: DataFrame, test: DataFrame, layout_faults: dict[str, bool]) -> DataFrame:
     counts = tally.selectExpr(
         "file_name",
         "n_rows",
@@ -70,6 +77,6 @@ def _judge(tally: DataFrame, test: DataFrame, own_columns: list[str]) -> DataFra
         "n_rows - n_ids AS n_repeats",
         "n_infinite",
     )
-    faults = {"wrong_columns": str(own_columns != list(PREDICTION_COLUMNS))} | _FAULTS
+    faults = {name: str(found) for name, found in layout_faults.items()} | _FAULTS
     found = f"array_compact({array(f'IF({sql}, {text(name)}, NULL)' for name, sql in faults.items())})"
     return with_columns(counts, {"is_valid": f"size({found}) = 0", "faults": found})

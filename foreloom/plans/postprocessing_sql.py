@@ -115,7 +115,10 @@ WITH exported AS MATERIALIZED (SELECT '' AS file_name, * FROM ({PREDICTIONS_SCAL
 SELECT * EXCLUDE (file_name), list_filter([
     if(n_rows != n_expected, 'wrong_row_count', NULL), if(n_null_predictions > 0, 'null_predictions', NULL),
     if(n_missing_ids > 0, 'missing_ids', NULL), if(n_extra_ids > 0, 'extra_ids', NULL)
-], lambda fault: fault IS NOT NULL) AS faults
+], lambda fault: fault IS NOT NULL) AS faults,
+    (SELECT min({finite("prediction")}) FROM exported) AS min_prediction,
+    (SELECT max({finite("prediction")}) FROM exported) AS max_prediction,
+    (SELECT avg({finite("prediction")}) FROM exported) AS mean_prediction
 FROM ({_VERDICTS_OF.format("exported")})"""
 
 PREDICTION_SUMMARY = f"""
