@@ -14,20 +14,34 @@ from foreloom.schema import KEY_COLUMNS, LAST_FITTING_STEP, OUTCOME_COLUMNS, raw
 from foreloom.sources.scratch import materialize
 from foreloom.sources.tables import stack_panels
 
+PERCENT_CHANGES = "percent_changes"
+TIME_PHASE = "time_phase_features"
+ROLLING_EXTREMES = "rolling_min_max"
+COMBINED_PROXY = "combined_proxy_features"
+OPTIONAL_FAMILIES = (PERCENT_CHANGES, TIME_PHASE, ROLLING_EXTREMES, COMBINED_PROXY)
+
 
 @dataclass(frozen=True)
 class FeatureRecipe:
     """The choices in which feature tables differ. The defaults let nothing leak into validation.
 
     Attributes:
+        key_features: Columns whose history gets lags, rolling and exponential means, and momentum.
+        lags: The numbers of rows by which key features are lagged.
+        windows: The numbers of rows over which key features are rolled.
+        families: Which of the `OPTIONAL_FAMILIES` to add.
         standardised: Columns to standardise within their cross-section.
         standardised_in_group: Columns to standardise within their cross-section's sub-category.
         ranked: Columns to rank within their cross-section.
         read_ahead: The look-ahead features to build.
         use_own_label: Whether ``y_diff1`` ends at the row's own label.
-        last_encoded_step: The last time step whose labels feed the target encodings; None for all.
+        last_encoded_step: The last time step whose labels feed the encodings and the proxy; None for all.
     """
 
+    key_features: tuple[str, ...] = series.KEY_FEATURES
+    lags: tuple[int, ...] = series.KEY_LAGS
+    windows: tuple[int, ...] = series.ROLLING_SIZES
+    families: tuple[str, ...] = ()
     standardised: tuple[str, ...] = cross_section.STANDARDISED
     standardised_in_group: tuple[str, ...] = cross_section.STANDARDISED_IN_GROUP
     ranked: tuple[str, ...] = cross_section.RANKED
@@ -35,6 +49,23 @@ class FeatureRecipe:
     use_own_label: bool = False
     last_encoded_step: int | None = LAST_FITTING_STEP
 
+    def __post_init__(self):
+        if unknown := set(self.families) - set(OPTIONAL_FAMILIES):
+            raise ValueError(f"Unknown feature families {sorted(unknown)}; choose among {OPTIONAL_FAMILIES}")
+        if min((*self.lags, *self.windows), default=1) < 1:
+            raise ValueError("Lags and windows must be at least 1 row")
+
+    def family_columns(self, family: str) -> list[str]:
+        """Name the columns that an optional family adds, given all its inputs."""
+        window = series.series_window()
+        columns = {
+            PERCENT_CHANGES: series.relative_changes(window, self.key_features),
+            TIME_PHASE: rowwise.time_phase_columns(),
+            ROLLING_EXTREMES: series.rolling(window, self.key_features, ("min", "max"), self.windows),
+            COMBINED_PROXY: lookahead.PROXY_COLUMNS,
+        }
+        return list(columns[family])
+
     @property
     def compared(self) -> list[str]:
         """All columns that are standardised or ranked."""
@@ -58,8 +89,8 @@ def build_features(
 ) -> FeatureSet:
     """Stack both panels and add every derived feature whose input columns exist.
 
-    Everything that compares a row with other series is worked out on a narrow copy and joined back
-    by id, so the wide rows are shuffled only for that join and for the series windows. Missing
+    The wide rows are shuffled once, by series. Ranks come from a narrow copy and meet them in that
+    same shuffle; the statistics of cross-sections and categories are looked up after it. Missing
     values travel through the formulas as null and become 0 only at the very end; labels and weights
     stay null. Features are computed as doubles, and a ``precision`` of ``float`` halves their size
     afterwards. Call ``unpack()`` on the result for one column per feature.
@@ -68,15 +99,14 @@ def build_features(
     raw = raw_features(stacked)
     table = FeatureSet.pack(stacked, raw)
 
-    rows = table.rows
-    for part in _peer_features(_with_row_features(table, raw, recipe), recipe):
-        rows = rows.join(part.hint("merge"), "id", "left")
-    table = table.absorb(rows, _added(rows, table.rows.columns))
-
-    table = table.absorb(*_series_features(_with_row_features(table, raw, recipe), stacked, recipe))
+    rows = _with_row_features(table, raw, recipe)
+    narrow = materialize(rows.select(*KEY_COLUMNS, "y_target", *_present(rows, recipe.compared)))
+    ranks = cross_section.rank_rows(narrow, _present(narrow, recipe.ranked), keep=KEY_COLUMNS)
+    table = table.absorb(*_series_features(rows, ranks, recipe))
 
-    # Deriving the row features anew at each step costs less than carrying them through the shuffles.
-    rows = with_columns(_with_row_features(table, raw, recipe), rowwise.time_columns())
+    # Deriving the row features anew costs less than carrying them through the shuffle.
+    times = rowwise.time_columns() | (rowwise.time_phase_columns() if TIME_PHASE in recipe.families else {})
+    rows = with_columns(_with_peer_features(_with_row_features(table, raw, recipe), narrow, recipe), times)
     return table.absorb(rows, _added(rows, [*table.rows.columns, *raw])).zero_filled(precision)
 
 
@@ -92,7 +122,7 @@ def _with_row_features(table: FeatureSet, raw: Sequence[str], recipe: FeatureRec
     """Unpack the raw features that formulas name, and derive all that needs no other row."""
     if not raw:
         return table.rows
-    named = {*recipe.compared, *series.LAG_STEPS, *lookahead.LEAD_FEATURES}
+    named = {*recipe.compared, *recipe.key_features, *series.MINOR_LAG_STEPS, *lookahead.PROXY_FEATURES}
     named.update(*(interaction.inputs for interaction in rowwise.PAIR_INTERACTIONS.values()))
     columns = {name: finite(table.element(name)) for name in raw if name in named}
     columns["_raw"] = each_element(f"slice(features, 1, {len(raw)})", finite_or_zero)
@@ -100,32 +130,44 @@ def _with_row_features(table: FeatureSet, raw: Sequence[str], recipe: FeatureRec
     return rowwise.with_row_statistics(rows, "_raw").drop("_raw")
 
 
-def _peer_features(rows: DataFrame, recipe: FeatureRecipe) -> tuple[DataFrame, DataFrame]:
-    """Give each id its ranks, and the statistics of its cross-section and categories."""
-    narrow = materialize(rows.select(*KEY_COLUMNS, "y_target", *_present(rows, recipe.compared)))
-    encoded = narrow if recipe.last_encoded_step is None else split_at(narrow, recipe.last_encoded_step)[0]
-    peers = cross_section.with_zscores(narrow, _present(narrow, recipe.standardised))
-    peers = cross_section.with_group_zscores(peers, _present(narrow, recipe.standardised_in_group), population=narrow)
-    peers = encoding.with_target_encodings(peers, encoding.fit_target_statistics(encoded))
-    peers = encoding.with_frequency_encodings(peers, encoding.fit_frequencies(narrow))
-    ranks = cross_section.rank_rows(narrow, _present(narrow, recipe.ranked))
-    return ranks, peers.select("id", *_added(peers, narrow.columns))
+def _encoded_rows(rows: DataFrame, recipe: FeatureRecipe) -> DataFrame:
+    return rows if recipe.last_encoded_step is None else split_at(rows, recipe.last_encoded_step)[0]
+
+
+def _with_peer_features(rows: DataFrame, narrow: DataFrame, recipe: FeatureRecipe) -> DataFrame:
+    """Add the statistics of each row's cross-section and categories, as fitted on the narrow copy."""
+    rows = cross_section.with_zscores(rows, _present(narrow, recipe.standardised), population=narrow)
+    rows = cross_section.with_group_zscores(rows, _present(narrow, recipe.standardised_in_group), population=narrow)
+    rows = encoding.with_target_encodings(rows, encoding.fit_target_statistics(_encoded_rows(narrow, recipe)))
+    return encoding.with_frequency_encodings(rows, encoding.fit_frequencies(narrow))
 
 
-def _series_features(rows: DataFrame, origin: DataFrame, recipe: FeatureRecipe) -> tuple[DataFrame, list[str]]:
-    """Add all features that run along a series in one pass, and name them."""
+def _series_features(rows: DataFrame, ranks: DataFrame, recipe: FeatureRecipe) -> tuple[DataFrame, list[str]]:
+    """Add the ranks and all features that run along a series in one pass, and name them."""
     window = series.series_window()
-    key, smoothed = _present(rows, series.KEY_FEATURES), _present(rows, series.SMOOTHED_FEATURES)
-    lagged, leading = _present(rows, series.LAG_STEPS), _present(rows, lookahead.LEAD_FEATURES)
+    key, extra = _present(rows, recipe.key_features), _present(rows, series.EXTRA_FEATURES)
+    minor, leading = _present(rows, series.MINOR_LAG_STEPS), _present(rows, lookahead.LEAD_FEATURES)
     ahead = lookahead.leads(window, leading) | lookahead.lead_combinations(window, leading)
     columns = {
         **series.lifecycle(window),
-        **series.lags(window, {name: series.LAG_STEPS[name] for name in lagged}),
-        **series.differences(window, lagged),
-        **series.rolling_moments(window, smoothed),
-        **series.exponential_means(window, smoothed),
+        **series.lags(window, dict.fromkeys(key, recipe.lags)),
+        **series.lags(window, {name: series.MINOR_LAG_STEPS[name] for name in minor}),
+        **series.differences(window, key + minor),
+        **series.rolling(window, key, ("mean", "std"), recipe.windows),
+        **series.rolling(window, extra, ("mean",), series.EXTRA_ROLLING_SIZES),
+        **series.exponential_means(window, key + extra),
         **series.momentum(window, key),
         **series.label_history(window, recipe.use_own_label),
         **{name: sql for name, sql in ahead.items() if name in recipe.read_ahead},
     }
-    return window.apply(rows, columns, origin), list(columns)
+    if PERCENT_CHANGES in recipe.families:
+        columns |= series.relative_changes(window, key)
+    if ROLLING_EXTREMES in recipe.families:
+        columns |= series.rolling(window, key, ("min", "max"), recipe.windows)
+    blended = _present(rows, lookahead.PROXY_FEATURES) if COMBINED_PROXY in recipe.families else []
+    leads = lookahead.plain_leads(window, blended)
+    rows = window.apply(rows, columns | leads, extras=ranks)
+    if leads:
+        rows = materialize(rows)
+        rows = lookahead.with_combined_proxy(rows, _encoded_rows(rows, recipe), leads)
+    return rows, [*_added(ranks, KEY_COLUMNS), *columns, *_present(rows, lookahead.PROXY_COLUMNS)]

@@ -11,11 +11,16 @@ from foreloom.scaling.window import GroupWindow
 from foreloom.schema import SERIES_KEYS, SERIES_ORDER
 
 
-def fill_forward(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Replace null and NaN with the nearest earlier value of the series; leading gaps stay null."""
+def fill_forward(
+    rows: DataFrame, features: Sequence[str], keys: Sequence[str] = SERIES_KEYS, in_order: bool = False
+) -> DataFrame:
+    """Replace null and NaN with the nearest earlier value of the series; leading gaps stay null.
+
+    With ``in_order``, the result is sorted by the keys and by time.
+    """
     series = GroupWindow(keys, SERIES_ORDER)
     filled = {name: series.last_present(quoted(name), include_current=True) for name in features}
-    return series.apply(map_columns(rows, features, nan_to_null), filled)
+    return series.apply(map_columns(rows, features, nan_to_null), filled, in_order=in_order)
 
 
 def fit_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -22,11 +22,9 @@ KEY_FEATURES = ("feature_al", "feature_am", "feature_cg", "feature_by", "mean_al
 EXTRA_FEATURES = ("feature_s",)
 SMOOTHED_FEATURES = (*KEY_FEATURES, *EXTRA_FEATURES)
 TRACKED_INTERACTIONS = ("d_al_am", "d_cg_by", "d_s_t", "mean_cg_by", "d_al_bp", "wap")
-LAG_STEPS = {
-    **dict.fromkeys(KEY_FEATURES, (1, 3, 5, 10, 25)),
-    **dict.fromkeys(EXTRA_FEATURES, (1, 3, 5)),
-    **dict.fromkeys(TRACKED_INTERACTIONS, (1, 3)),
-}
+KEY_LAGS = (1, 3, 5, 10, 25)
+MINOR_LAG_STEPS = dict.fromkeys(EXTRA_FEATURES, (1, 3, 5)) | dict.fromkeys(TRACKED_INTERACTIONS, (1, 3))
+LAG_STEPS = dict.fromkeys(KEY_FEATURES, KEY_LAGS) | MINOR_LAG_STEPS
 ROLLING_SIZES = (5, 10, 20)
 EXTRA_ROLLING_SIZES = (5,)
 EXPONENTIAL_SPAN = 10

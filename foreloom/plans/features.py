@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.functions.frames import with_columns
 from foreloom.operators import cross_section, encoding, lookahead, rowwise, series
-from foreloom.operators.blending import fit_ridge, with_blend
 from foreloom.operators.cleaning import keep_finite, split_at, with_feature_list
 from foreloom.plans.job import job
 from foreloom.scaling.sizing import reusable
@@ -15,8 +14,6 @@ from foreloom.schema import CROSS_SECTION_KEYS, LAST_FITTING_STEP, raw_features
 from foreloom.sources.scratch import materialize
 from foreloom.sources.tables import read_panels, read_stacked_panel, read_table, stack_panels
 
-PROXY_FEATURES = (*lookahead.LEAD_FEATURES, "feature_bp", "feature_bq")
-
 
 @job
 def row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,12 +245,11 @@ def combined_proxy_features(spark: SparkSession, data_dir: str) -> DataFrame:
     with it.
     """
     window = series.series_window()
-    leads = {lookahead.lead_name(name): lookahead.one_horizon_ahead(window, name) for name in PROXY_FEATURES}
-    panel = series.series_columns(_with_interactions(spark, data_dir), ["y_target", *PROXY_FEATURES])
+    leads = lookahead.plain_leads(window, lookahead.PROXY_FEATURES)
+    panel = series.series_columns(_with_interactions(spark, data_dir), ["y_target", *lookahead.PROXY_FEATURES])
     rows = reusable(window.apply(panel, leads).select("id", *CROSS_SECTION_KEYS, "y_target", *leads))
-    coefficients = {f"coef_{name}": name for name in leads}
-    blended = with_blend(rows, fit_ridge(split_at(rows, LAST_FITTING_STEP)[0], coefficients), coefficients)
-    return blended.selectExpr("id", "pseudo_bp", "pseudo_bq", "blend AS combined_proxy")
+    blended = lookahead.with_combined_proxy(rows, split_at(rows, LAST_FITTING_STEP)[0], leads)
+    return blended.select("id", *lookahead.PROXY_COLUMNS)
 
 
 def _with_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 A job that stores tables puts them in ``output_dir``, or in a scratch folder if none is named.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.functions.frames import map_columns, select_columns
@@ -29,7 +30,7 @@ from foreloom.schema import (
     model_features,
     raw_features,
 )
-from foreloom.sources.scratch import materialize, output_folder, scratch_scope
+from foreloom.sources.scratch import output_folder, scratch_scope
 from foreloom.sources.tables import read_panels, read_stacked_panel, read_table, stack_panels, store_table
 
 DEFAULT_CUT = 3000
@@ -63,14 +64,18 @@ def prepare_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     def store(rows: DataFrame, panel: str, *absent: str) -> DataFrame:
         rows = select_columns(rows.where(f"panel = '{panel}'"), [*stacked.columns, *numbers]).drop("panel", *absent)
-        ordered = (narrow_numbers(rows) if narrow else rows).orderBy(*CATEGORY_KEYS, "horizon", *SERIES_ORDER)
-        return store_table(ordered, f"{output_dir}/prepared_{panel}")
+        return store_table(narrow_numbers(rows) if narrow else rows, f"{output_dir}/prepared_{panel}")
 
     with scratch_scope(spark):
-        filled = materialize(map_columns(_fill_each_panel(stacked), OUTCOME_COLUMNS, nan_to_null), "panel")
-        medians = fit_medians(filled.where("panel = 'train'"), raw_features(stacked))
-        imputed = with_category_numbers(fill_with_medians(filled, medians), dictionaries)
-        prepared = stack_panels(store(imputed, "train"), store(imputed, "test", *OUTCOME_COLUMNS))
+        numbered = with_category_numbers(map_columns(stacked, OUTCOME_COLUMNS, nan_to_null), dictionaries)
+        filled = fill_forward(numbered, raw_features(stacked), ("panel", *CATEGORY_KEYS, "horizon"), in_order=True)
+        # One shuffle serves both the fill and the order, which a cache keeps and a written copy would not.
+        filled.persist(StorageLevel.DISK_ONLY)
+        try:
+            imputed = fill_with_medians(filled, fit_medians(filled.where("panel = 'train'"), raw_features(stacked)))
+            prepared = stack_panels(store(imputed, "train"), store(imputed, "test", *OUTCOME_COLUMNS))
+        finally:
+            filled.unpersist()
     integers = (f"int({name}) AS {name}" for name in ("horizon", "ts_index", *numbers))
     return prepared.selectExpr("id", "panel", *CATEGORY_KEYS, *integers, listed_features(stacked), *OUTCOME_COLUMNS)
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from foreloom.functions.frames import aggregate, with_columns
-from foreloom.functions.values import double
+from foreloom.functions.values import array, double, quoted
 from foreloom.functions.windows import EARLIER_ROWS, ROWS_SO_FAR, over
 from foreloom.scaling.sizing import broadcast_if_fits
 from foreloom.sources.scratch import materialize
@@ -17,6 +17,8 @@ POSITION = "_position"
 _CHUNK = "_chunk"
 # Exponential weights restart once they span this ratio, long before a double would overflow.
 _WEIGHT_RANGE = 1e-100
+# After this many such spans, the largest double has faded to less than the smallest.
+_SPANS_TO_NOTHING = 7
 
 
 @dataclass(frozen=True)
@@ -36,10 +38,10 @@ class Term:
     summary: str | None = None
 
     @classmethod
-    def last_present(cls, value: str, frame: str, behind: int = 0) -> "Term":
+    def last_present(cls, value: str, frame: str) -> "Term":
         """Take the last value in a frame that is not null."""
         summary = f"max_by({{0}}, {POSITION}) FILTER (WHERE {{0}} IS NOT NULL)"
-        return cls("last({}, true)", value, frame, behind, summary=summary)
+        return cls("last({}, true)", value, frame, summary=summary)
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,15 @@ class Fading:
         """The factor by which a weight shrinks from row to row."""
         return (self.span - 1) / (self.span + 1)
 
-    def rows_until(self, share: float = _WEIGHT_RANGE) -> int:
-        """Count the rows after which a weight has shrunk to a share of itself."""
-        return math.ceil(math.log(share, self.decay))
+    @property
+    def block_rows(self) -> int:
+        """The rows over which a weight shrinks by `_WEIGHT_RANGE`."""
+        return math.ceil(math.log(_WEIGHT_RANGE, self.decay))
+
+    def faded(self, value: str, rows: str) -> str:
+        """Shrink a value by the decay of some rows, in two steps so that a huge value outlasts a tiny factor."""
+        half = f"pow({double(self.decay)}, ({rows}) / 2)"
+        return f"({value} * {half} * {half})"
 
 
 # For each kind of weights: the columns to average, and the names of their means.
@@ -68,11 +76,22 @@ Means = Mapping[Fading, Mapping[str, str]]
 
 @dataclass(frozen=True)
 class WholeGroups:
-    """Groups that each fit in a task: one shuffle and ordinary windows."""
+    """Groups that each fit in a task: one shuffle and ordinary windows.
+
+    Exponential sums begin at the position ``start``, from those of an opening row if there is one.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     descending: bool = False
+    start: str = "0"
+
+    def attach(self, rows: DataFrame, extras: DataFrame) -> DataFrame:
+        """Give each row the columns of its one row of ``extras``, in the shuffle that the windows need anyway."""
+        place = [*self.keys, *self.order]
+        both = rows.unionByName(extras, allowMissingColumns=True).repartition(*self.keys)
+        values = {name: f"any_value({quoted(name)}, true)" for name in both.columns if name not in place}
+        return aggregate(both, place, values)
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add each row's 0-based position in its group."""
@@ -83,7 +102,7 @@ class WholeGroups:
         groups = self
         for fading, names in means.items():
             # Block and position give the same order, and reuse the sort that the blocks need.
-            groups = WholeGroups(self.keys, ["_block", POSITION])
+            groups = WholeGroups(self.keys, ["_block", POSITION], start=self.start)
             rows = groups._with_means_so_far(rows, fading, names)
         calls = {name: f"{term.call.format(term.value)} {groups._over(term.frame)}" for name, term in terms.items()}
         return with_columns(rows, calls)
@@ -95,40 +114,41 @@ class WholeGroups:
         """Give each row with a present value the exponential mean up to and including itself.
 
         Instead of shrinking old weights, new ones grow, which turns the recurrence into two running
-        sums. They restart in blocks to stay finite. A row adds the faded totals of the block before
-        its own; anything older weighs less than `_WEIGHT_RANGE` times the row itself.
+        sums. They restart in blocks to stay finite, and a row adds the faded totals of all blocks
+        before its own.
         """
-        decay, length = fading.decay, fading.rows_until()
-        rows_to_end = f"({length - 1} - {POSITION} % {length})"
+        decay, length, place = fading.decay, fading.block_rows, f"({POSITION} - {self.start})"
+        rows_to_end = f"({length - 1} - pmod({place}, {length}))"
         weight = f"{double(1 - decay)} * pow({double(decay)}, {rows_to_end})"
-        rows = with_columns(rows, {"_block": f"{POSITION} div {length}", "_weight": weight})
+        rows = with_columns(rows, {"_block": f"floor({place} / {length})", "_weight": weight})
 
         in_block = over([*self.keys, "_block"], [POSITION], ROWS_SO_FAR)
         sums = {}
         for column, name in names.items():
             sums[f"{name}_values"] = f"sum(coalesce({column} * _weight, 0)) {in_block}"
             sums[f"{name}_weights"] = f"sum(IF({column} IS NULL, 0, _weight)) {in_block}"
-        block_totals = {
-            f"{name}_before": Term.last_present(f"IF({rows_to_end} = 0, {name}, NULL)", EARLIER_ROWS) for name in sums
-        }
-        rows = self.evaluate(with_columns(rows, sums), {}, block_totals)
+        opening = _sums_name(names) if _sums_name(names) in rows.columns else "NULL"
+        block_totals = f"IF(_block >= 0 AND {rows_to_end} = 0, {array(sums)}, {opening})"
+        earlier = {"_blocks": Term("collect_list({})", block_totals, EARLIER_ROWS)}
+        rows = self.evaluate(with_columns(rows, sums), {}, earlier)
+        rows = with_columns(rows, {"_carried": _fold("_blocks", fading, length)})
 
         def total(name: str) -> str:
-            return f"({name} + {double(decay**length)} * coalesce({name}_before, 0))"
+            return f"({name} + {double(decay**length)} * coalesce(get(_carried, {list(sums).index(name)}), 0))"
 
         means = {
             name: f"IF({column} IS NULL, NULL, {total(f'{name}_values')} / {total(f'{name}_weights')})"
             for column, name in names.items()
         }
-        return with_columns(rows, means).drop("_weight", *sums, *block_totals)
+        return with_columns(rows, means).drop("_weight", "_blocks", "_carried", *sums)
 
 
 @dataclass(frozen=True)
 class ChunkedGroups:
     """Groups of any size, worked on in chunks of consecutive rows.
 
-    A chunk borrows the few rows next to it that bounded frames reach, and starts with one extra
-    row that sums up all earlier chunks for the running aggregates. It is then a whole group.
+    A chunk borrows the few rows next to it that bounded frames reach, and starts with extra rows
+    that sum up all earlier chunks for running aggregates and means. It is then a whole group.
     """
 
     keys: Sequence[str]
@@ -141,6 +161,10 @@ class ChunkedGroups:
         """SQL for the chunk that a numbered row belongs to."""
         return f"{POSITION} div {self.chunk_rows}"
 
+    def attach(self, rows: DataFrame, extras: DataFrame) -> DataFrame:
+        """Give each row the columns of its one row of ``extras``."""
+        return rows.join(extras.hint("merge"), [*self.keys, *self.order], "left")
+
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add each row's 0-based position in its group, from a sort that spreads groups over tasks."""
         ordered = rows.orderBy(*self.keys, *self.order, ascending=not self.descending)
@@ -157,9 +181,12 @@ class ChunkedGroups:
 
     def evaluate(self, rows: DataFrame, means: Means, terms: Mapping[str, Term]) -> DataFrame:
         """Add the exponential means to numbered rows, and then the terms, which may read them."""
-        chunks = WholeGroups([*self.keys, _CHUNK], [POSITION])
+        chunks = WholeGroups([*self.keys, _CHUNK], [POSITION], start=f"{_CHUNK} * {self.chunk_rows}")
         is_own = f"{_CHUNK} = {self.own_chunk}"
+        opening_sums = [self._opening_sums(rows, fading, names) for fading, names in means.items()]
         rows = self._lent_to_neighbours(rows, terms)
+        for sums in opening_sums:
+            rows = rows.unionByName(sums, allowMissingColumns=True)
         running = {name: term for name, term in terms.items() if term.summary}
         if running:
             openers = self._opening_rows(chunks.evaluate(rows, means, {}).where(is_own), running)
@@ -184,3 +211,24 @@ class ChunkedGroups:
         so_far = over(self.keys, [_CHUNK], ROWS_SO_FAR)
         totals = {name: f"{term.call.format(name)} {so_far}" for name, term in openings.items()}
         return with_columns(aggregate(rows, [*self.keys, _CHUNK], summaries), totals | {_CHUNK: f"{_CHUNK} + 1"})
+
+    def _opening_sums(self, rows: DataFrame, fading: Fading, names: Mapping[str, str]) -> DataFrame:
+        """Give each chunk a row without position that holds the exponential sums of all rows before it."""
+        age, share = f"{self.chunk_rows - 1} - {POSITION} % {self.chunk_rows}", double(1 - fading.decay)
+        parts = (part for column in names for part in (f"{column} * {share}", f"IF({column} IS NULL, 0, {share})"))
+        sums = array(f"coalesce(sum({fading.faded(part, age)}), 0)" for part in parts)
+        totals = aggregate(with_columns(rows, {_CHUNK: self.own_chunk}), [*self.keys, _CHUNK], {"_sums": sums})
+        reach = math.ceil(_SPANS_TO_NOTHING * fading.block_rows / self.chunk_rows)
+        so_far = f"collect_list(_sums) {over(self.keys, [_CHUNK], f'ROWS {reach} PRECEDING')}"
+        carried = f"{_fold('_sums', fading, self.chunk_rows)} AS {_sums_name(names)}"
+        return with_columns(totals, {"_sums": so_far}).selectExpr(*self.keys, f"{_CHUNK} + 1 AS {_CHUNK}", carried)
+
+
+def _sums_name(names: Mapping[str, str]) -> str:
+    return f"{min(names.values())}_opening_sums"
+
+
+def _fold(stretches: str, fading: Fading, rows: int) -> str:
+    """Add up the arrays of sums of consecutive stretches of so many rows, as they stand after the last."""
+    added = f"zip_with(carried, sums, (old, new) -> {fading.faded('coalesce(old, 0)', str(rows))} + new)"
+    return f"aggregate({stretches}, CAST(array() AS array<double>), (carried, sums) -> {added})"

@@ -12,46 +12,49 @@ from foreloom.scaling.lookup import lookup
 from foreloom.scaling.sizing import find_hot_groups
 
 
-def fractional_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+def fractional_ranks(
+    rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str], keep: Sequence[str] = ("id",)
+) -> DataFrame:
     """Give each unique ``id`` its ranks within its group; ``ranks`` maps their names to the columns.
 
     A rank runs from 1 upwards and is divided by the number of present values. Ties share the mean
-    of their ranks, and null stays null.
+    of their ranks, and null stays null. The columns to ``keep`` beside them must include the id.
     """
     if not ranks:
-        return rows.select("id")
-    rows = rows.select("id", *keys, *ranks.values())
-    hot = find_hot_groups(rows, keys)
-    if hot is None:
-        return _rank_whole_groups(rows, keys, ranks)
-    ordinary_rows, hot_rows = hot.split(rows)
-    ranked = _rank_whole_groups(ordinary_rows, keys, ranks)
-    return ranked.unionByName(_rank_hot_groups(hot_rows, keys, ranks, hot.chunk_rows))
-
-
-def _rank_whole_groups(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """Shuffle the rows once by group, then rank the cells of all columns with one sort."""
-    cells = melt(rows.repartition(*keys), ["id", *keys], list(ranks.values()))
+        return rows.select(*keep)
+    carried = list(dict.fromkeys([*keep, *keys]))
+    rows = rows.select(*carried, *ranks.values())
+    hot = find_hot_groups(rows, keys, can_spill=True)
+    ordinary_rows, hot_rows = (rows, None) if hot is None else hot.split(rows)
+    # The rows are shuffled once by group, and the cells of all columns are then ranked with one sort.
+    cells = melt(ordinary_rows.repartition(*keys), carried, list(ranks.values()))
+    ranked = _by_row(_rank_whole_groups(cells, keys), carried, ranks)
+    if hot is not None:
+        cells = melt(hot_rows, carried, list(ranks.values()))
+        ranked = ranked.unionByName(_by_row(_rank_hot_groups(cells, keys, hot.chunk_rows), carried, ranks))
+    return ranked.select(*keep, *ranks)
+
+
+def _rank_whole_groups(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     group, order = [*keys, "column_no"], ["value NULLS LAST"]
     first_plus_last = f"rank() {over(group, order)} + count(value) {over(group, order)}"
     present = f"count(value) {over(group, order, ALL_ROWS)}"
-    return _by_id(cells, f"try_divide({first_plus_last}, 2 * {present})", keys, ranks)
+    return with_columns(cells, {"_rank": f"try_divide({first_plus_last}, 2 * {present})"})
 
 
-def _rank_hot_groups(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str], chunk_rows: int) -> DataFrame:
-    """Sort the cells of all ranked columns at once across the cluster, then regroup them by id."""
+def _rank_hot_groups(cells: DataFrame, keys: Sequence[str], chunk_rows: int) -> DataFrame:
+    """Sort the cells of all ranked columns at once across the cluster."""
     groups = ChunkedGroups([*keys, "column_no"], ["value", "id"], chunk_rows)
-    cells = groups.numbered(melt(rows, ["id", *keys], list(ranks.values())))
+    cells = groups.numbered(cells)
     counts = aggregate(cells, groups.keys, {"_present": "count(value)", "_missing": "count_if(value IS NULL)"})
     placed = lookup(_with_tie_middles(cells, groups), counts, groups.keys)
     # Nulls sort first, so they take up the first positions of their group.
-    return _by_id(placed, "try_divide(_middle + 1 - _missing, _present)", keys, ranks)
+    return with_columns(placed, {"_rank": "try_divide(_middle + 1 - _missing, _present)"})
 
 
-def _by_id(cells: DataFrame, rank: str, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
-    ranked = with_columns(cells, {"_rank": f"IF(value IS NULL, NULL, {rank})"})
-    by_column = {name: f"max(_rank) FILTER (WHERE column_no = {number})" for number, name in enumerate(names)}
-    return aggregate(ranked, ["id", *keys], by_column).drop(*keys)
+def _by_row(cells: DataFrame, carried: Sequence[str], names: Iterable[str]) -> DataFrame:
+    ranks = {name: f"max(_rank) FILTER (WHERE column_no = {n} AND value IS NOT NULL)" for n, name in enumerate(names)}
+    return aggregate(cells, carried, ranks)
 
 
 def _with_tie_middles(cells: DataFrame, groups: ChunkedGroups) -> DataFrame:

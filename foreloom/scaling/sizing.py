@@ -7,6 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -19,6 +20,7 @@ PIECES = "_pieces"
 
 _CHUNKS_PER_TASK = 10
 _DRAWS_AT_THE_LIMIT = 1000
+_FEWEST_TASKS = 20
 
 
 @dataclass(frozen=True)
@@ -36,17 +38,21 @@ class Limit:
 SMALL_INPUT_BYTES = Limit("spark.foreloom.smallInputBytes", 16 * 2**20)
 MAX_BROADCAST_BYTES = Limit("spark.foreloom.maxBroadcastBytes", 16 * 2**20)
 MAX_GROUP_ROWS = Limit("spark.foreloom.maxGroupRows", 200_000)
+MAX_FAIR_SHARES = Limit("spark.foreloom.maxFairShares", 4)
 
 
 def has_small_inputs(rows: DataFrame) -> bool:
     """Tell, without running a job, whether every source is a fraction of what one task reads.
 
     No group can then overload a task, and counting groups would cost more than it could save.
-    Sources of unknown size count as large.
+    Sources of unknown size count as large, as do all where Spark does not show its plan.
     """
     limit = SMALL_INPUT_BYTES.of(rows)
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(sources.apply(i).computeStats().sizeInBytes() <= limit for i in range(sources.size()))
+    try:
+        sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+        return all(sources.apply(i).computeStats().sizeInBytes() <= limit for i in range(sources.size()))
+    except (AttributeError, Py4JError):
+        return False
 
 
 def reusable(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -79,18 +85,26 @@ class HotGroups:
         return rows.join(self.pieces, self.keys, "left_anti"), rows.join(self.pieces, self.keys, "left_semi")
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+def find_hot_groups(rows: DataFrame, keys: Sequence[str], can_spill: bool = False) -> HotGroups | None:
     """Look for groups too large for one task, reading only the keys and shuffling almost nothing.
 
     Sizes are estimated from a draw of the keys, to within a tenth near the limit. A group that is
-    misjudged merely takes the other plan.
+    misjudged merely takes the other plan. For work that ``can_spill``, size alone does no harm, and
+    a group is hot only if it also holds several times a task's fair share of the rows.
     """
     if has_small_inputs(rows):
         return None
     limit = MAX_GROUP_ROWS.of(rows)
     stride = max(limit // _DRAWS_AT_THE_LIMIT, 1)
     drawn = rows.select(*keys).sample(1 / stride, seed=0)
-    sizes = materialize(aggregate(drawn, keys, {"_size": f"count(*) * {stride}"}).where(f"_size > {limit}"))
+    sizes = aggregate(drawn, keys, {"_size": f"count(*) * {stride}"})
+    if can_spill:
+        sizes = materialize(sizes)
+        n_rows, n_groups = sizes.selectExpr("coalesce(sum(_size), 0)", "count(*)").first()
+        n_tasks = max(min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_groups), _FEWEST_TASKS)
+        sizes = sizes.where(f"_size > {max(limit, MAX_FAIR_SHARES.of(rows) * n_rows // n_tasks)}")
+    else:
+        sizes = materialize(sizes.where(f"_size > {limit}"))
     largest = sizes.selectExpr("max(_size)").first()[0]
     if largest is None:
         return None

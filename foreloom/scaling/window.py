@@ -8,7 +8,6 @@ from foreloom.functions.values import quoted
 from foreloom.functions.windows import EARLIER_ROWS, ROWS_SO_FAR
 from foreloom.scaling.groups import POSITION, ChunkedGroups, Fading, Term, WholeGroups
 from foreloom.scaling.sizing import find_hot_groups
-from foreloom.sources.scratch import materialize
 
 
 class GroupWindow:
@@ -67,28 +66,36 @@ class GroupWindow:
         taken = sum(map(len, self._mean_names.values()))
         name = self._mean_names.setdefault(fading, {}).setdefault(column, f"_mean{taken}")
         # Nulls age all weights alike, so the mean stays what it was at the last present value.
-        return self._name(Term.last_present(name, EARLIER_ROWS, behind=fading.rows_until()))
+        return self._name(Term.last_present(name, EARLIER_ROWS))
 
-    def apply(self, rows: DataFrame, columns: Mapping[str, str], origin: DataFrame | None = None) -> DataFrame:
+    def apply(
+        self, rows: DataFrame, columns: Mapping[str, str], extras: DataFrame | None = None, in_order: bool = False
+    ) -> DataFrame:
         """Add or replace columns whose SQL may use anything that this window has handed out.
 
-        For rows that are costly to compute, name the ``origin`` they derive from. Groups are then
-        counted there, and the rows themselves are computed only once.
+        The shuffle of ordinary groups can do one more thing for free: attach ``extras``, which have
+        exactly one row for each row, with its keys and order; or leave the whole table ``in_order``.
         """
-        kept = {name: quoted(name) for name in rows.columns}
+        kept = {name: quoted(name) for name in rows.columns + ([] if extras is None else extras.columns)}
         output = (kept | {name: f"{sql} AS {quoted(name)}" for name, sql in columns.items()}).values()
 
-        def evaluate(groups: WholeGroups | ChunkedGroups, part: DataFrame) -> DataFrame:
+        def evaluate(groups: WholeGroups | ChunkedGroups, part: DataFrame, more: DataFrame | None) -> DataFrame:
             terms = {name: term for term, name in self._term_names.items()}
-            return groups.evaluate(groups.numbered(part), self._mean_names, terms).selectExpr(*output)
+            numbered = groups.numbered(part if more is None else groups.attach(part, more))
+            return groups.evaluate(numbered, self._mean_names, terms).selectExpr(*output)
 
         whole = WholeGroups(self._keys, self._order, self._descending)
-        hot = find_hot_groups(rows if origin is None else origin, self._keys)
+        hot = find_hot_groups(rows, self._keys)
+        if hot is None and in_order and extras is None and not self._descending:
+            return evaluate(whole, rows.repartitionByRange(*self._keys), None)
         if hot is None:
-            return evaluate(whole, rows)
-        ordinary_rows, hot_rows = hot.split(rows if origin is None else materialize(rows))
-        chunked = ChunkedGroups(self._keys, self._order, hot.chunk_rows, self._descending)
-        return evaluate(whole, ordinary_rows).unionByName(evaluate(chunked, hot_rows))
+            result = evaluate(whole, rows, extras)
+        else:
+            chunked = ChunkedGroups(self._keys, self._order, hot.chunk_rows, self._descending)
+            split_extras = (None, None) if extras is None else hot.split(extras)
+            ordinary, cut_up = map(evaluate, (whole, chunked), hot.split(rows), split_extras)
+            result = ordinary.unionByName(cut_up)
+        return result.orderBy(*self._keys, *self._order) if in_order else result
 
     def _name(self, term: Term) -> str:
         return self._term_names.setdefault(term, f"_term{len(self._term_names)}")

@@ -5,10 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from foreloom.scaling.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
+from foreloom.scaling.sizing import MAX_BROADCAST_BYTES, MAX_FAIR_SHARES, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
 
 LARGE_INPUT = {SMALL_INPUT_BYTES.setting: 0}
-SKEWED_INPUT = LARGE_INPUT | {MAX_GROUP_ROWS.setting: 7, MAX_BROADCAST_BYTES.setting: 0}
+SKEWED_INPUT = LARGE_INPUT | {MAX_GROUP_ROWS.setting: 7, MAX_FAIR_SHARES.setting: 0, MAX_BROADCAST_BYTES.setting: 0}
 
 
 @contextmanager

@@ -61,12 +61,26 @@ def test_scans_read_only_the_columns_that_a_job_uses(spark, sample_dir):
     assert set(re.findall(r"feature_\w+", " ".join(schemas))) == {"feature_al", "feature_am", "feature_cg", "feature_s"}
 
 
-def test_the_feature_table_shuffles_its_wide_rows_twice(spark, sample_dir):
+def test_the_feature_table_shuffles_its_wide_rows_once(spark, sample_dir):
     plan = physical_plan(build_features(*read_panels(spark, sample_dir), FULL_FEATURES).rows, "formatted")
-    assert len(re.findall(r"\) Exchange\nInput .*\bfeatures#", plan)) == 2
+    assert len(re.findall(r"\) Exchange\nInput .*\bfeatures#", plan)) == 1
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
 
 
+def test_preparing_panels_shuffles_them_once_for_both_fill_and_order(spark, sample_dir, monkeypatch):
+    plans, store_table = {}, preparation.store_table
+
+    def watched(rows, path):
+        plans[path.rpartition("/")[2]] = physical_plan(rows)
+        return store_table(rows, path)
+
+    monkeypatch.setattr(preparation, "store_table", watched)
+    preparation.prepare_panel(spark, sample_dir)
+    for name in ("prepared_train", "prepared_test"):
+        after_cache, cached = plans[name].split("InMemoryRelation")
+        assert (count_shuffles(after_cache), count_shuffles(cached.partition("Initial Plan")[0])) == (0, 1)
+
+
 def test_one_horizon_of_a_stored_panel_is_read_alone(spark, sample_dir, tmp_path):
     preparation.ingest_stacked_panel(spark, sample_dir, str(tmp_path))
     plan = physical_plan(read_horizons(spark, f"{tmp_path}/stacked_panel", [10]), "formatted")

@@ -107,3 +107,13 @@ def test_a_draw_of_the_keys_finds_hot_groups_under_a_real_limit(spark):
     rows = spark.range(1_000_000).selectExpr("CASE WHEN id % 4 = 0 THEN -1 WHEN id % 7 = 0 THEN -2 ELSE id END AS key")
     with settings(spark, LARGE_INPUT):
         assert [row.key for row in find_hot_groups(rows, ["key"]).pieces.collect()] == [-1]
+
+
+def test_ranks_split_a_group_for_its_share_of_the_rows_and_not_for_its_size(spark):
+    even, skewed = (
+        spark.range(6000).selectExpr("id", f"{step} AS step", "double(id) AS x")
+        for step in ("id % 60", "IF(id < 2000, -1, id % 60)")
+    )
+    with settings(spark, LARGE_INPUT | {MAX_GROUP_ROWS.setting: 10}):
+        assert physical_plan(fractional_ranks(even, ["step"], {"rank": "x"})).count("Exchange") == 1
+        assert [row.step for row in find_hot_groups(skewed, ["step"], can_spill=True).pieces.collect()] == [-1]

@@ -99,6 +99,16 @@ def test_exponential_means_survive_long_series_and_long_gaps(spark, limits):
         assert by_group(rows, f"span{span}")["a"] == pytest.approx([None, *means, *means[-1:] * 5000, 2.5], abs=1e-12)
 
 
+@pytest.mark.parametrize("limits", [{}, LARGE_INPUT | {MAX_GROUP_ROWS.setting: 300}], ids=["whole", "chunked"])
+def test_exponential_means_forget_no_spike(spark, limits):
+    groups = {"a": [1e30, *[1.0] * 400], "b": [1e110, *[1.0] * 1400], "c": [1e300, *[1.0] * 3700]}
+    window = GroupWindow(["key"], ["time"])
+    with settings(spark, limits):
+        rows = window.apply(readings(spark, groups), {"mean": window.exponential_mean("value", 10)}).collect()
+    for key, means in by_group(rows, "mean").items():
+        assert means[1:] == pytest.approx(pd.Series(groups[key][:-1]).ewm(span=10).mean().tolist(), rel=1e-9)
+
+
 def test_exponential_means_of_huge_values_stay_finite(spark):
     window = GroupWindow(["key"], ["time"])
     rows = window.apply(readings(spark, {"a": [1e308] * 1200}), {"mean": window.exponential_mean("value", 10)})
