@@ -1,5 +1,6 @@
 """Folder operations through Hadoop's file system API, so that they work wherever Spark writes."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -7,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A path on one of the session's file systems."""
@@ -37,6 +40,14 @@ class Folder:
         """Create the folder and its parents."""
         self._files.mkdirs(self._path)
 
+    def read_file(self) -> bytes:
+        """Read the small file at the path."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_file(self, content: bytes) -> None:
         """Create a small file at the path, where nothing may lie yet."""
         stream = self._files.create(self._path, False)
@@ -87,5 +98,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     yield staged
     target = Folder(spark, path)
     if target.exists():
-        target.move_to(Folder(spark, f"{beside(path, '_replaced')}-{version}"))
+        replaced = f"{beside(path, '_replaced')}-{version}"
+        logger.info("%s takes the place of %s, which moves to %s and is no longer read", staged, path, replaced)
+        target.move_to(Folder(spark, replaced))
     Folder(spark, staged).move_to(target)

@@ -1,5 +1,6 @@
 """A Parquet table whose rows can be replaced by key at the cost of the change, not of the table."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from foreloom.functions.frames import aggregate, select_columns
 from foreloom.sources.folders import Folder, publishing
 from foreloom.sources.tables import store_table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -45,6 +48,7 @@ class KeyedTable:
         stored = store_table(rows, f"{self.path}/base={earlier[0]}/revision={revision}")
         if len(earlier) >= self.max_revisions:
             self.replace(self.read(before=revision + 1), revision)
+            logger.info("Folders of %s before base=%s are no longer read", self.path, earlier[0])
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from foreloom.models.serving import load_models, score_panel
 from foreloom.operators.calibration import Scales, fit_code_scales
 from foreloom.operators.clipping import fit_clip_bounds, with_clipped
 from foreloom.scaling.sizing import broadcast_if_fits
+from foreloom.sources.bucketed_table import BucketedTable
 from foreloom.sources.folders import publishing
 from foreloom.sources.prediction_files import PREDICTION_FILE_NAME, write_predictions
 from foreloom.sources.tables import store_table
@@ -37,11 +38,11 @@ def follow_raw_forecasts(
     """
     scales = Scales(*(spark.read.parquet(f"{calibration_path}/{name}") for name in ("horizon_scales", "code_scales")))
     bounds = spark.read.parquet(f"{calibration_path}/clip_bounds")
-    codes = spark.read.parquet(test_path).select("id", "code")
+    codes = _index_codes(spark, test_path, f"{output_dir}/_index/codes")
 
     def finish(batch: DataFrame, batch_id: int) -> None:
-        # Narrowing the panel to the batch's ids first spares it a shuffle in every batch.
-        matching = codes.join(broadcast_if_fits(batch.select("id")), "id", "left_semi")
+        # Narrowing the buckets to the batch's ids first spares them a shuffle.
+        matching = codes.read(codes.buckets_of(batch)).join(broadcast_if_fits(batch.select("id")), "id", "left_semi")
         rows = with_columns(matching.join(batch, "id", "right"), {"reason": _REJECTION_REASON}).persist()
         try:
             accepted = with_clipped(scales.apply(rows.where("reason IS NULL")), bounds, "calibrated")
@@ -63,3 +64,17 @@ def follow_panel(
     """Append the forecasts of saved models to ``model_forecasts`` as panel rows arrive."""
     forecasts = score_panel(read_stream(spark, panel_path, pace), load_models(spark, models_path))
     return append_stream(forecasts, f"{output_dir}/model_forecasts", pace)
+
+
+def _index_codes(spark: SparkSession, test_path: str, path: str) -> BucketedTable:
+    """Store the code of each test id by bucket, taking in only the files that earlier runs have not."""
+    codes = BucketedTable(spark, path, ["id"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            codes.create(batch)
+        else:
+            codes.append(batch, batch_id)
+
+    run_stream(spark, for_each_batch(read_stream(spark, test_path).select("id", "code"), store), path, CATCH_UP)
+    return codes

@@ -56,14 +56,14 @@ def read_stream(spark: SparkSession, path: str, pace: Pace = CATCH_UP) -> DataFr
     return reader.parquet(path)
 
 
-def drop_resent(stream: DataFrame, key: str) -> DataFrame:
+def drop_resent(stream: DataFrame, *key: str) -> DataFrame:
     """Let each key through once, however late its copies come.
 
     Copies are first thinned out under a salt, so that a row sent millions of times does not all
     reach one task. Which salt a copy gets has no bearing on the result.
     """
     salted = with_columns(stream, {"_salt": f"spark_partition_id() % {_RESENT_SALTS}"})
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates([*key])
 
 
 def for_each_batch(stream: DataFrame, work: Callable[[DataFrame, int], object]) -> DataStreamWriter:

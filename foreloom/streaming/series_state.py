@@ -1,8 +1,8 @@
 """The lag, rolling and exponential features that each series' next row will need.
 
 A row may arrive late, and then shifts every row before it. The state of a series is therefore its
-*tail*: the last rows themselves, as far back as they can still matter. Rows only ever move further
-from the end, so what has left the tail is never needed again.
+*tail*: the last rows themselves, and one folded row with the count and the exponential mean of all
+earlier ones. A series whose late row belongs inside that fold is rebuilt from a narrow history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,18 @@ from foreloom.scaling.groups import Fading
 from foreloom.scaling.sizing import broadcast_if_fits
 from foreloom.scaling.window import GroupWindow
 from foreloom.schema import CATEGORY_KEYS, RAW_FEATURE_PREFIX, SERIES_KEYS, SERIES_ORDER
+from foreloom.sources.bucketed_table import BucketedTable
 from foreloom.sources.keyed_table import KeyedTable
+from foreloom.sources.scratch import materialize, scratch_scope
 from foreloom.streaming.running import CATCH_UP, Pace, for_each_batch, read_stream, run_stream
 
 LAGS = (1, 3, 5, 10, 25)
 ROLLING_ROWS = 20
 SPAN = 10
 
-# Rows whose exponential weight is under this share of the newest present value's leave the tail.
-_NEGLIGIBLE_WEIGHT = 1e-30
-_TAIL_ROWS = max(*LAGS, ROLLING_ROWS, Fading(SPAN).rows_until(_NEGLIGIBLE_WEIGHT))
+_TAIL_ROWS = max(*LAGS, ROLLING_ROWS)
+_FADING = Fading(SPAN)
+_PLACE = f"struct({', '.join(SERIES_ORDER)})"
 
 
 def follow_series(
@@ -35,48 +37,88 @@ def follow_series(
 ) -> DataFrame:
     """Keep one row of features per series in ``series_state``, starting from a history panel.
 
-    A batch recomputes only the series that it touches.
+    A batch recomputes only the series that it touches, and reads and rewrites only their buckets.
     """
-    # Every batch reads the tails and may restate most of them, so they are compacted often.
-    tails = KeyedTable(spark, f"{output_dir}/series_tails", SERIES_KEYS, max_revisions=4)
-    state = KeyedTable(spark, f"{output_dir}/series_state", SERIES_KEYS)
+    keys = list(SERIES_KEYS)
+    history = BucketedTable(spark, f"{output_dir}/series_history", keys)
+    tails = BucketedTable(spark, f"{output_dir}/series_tails", keys)
+    state = KeyedTable(spark, f"{output_dir}/series_state", keys)
+    name = feature.removeprefix(RAW_FEATURE_PREFIX)
 
     def observations(panel: DataFrame) -> DataFrame:
-        return panel.selectExpr(*SERIES_KEYS, *SERIES_ORDER, f"{finite(feature)} AS value", "1L AS n_rows")
-
-    def advance(rows: DataFrame, revision: int) -> None:
-        stored = tails.merge(_trim(rows), revision)
-        state.merge(_summarise(stored, feature.removeprefix(RAW_FEATURE_PREFIX)), revision)
+        places = ("int(horizon) AS horizon", *CATEGORY_KEYS, "int(ts_index) AS ts_index", "id")
+        return panel.selectExpr(*places, f"double({finite(feature)}) AS value")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        revision = batch_id + 1
-        touched = broadcast_if_fits(batch.select(*SERIES_KEYS).distinct())
-        earlier = tails.read(before=revision).join(touched, list(SERIES_KEYS), "left_semi")
-        advance(earlier.select(*batch.columns).unionByName(batch), revision)
+        revision, buckets = batch_id + 1, tails.buckets_of(batch)
+        stored = tails.read(buckets, batch_id)
+        touched = broadcast_if_fits(aggregate(batch, keys, {"earliest": f"min({_PLACE})"}))
+        known = stored.join(touched, keys, "left_semi").drop("back", "age")
+        folds = stored.where(f"back = {_TAIL_ROWS}").join(touched, keys)
+        stale = broadcast_if_fits(folds.where(f"earliest < {_PLACE}").select(*keys))
+        if stale_buckets := history.buckets_of(stale):
+            rebuilt = _unfolded(history.read(stale_buckets, batch_id).join(stale, keys, "left_semi"))
+            known = known.join(stale, keys, "left_anti").unionByName(rebuilt)
+        trimmed = materialize(_trim(known.unionByName(_unfolded(batch))))
+        history.append(batch, revision)
+        tails.replace(trimmed.unionByName(stored.join(touched, keys, "left_anti")), buckets, revision)
+        state.merge(_summarise(trimmed, name), revision)
 
     if not state.exists():
-        advance(observations(spark.read.parquet(history_path)), revision=0)
+        with scratch_scope(spark):
+            earlier = observations(spark.read.parquet(history_path))
+            first_tails = materialize(_trim(_unfolded(earlier)))
+            history.create(earlier)
+            tails.create(first_tails)
+            state.merge(_summarise(first_tails, name), revision=0)
     arrivals = observations(read_stream(spark, arrivals_path, pace))
     run_stream(spark, for_each_batch(arrivals, take_in), state.path, pace)
     return state.read()
 
 
+def _unfolded(observations: DataFrame) -> DataFrame:
+    """Describe single rows as a fold is described.
+
+    That is by its ``n_rows``, their exponential ``mean``, the ``weight`` behind that mean as of its
+    newest value, and the ``idle`` rows without a value that have followed.
+    """
+    weight = f"IF(value IS NULL, NULL, {double(1 - _FADING.decay)}) AS weight"
+    return observations.selectExpr("*", "1L AS n_rows", "value AS mean", weight, "IF(value IS NULL, NULL, 0L) AS idle")
+
+
 def _trim(rows: DataFrame) -> DataFrame:
-    """Number each series from its end, and fold the rows before its tail into one that counts them.
+    """Number each series from its end, and fold the rows before its tail into one.
 
-    ``back`` is 0 on the last row. ``age`` is 0 on the last row with a value, and null after it.
+    ``back`` is 0 on the last row. ``age`` counts from the last row with a value.
     """
     window = GroupWindow(SERIES_KEYS, SERIES_ORDER, descending=True)
-    newest_value = window.running("min", f"IF(value IS NULL, NULL, {window.position})", include_current=True)
-    rows = window.apply(rows, {"back": window.position, "age": f"{window.position} - {newest_value}"})
-    details = (*SERIES_ORDER, "value", "back", "age")
-    blanked = (f"IF(age >= {_TAIL_ROWS}, NULL, {column}) AS {column}" for column in details)
-    folded = rows.selectExpr(*SERIES_KEYS, *blanked, "n_rows")
-    return aggregate(folded, [*SERIES_KEYS, *details], {"n_rows": "sum(n_rows)"})
+    folded, distance = f"{window.position} >= {_TAIL_ROWS}", f"{window.position} + idle"
+    nearest, nearest_folded = (
+        window.running("min", value, include_current=True) for value in (distance, f"IF({folded}, {distance}, NULL)")
+    )
+    columns = {
+        "back": f"least({window.position}, {_TAIL_ROWS})",
+        "distance": distance,
+        "age": f"{distance} - {nearest}",
+        "age_in_fold": f"IF({folded}, {distance} - {nearest_folded}, 0)",
+    }
+    fold = {
+        **{name: f"max({_PLACE}).{name}" for name in SERIES_ORDER},
+        "value": f"max(value) FILTER (WHERE back < {_TAIL_ROWS})",
+        "n_rows": "sum(n_rows)",
+        "mean": _pooled_mean("age_in_fold"),
+        "weight": f"sum({_FADING.faded('weight', 'age_in_fold')})",
+        "idle": "min(distance - back)",
+        "age": "min(age)",
+    }
+    return aggregate(window.apply(rows, columns), [*SERIES_KEYS, "back"], fold)
+
+
+def _pooled_mean(age: str) -> str:
+    return f"sum({_FADING.faded('mean * weight', age)}) / sum({_FADING.faded('weight', age)})"
 
 
 def _summarise(tails: DataFrame, name: str) -> DataFrame:
-    weight = f"pow({double(Fading(SPAN).decay)}, age)"
     recent = f"FILTER (WHERE back < {ROLLING_ROWS})"
     features = {
         "n_rows": "sum(n_rows)",
@@ -84,6 +126,6 @@ def _summarise(tails: DataFrame, name: str) -> DataFrame:
         **{f"{name}_lag{lag}": f"max(value) FILTER (WHERE back = {lag - 1})" for lag in LAGS},
         f"{name}_rmean_{ROLLING_ROWS}": f"avg(value) {recent}",
         f"{name}_rstd_{ROLLING_ROWS}": f"stddev_samp(value) {recent}",
-        f"{name}_ewm{SPAN}": f"sum(value * {weight}) / sum({weight}) FILTER (WHERE value IS NOT NULL)",
+        f"{name}_ewm{SPAN}": _pooled_mean("age"),
     }
     return aggregate(tails, [*CATEGORY_KEYS, "horizon"], features)

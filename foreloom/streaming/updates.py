@@ -6,10 +6,7 @@ from foreloom.functions.frames import aggregate
 from foreloom.functions.values import finite, quoted
 from foreloom.operators.cleaning import IS_LABELLED, nans_to_nulls
 from foreloom.operators.updates import with_rejection_reason
-from foreloom.scaling.lookup import salted_join
-from foreloom.scaling.sizing import find_hot_groups
 from foreloom.schema import MODEL_PREFIX, model_predictions
-from foreloom.sources.folders import Folder, publishing
 from foreloom.sources.keyed_table import KeyedTable
 from foreloom.sources.scratch import materialize
 from foreloom.sources.tables import store_table
@@ -23,6 +20,8 @@ from foreloom.streaming.running import (
     run_stream,
 )
 
+_LABEL_SALTS = 1024
+
 
 def follow_updates(spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the newest valid version of each id in ``panel``, with its number of versions.
@@ -53,32 +52,20 @@ def follow_labels(
 ) -> DataFrame:
     """Append each version of a label with every model's error, once both sides have arrived.
 
-    A prediction column ``pred_x`` gives ``error_x``.
+    A prediction column ``pred_x`` gives ``error_x``. The versions of every id are dealt out under
+    salts, so no id can overload a task, whenever it turns hot. A prediction is repeated only for the
+    salts that its id has come to use.
     """
     predictions = read_stream(spark, predictions_path, pace)
-    labels = drop_resent(_label_versions(read_stream(spark, feed_path, pace)), "update_id")
-    hot_ids = _hot_ids(spark, feed_path, f"{output_dir}/_hot_ids")
-    matched = salted_join(labels, predictions, ["id"], hot_ids, spread_by="update_id", how="inner")
+    labels = (
+        read_stream(spark, feed_path, pace)
+        .where(f"id IS NOT NULL AND {IS_LABELLED}")
+        .selectExpr("update_id", "id", "y_target", f"pmod(xxhash64(update_id), {_LABEL_SALTS}) AS salt")
+    )
+    repeated = drop_resent(labels.select("id", "salt"), "id", "salt").join(predictions, "id")
+    matched = drop_resent(labels, "update_id").join(repeated, ["id", "salt"])
     errors = (
         f"y_target - {finite(model)} AS error_{model.removeprefix(MODEL_PREFIX)}"
         for model in model_predictions(predictions)
     )
-    return append_stream(matched.selectExpr(*labels.columns, *errors), f"{output_dir}/matches", pace)
-
-
-def _label_versions(feed: DataFrame) -> DataFrame:
-    return feed.where(f"id IS NOT NULL AND {IS_LABELLED}").select("update_id", "id", "y_target")
-
-
-def _hot_ids(spark: SparkSession, feed_path: str, path: str) -> DataFrame | None:
-    """List the ids with too many versions for one task, as found in the feed on the first run.
-
-    The stream's state is laid out by this list, so it is stored and never changes afterwards.
-    """
-    if not Folder(spark, path).exists():
-        hot = find_hot_groups(_label_versions(spark.read.parquet(feed_path)).distinct(), ["id"])
-        with publishing(spark, path) as staged:
-            Folder(spark, staged).create()
-            if hot is not None:
-                hot.pieces.write.parquet(f"{staged}/pieces")
-    return spark.read.parquet(f"{path}/pieces") if Folder(spark, f"{path}/pieces").exists() else None
+    return append_stream(matched.selectExpr("update_id", "id", "y_target", *errors), f"{output_dir}/matches", pace)

@@ -12,11 +12,13 @@ from foreloom.functions.frames import from_records
 from foreloom.operators.submissions import check_prediction_file
 from foreloom.plans import maintenance, maintenance_sql, postprocessing, preparation
 from foreloom.schema import CATEGORY_KEYS
+from foreloom.sources.bucketed_table import BUCKET_ROWS, BucketedTable
 from foreloom.sources.keyed_table import KeyedTable
 from foreloom.sources.prediction_files import read_predictions, write_predictions
 from foreloom.sources.scratch import materialize, scratch_scope, shared_folder
 from foreloom.sources.tables import read_table, store_table
 from tests.comparing import assert_same_rows, run_sql
+from tests.limits import settings
 from tests.odd_tables import AWKWARD_TEXT, INF, NAN
 
 
@@ -71,6 +73,18 @@ def test_a_keyed_table_merges_replays_and_compacts(spark, tmp_path):
     assert sorted(table.read(before=2).collect()) == [("a", 5), ("b", 3), ("c", 4)]
 
 
+def test_a_bucketed_table_appends_replays_and_compacts(spark, tmp_path):
+    table = BucketedTable(spark, f"{tmp_path}/table", ["id"], max_appends=1)
+    with settings(spark, {BUCKET_ROWS.setting: 10}):
+        table.create(spark.range(40))
+    for revision in (1, 2, 2):
+        table.append(spark.range(1), revision)
+    own = table.read(table.buckets_of(spark.range(1)))
+    assert own.count() < 25 and all("revision=2" in file for file in own.inputFiles())
+    assert sorted(row.id for row in table.read(range(4)).collect()) == [0, 0, *range(40)]
+    assert table.read(range(4), revision=0).count() == 40 and table.read([]).count() == 0
+
+
 def test_prediction_files_keep_every_id_and_value(spark, tmp_path):
     values = [0.1 + 0.2, -1e-300, 1e300, INF, -INF, NAN, None]
     ids = [*AWKWARD_TEXT, None, "x" * 5000, "id", '"', "\ttab"]
@@ -96,6 +110,8 @@ def test_prediction_files_keep_every_id_and_value(spark, tmp_path):
         ("id,prediction,note\na,1,x\nb,2,y\n", ["wrong_columns"]),
         ("id,guess\na,1\nb,2\n", ["wrong_columns", "null_predictions"]),
         ("id,prediction\na,1\nc,oops\nd,\n", ["wrong_row_count", "null_predictions", "missing_ids", "extra_ids"]),
+        ("id,prediction\na,1,5\nb,2\n", ["malformed_rows"]),
+        ("id,prediction\na,1,\nb\n", ["malformed_rows", "null_predictions"]),
         ("id,prediction\n", ["wrong_row_count", "missing_ids"]),
         ("", ["wrong_columns", "wrong_row_count", "missing_ids"]),
     ],
@@ -106,6 +122,20 @@ def test_a_file_check_names_every_fault(spark, tmp_path, content, faults):
     assert (verdict.faults, verdict.is_valid) == (faults, not faults)
 
 
+@pytest.mark.parametrize("position", range(3))
+@pytest.mark.parametrize(
+    ("bad_part", "fault"),
+    [("id,pred_raw,horizon\n{},2,1\n", "wrong_columns"), ("id,prediction\n{},2,5\n", "malformed_rows")],
+)
+def test_a_file_check_reads_every_part(spark, tmp_path, position, bad_part, fault):
+    for number, name in enumerate("abc"):
+        content = bad_part if number == position else "id,prediction\n{},5"
+        (tmp_path / f"part-{number}").write_text(content.format(name))
+    verdict = check_prediction_file(str(tmp_path), from_records(spark, zip("abc"), "id string")).first()
+    assert (verdict.faults, verdict.is_valid) == ([fault], False)
+    assert (verdict.min_prediction, verdict.max_prediction, verdict.mean_prediction) == (2, 5, 4)
+
+
 @pytest.mark.parametrize("job", [postprocessing.postprocess_predictions, postprocessing.postprocess_by_horizon])
 def test_postprocessing_twice_leaves_one_file_that_matches_the_result(spark, odd_dir, tmp_path, job):
     job(spark, odd_dir, str(tmp_path))

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,13 +16,14 @@ from foreloom.models.serving import load_models, score_panel
 from foreloom.plans import maintenance_sql, streams, streams_sql
 from foreloom.plans.shared_sql import FEATURES
 from foreloom.schema import SERIES_KEYS
-from foreloom.sources.keyed_table import KeyedTable
+from foreloom.sources.bucketed_table import BUCKET_ROWS, BucketedTable
 from foreloom.sources.prediction_files import read_predictions
 from foreloom.sources.tables import read_table
 from foreloom.streaming.running import Pace, for_each_batch, read_stream, run_stream
 from tests.comparing import assert_same_rows, run_sql
+from tests.limits import settings
 from tests.odd_tables import build_odd_tables, write_tables
-from tests.small_models import TINY_BOOSTING
+from tests.small_models import TINY_BOOSTING, read_test
 
 STREAMS = {
     streams.stream_panel_upsert: (streams_sql.NEWEST_VERSIONS, ["panel_updates"]),
@@ -111,20 +113,63 @@ def test_streamed_scores_equal_batch_scores_of_the_saved_models(spark, odd_dir,
     assert (rows.prediction == rows.pred_raw.clip(rows.clip_lo, rows.clip_hi)).all()
 
 
-def test_series_state_stays_short_yet_places_very_late_rows(spark, tmp_path):
-    tables = build_odd_tables()
+def test_streamed_scores_follow_the_signal(spark, training_dir):
+    rows = streams.stream_model_scoring(spark, training_dir, settings=TINY_BOOSTING).toPandas().set_index("id")
+    assert rows.pred_raw.corr(read_test(training_dir).feature_al) > 0.2
+
 
-    def series(name, values):
-        keys = {"code": "a", "sub_code": "b", "sub_category": "c", "horizon": 1, **dict.fromkeys(FEATURES)}
-        rows = [keys | {"id": f"{name}{step}", "ts_index": step, "feature_al": value} for step, value in values.items()]
-        return pa.Table.from_pylist(rows, tables[name].schema)
+def one_series(name, values):
+    keys = {"code": "a", "sub_code": "b", "sub_category": "c", "horizon": 1, **dict.fromkeys(FEATURES)}
+    rows = [keys | {"id": f"{name}{step}", "ts_index": step, "feature_al": value} for step, value in values.items()]
+    return pa.Table.from_pylist(rows, build_odd_tables()[name].schema)
 
-    history = {2 * step: np.sin(step) if step < 1000 else None for step in range(1500)}
-    data, output = write_tables({"panel_train": series("panel_train", history)}, tmp_path / "data"), tmp_path / "output"
+
+def test_series_state_stays_short_yet_places_very_late_rows(spark, tmp_path):
+    history = one_series("panel_train", {2 * step: np.sin(step) if step < 1000 else None for step in range(1500)})
+    data, output = write_tables({"panel_train": history}, tmp_path / "data"), tmp_path / "output"
     for arrivals in ({1: 50.0, 1995: 9.0}, {2003: 4.0}, {2991: -3.0, 2995: 1.0}):
-        deliver(Path(data), "panel_test", series("panel_test", arrivals))
+        deliver(Path(data), "panel_test", one_series("panel_test", arrivals))
         assert_same_rows(streams.stream_series_state(spark, data, str(output)), run_sql(streams_sql.SERIES_STATE, data))
-    assert KeyedTable(spark, f"{output}/series_tails", SERIES_KEYS).read().count() < 400
+    assert BucketedTable(spark, f"{output}/series_tails", SERIES_KEYS).read([0]).count() == 26
+
+
+@pytest.mark.parametrize(("spike", "n_ones"), [(1e30, 345), (1e110, 1230)])
+def test_the_streamed_exponential_mean_forgets_no_spike(spark, tmp_path, spike, n_ones):
+    values = {0: spike} | dict.fromkeys(range(2, n_ones), 1.0)
+    data = write_tables({"panel_train": one_series("panel_train", values)}, tmp_path / "data")
+    for arrivals in ({n_ones: 1.0, n_ones + 1: 1.0}, {1: -3 * spike}):
+        deliver(Path(data), "panel_test", one_series("panel_test", arrivals))
+        values |= arrivals
+        expected = pd.Series(values).sort_index().ewm(span=10).mean().iloc[-1]
+        assert abs(expected - 1) > 0.1
+        assert streams.stream_series_state(spark, data, f"{tmp_path}/out").first().al_ewm10 == pytest.approx(expected)
+
+
+def test_a_small_batch_touches_only_its_own_bucket(spark, tmp_path):
+    tables = build_odd_tables()
+    data, output = write_tables({"panel_train": tables["panel_train"]}, tmp_path / "data"), tmp_path / "output"
+    deliver(Path(data), "panel_test", one_series("panel_test", {5000: 1.0}))
+    with settings(spark, {BUCKET_ROWS.setting: 40}):
+        streams.stream_series_state(spark, data, str(output))
+    (touched,) = (output / "series_tails" / "revision=1").glob("bucket=*")
+    others = [part for part in output.glob("series_tails/revision=0/*/part-*") if part.parent.name != touched.name]
+    assert len(others) > 2
+    # Files that are spoilt for the test would fail any batch that read them.
+    for part in [*others, *output.glob("series_history/revision=0/*/part-*")]:
+        part.write_bytes(b"spoilt")
+    deliver(Path(data), "panel_test", one_series("panel_test", {5001: 2.0}))
+    assert_same_rows(streams.stream_series_state(spark, data, str(output)), run_sql(streams_sql.SERIES_STATE, data))
+
+
+def test_an_id_that_turns_hot_after_the_first_run_is_spread_over_tasks(spark, tmp_path):
+    tables, data, output = build_odd_tables(), tmp_path / "data", tmp_path / "output"
+    deliver(data, "oof_predictions", pa.Table.from_pylist([{"id": "hot"}], tables["oof_predictions"].schema))
+    for numbers in (range(1), range(1, 2000)):
+        versions = [{"update_id": number, "id": "hot", "y_target": 1.0} for number in numbers]
+        deliver(data, "panel_updates", pa.Table.from_pylist(versions, tables["panel_updates"].schema))
+        matches = streams.stream_label_matching(spark, str(data), str(output))
+    sizes = [pq.read_metadata(part).num_rows for part in (output / "matches").glob("part-*")]
+    assert matches.count() == sum(sizes) == 2000 and max(sizes) < 800
 
 
 def test_a_continuous_stream_ends_on_a_failure_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
@@ -139,12 +184,13 @@ def test_a_continuous_stream_ends_on_a_failure_and_leaves_the_session_as_it_was(
     assert spark.conf.getAll == before
 
 
-def test_series_state_survives_a_replay_of_the_batch_that_compacted_it(spark, odd_dir, tmp_path):
+def test_series_state_survives_a_replay_of_the_batch_that_rewrote_its_buckets(spark, odd_dir, tmp_path):
     tables = build_odd_tables()
     data, output = write_tables({"panel_train": tables["panel_train"]}, tmp_path / "data"), tmp_path / "output"
     for part in np.array_split(np.arange(len(tables["panel_test"])), 4):
         deliver(Path(data), "panel_test", tables["panel_test"].take(part))
-    streams.stream_series_state(spark, data, str(output), Pace(files_per_batch=1))
-    assert (output / "series_tails" / "base=4").is_dir()
+    with settings(spark, {BUCKET_ROWS.setting: 100}):
+        streams.stream_series_state(spark, data, str(output), Pace(files_per_batch=1))
+    assert (output / "series_tails" / "revision=4").is_dir()
     forget_last_commit(output)
     assert_same_rows(streams.stream_series_state(spark, data, str(output)), run_sql(streams_sql.SERIES_STATE, odd_dir))
