@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from foreloom.models.forecast import COMPACT_FORECAST, FULL_FORECAST, PAST_ONLY_FORECAST, run_forecast
-from foreloom.models.settings import SEEDS, Boosting
 from foreloom.operators.submissions import check_prediction_file
 from foreloom.plans import (
     evaluation,
@@ -23,6 +22,7 @@ from foreloom.plans import (
     profiling,
     streams,
     training,
+    trials,
 )
 from foreloom.plans.job import JOBS, Job
 from foreloom.schema import HORIZONS
@@ -91,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=find_jobs(), metavar="JOB", help="a name from 'foreloom jobs'")
     run.add_argument("--data", required=True, help="folder of input tables")
     run.add_argument("--output", required=True, help="folder for the result and anything else the job stores")
-    run.add_argument("--full-size", action="store_true", help="give a training job models of production size")
+    run.add_argument("--quick", action="store_true", help="give a training job small models and two seeds")
     run.add_argument("--every", help="keep a streaming job running, with a batch at this interval, e.g. '1 minute'")
     run.add_argument("--files-per-batch", type=int, help="the most files that a streaming job takes at once")
     run.set_defaults(run=_run_job)
@@ -127,8 +127,8 @@ def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job = find_jobs()[arguments.job]
     offered = {"output_dir": arguments.output, "pace": Pace(arguments.files_per_batch, arguments.every)}
-    if arguments.full_size:
-        offered |= {"settings": Boosting(), "seeds": SEEDS, "quick": False}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    if arguments.quick:
+        job = getattr(trials, arguments.job, job)
     store_table(job(spark, arguments.data, **options), f"{arguments.output}/result").show()
     return 0

@@ -47,3 +47,30 @@ PAST_ONLY_FEATURE_TABLE = _table(
     | families.target_columns("if(ts_index <= 3500, y_target, NULL)")
     | {"y_diff1": "lag(y_target, 1) OVER series - lag(y_target, 2) OVER series"}
 )
+
+# Each rebuilt table runs the full statement over panels that shadow the stored ones.
+FEATURE_LEAKAGE = f"""
+WITH train AS (FROM panel_train), test AS (FROM panel_test),
+rebuilt AS (
+    SELECT id, 'later_rows' AS withheld, derived_features AS after FROM (
+        WITH panel_train AS (FROM train WHERE ts_index <= 3500), panel_test AS (FROM test WHERE ts_index <= 3500)
+        {FULL_FEATURE_TABLE}
+    )
+    UNION ALL
+    SELECT id, 'later_labels', derived_features FROM (
+        WITH panel_train AS (SELECT * REPLACE (if(ts_index > 3500, NULL, y_target) AS y_target) FROM train)
+        {FULL_FEATURE_TABLE}
+    ) WHERE id IN (SELECT id FROM train WHERE ts_index > 3500)
+),
+names AS (SELECT {sorted(_PAST_COLUMNS | _AHEAD_COLUMNS)} AS features),
+changes AS (
+    SELECT horizon, withheld, unnest(features) AS feature, abs(unnest(derived_features) - unnest(after)) AS change
+    FROM ({FULL_FEATURE_TABLE}) JOIN rebuilt USING (id), names
+),
+lines AS (
+    FROM (SELECT unnest([1, 3, 10, 25]) AS horizon), (SELECT unnest(['later_rows', 'later_labels']) AS withheld),
+        (SELECT unnest(features) AS feature FROM names)
+)
+SELECT horizon, withheld, feature, count(change) AS n_rows, coalesce(avg(change), 0) AS mean_change,
+    coalesce(max(change), 0) AS max_change, max_change > 1e-4 AS is_affected
+FROM lines LEFT JOIN changes USING (horizon, withheld, feature) GROUP BY horizon, withheld, feature"""

@@ -6,7 +6,7 @@ Running a job again with the same ``output_dir`` takes in only the files that ha
 from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.models.serving import fit_served_models, save_models
-from foreloom.models.settings import QUICK_BOOSTING, Boosting
+from foreloom.models.settings import Boosting
 from foreloom.plans.job import job
 from foreloom.plans.results import listed_features
 from foreloom.schema import KEY_COLUMNS, OUTCOME_COLUMNS
@@ -111,7 +111,7 @@ def stream_model_scoring(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    settings: Boosting = QUICK_BOOSTING,
+    settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Forecast test rows as they come, with one saved model per horizon.
 

@@ -4,9 +4,13 @@ A panel holds many time series in one long table. A *series* is the rows that sh
 keys and a horizon; a *cross-section* is the rows that share a horizon and a time step.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
+from foreloom.functions.values import array, quoted
+
 CATEGORY_KEYS = ("code", "sub_code", "sub_category")
 KEY_COLUMNS = ("id", *CATEGORY_KEYS, "horizon", "ts_index")
 OUTCOME_COLUMNS = ("y_target", "weight")
@@ -33,6 +37,33 @@ REQUIRED_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class PanelColumns:
+    """What a caller's panels call the columns of each role. Any number of columns may make up a ``series``."""
+
+    id: str = "id"
+    series: tuple[str, ...] = CATEGORY_KEYS
+    horizon: str = "horizon"
+    time: str = "ts_index"
+    label: str = "y_target"
+    weight: str = "weight"
+
+    def standardise(self, panel: DataFrame) -> DataFrame:
+        """Keep these columns, under the library's names, and the raw features.
+
+        The first series column serves as ``code``, and any beyond the second share ``sub_category``.
+        """
+        roles = {"id": self.id, **dict(zip(CATEGORY_KEYS, self.series)), "horizon": self.horizon}
+        roles |= {"ts_index": self.time, "y_target": self.label, "weight": self.weight}
+        named = {role: quoted(name) for role, name in roles.items() if name in panel.columns}
+        named |= {key: f"string({named[key]})" for key in CATEGORY_KEYS if key in named}
+        named |= dict.fromkeys(CATEGORY_KEYS[len(self.series) :], "''")
+        if len(self.series) > len(CATEGORY_KEYS):
+            named["sub_category"] = f"to_json({array(f'string({quoted(name)})' for name in self.series[2:])})"
+        features = (quoted(name) for name in raw_features(panel) if name not in (*roles.values(), *self.series))
+        return panel.selectExpr(*(f"{sql} AS {role}" for role, sql in named.items()), *features)
+
+
 def check_schema(rows: DataFrame, table: str) -> DataFrame:
     """Pass the rows of an input table on, or name every column that is absent or of the wrong kind."""
     faults = [f"{name} is absent" for name in REQUIRED_COLUMNS[table] if name not in rows.columns]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.functions.frames import select_columns
 from foreloom.functions.values import is_among
-from foreloom.schema import OUTCOME_COLUMNS, check_schema
+from foreloom.schema import OUTCOME_COLUMNS, PanelColumns, check_schema
 from foreloom.sources.folders import publishing
 
 
@@ -35,6 +35,15 @@ def read_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_table(spark, data_dir, "panel_train"), read_table(spark, data_dir, "panel_test")
 
 
+def read_named_panels(
+    spark: SparkSession, train_path: str, test_path: str, columns: PanelColumns, horizons: Iterable[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Read some horizons of a training and a test panel whose columns bear the caller's names."""
+    wanted = is_among("horizon", horizons)
+    train, test = (columns.standardise(spark.read.parquet(path)) for path in (train_path, test_path))
+    return check_schema(train, "panel_train").where(wanted), check_schema(test, "panel_test").where(wanted)
+
+
 def stack_panels(train: DataFrame, test: DataFrame) -> DataFrame:
     """Put both panels in one table with the training panel's columns, marked by ``panel``.
 

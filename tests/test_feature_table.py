@@ -1,16 +1,24 @@
 """What may and may not influence a row's features."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from foreloom.functions.frames import map_columns
 from foreloom.functions.values import text
-from foreloom.operators.feature_table import FULL_FEATURES, PAST_ONLY_FEATURES, build_features
-from foreloom.plans import feature_tables, features
+from foreloom.operators.encoding import FREQUENCY_ENCODINGS, TARGET_ENCODINGS
+from foreloom.operators.feature_table import (
+    FULL_FEATURES,
+    OPTIONAL_FAMILIES,
+    PAST_ONLY_FEATURES,
+    FeatureRecipe,
+    build_features,
+)
+from foreloom.plans import feature_tables, feature_tables_sql, features
 from foreloom.plans.shared_sql import FEATURES
 from foreloom.schema import KEY_COLUMNS, OUTCOME_COLUMNS, model_features, raw_features
 from foreloom.sources.tables import read_horizons, read_panels, read_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 
 
 def test_past_only_features_ignore_own_labels_later_steps_and_other_horizons(spark, odd_dir):
@@ -63,3 +71,30 @@ def test_the_combined_proxy_tracks_labels_it_was_not_fitted_on(spark, training_d
     fitted, held_out = rows[rows.ts_index <= 3500], rows[rows.ts_index > 3500]
     assert fitted.combined_proxy.mean() == pytest.approx(fitted.y_target.mean())
     assert held_out.combined_proxy.corr(held_out.y_target) > 0.1
+
+
+def test_optional_families_reach_the_table_as_their_own_jobs_give_them(spark, sample_dir):
+    table = build_features(*read_panels(spark, sample_dir), FeatureRecipe(families=OPTIONAL_FAMILIES))
+    rows = table.rows.select("id", "features").toPandas()
+    built = pd.DataFrame(np.vstack(rows.features), rows.id, table.names)
+    assert len(table.names) == 298
+    for family in OPTIONAL_FAMILIES:
+        own = getattr(features, family)(spark, sample_dir).toPandas().set_index("id").fillna(0)
+        assert list(own.columns) == PAST_ONLY_FEATURES.family_columns(family)
+        np.testing.assert_allclose(built.loc[own.index, own.columns], own, atol=1e-9)
+
+
+def test_a_recipe_chooses_the_key_features_and_their_history(spark, sample_dir):
+    names = build_features(*read_panels(spark, sample_dir), FeatureRecipe(("feature_z",), (2,), (4,))).names
+    suffixes = {name.removeprefix("feature_z_") for name in names if name.startswith("feature_z_")}
+    assert suffixes == {"lag2", "diff1", "rmean_4", "rstd_4", "ewm10", "mom15", "dev5"}
+    assert "feature_al_lag1" not in names
+
+
+def test_the_leakage_audit_blames_only_labels_look_ahead_and_shared_counts(spark, sample_dir):
+    audit = feature_tables.feature_leakage_audit(spark, sample_dir).toArrow()
+    assert_same_rows(audit, run_sql(feature_tables_sql.FEATURE_LEAKAGE, sample_dir), tolerance=1e-6)
+    affected = audit.to_pandas().query("is_affected").groupby("withheld").feature.agg(set)
+    assert {"pseudo_al", "code_enc", "code_freq"} <= affected["later_rows"] and "y_diff1" in affected["later_labels"]
+    suspects = {*FULL_FEATURES.read_ahead, *TARGET_ENCODINGS, *FREQUENCY_ENCODINGS}
+    assert all(name in suspects or name.startswith("y_") for name in set.union(*affected))

@@ -1,20 +1,24 @@
 """Boosted models learn the signal, stop by the rule, and never see labels that they should not."""
 
+import time
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from foreloom.functions.frames import with_columns
-from foreloom.models import experiments
+from foreloom.models import early_stopping, experiments
 from foreloom.models.boosting import examples, fit
 from foreloom.models.cross_validation import Member, walk_forward
 from foreloom.models.early_stopping import held_out, probe, stopping_round
 from foreloom.models.inputs import from_raw_features
-from foreloom.models.parallel import in_parallel
+from foreloom.models.parallel import MAX_CONCURRENT_FITS, in_parallel
 from foreloom.models.settings import Boosting
-from foreloom.plans import evaluation_sql, training
+from foreloom.operators.feature_set import FeatureSet
+from foreloom.plans import evaluation_sql, training, trials
 from foreloom.schema import HORIZONS, model_features
 from foreloom.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
@@ -73,11 +77,57 @@ def test_gain_goes_to_the_planted_features(planted):
     assert shares["constant"] == 0 and sum(shares.values()) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("max_leaves", [5, 8, 31])
-def test_trees_keep_to_their_leaf_limit(planted, max_leaves):
+@pytest.mark.parametrize(("max_leaves", "even", "fewest"), [(5, False, 4), (8, False, 8), (31, False, 16), (7, True, 4)])
+def test_trees_fill_their_leaf_limit_and_keep_to_it(planted, max_leaves, even, fewest):
     with examples(planted) as fitting:
-        booster = fit(fitting, replace(TINY_BOOSTING, max_leaves=max_leaves, row_fraction=1))
-    assert all(2 <= (tree.numNodes + 1) // 2 <= max_leaves for tree in booster.model.trees)
+        booster = fit(fitting, replace(TINY_BOOSTING, max_leaves=max_leaves, even_leaves=even, row_fraction=1))
+    assert all(fewest <= (tree.numNodes + 1) // 2 <= max_leaves for tree in booster.model.trees)
+
+
+def test_rows_without_weight_still_count_towards_a_leaf(spark):
+    rows = spark.range(40).selectExpr("id", "array(double(id % 2)) AS features", "double(id % 2) AS y_target")
+    with examples(with_columns(rows, {"weight": "double(id < 4)"})) as fitting:
+        booster = fit(fitting, replace(TINY_BOOSTING, row_fraction=1, min_leaf_rows=10))
+    assert all(row.prediction == row.y_target for row in booster.predict(rows, "prediction").collect())
+
+
+def test_nested_pools_share_one_limit_on_fits(spark, planted, monkeypatch):
+    running, most = [], []
+
+    def slow_fit(*_):
+        running.append(None)
+        time.sleep(0.5)
+        most.append(len(running))
+        running.pop()
+
+    monkeypatch.setattr(GBTRegressor, "fit", slow_fit)
+    with examples(planted) as fitting:
+        in_parallel(spark, lambda _: in_parallel(spark, lambda _: fit(fitting, TINY_BOOSTING), range(8)), range(4))
+    assert max(most) == MAX_CONCURRENT_FITS
+
+
+@pytest.mark.parametrize("best_round", [300, 800, 1500, 2500])
+def test_a_probe_does_not_fit_far_beyond_where_it_stops(monkeypatch, best_round):
+    rounds, fitted = np.arange(1, 5001), []
+    curve = (0.6 - 0.1 * np.exp(-3 * rounds / best_round) - 0.3 * np.exp(-3) * rounds / best_round).tolist()
+
+    def follow_curve(_, settings):
+        fitted.append(settings.rounds)
+        return SimpleNamespace(skill_by_round=lambda _: curve[: settings.rounds])
+
+    monkeypatch.setattr(early_stopping, "fit", follow_curve)
+    result = probe(None, None, Boosting())
+    assert (result.best_round, len(result.skills)) == (best_round, best_round + 200)
+    assert fitted[-1] < 1.7 * len(result.skills)
+
+
+def test_a_search_stops_by_patience_and_tells_learning_rates_apart(planted):
+    noisy = with_columns(planted.where("id % 5 = 0"), {"horizon": "1", "y_target": "y_target + 2 * randn(6)"})
+    data = FeatureSet(noisy, dict.fromkeys("abcd", "double"))
+    settings = replace(TINY_BOOSTING, max_rounds=1000, patience=3)
+    bold, careful = experiments.compare_settings(data, settings, [(1.0, 32), (0.4, 4)]).orderBy("candidate").collect()
+    assert bold.best_round < careful.best_round < 100
+    assert careful.is_best and careful.skill > bold.skill + 0.01
 
 
 def test_weights_steer_the_fit_and_no_weight_gives_the_zero_forecast(spark):
@@ -99,7 +149,7 @@ def test_parallel_work_keeps_the_order_and_job_group_of_its_caller(spark):
 
 
 def test_the_holdout_forecast_has_skill(spark, training_dir):
-    rows, train = as_pandas(training.boosted_holdout_forecast(spark, training_dir)), read_train(training_dir)
+    rows, train = as_pandas(trials.boosted_holdout_forecast(spark, training_dir)), read_train(training_dir)
     assert sorted(rows.id) == sorted(train.index[train.validates])
     assert skill(rows, rows.prediction) > 0.2
 
@@ -122,15 +172,39 @@ def test_curves_end_where_patience_or_the_rounds_run_out(spark, odd_dir):
         assert curve.skill.between(0, 1).all()
 
 
+def test_curves_rise_to_real_skill(spark, training_dir):
+    curves = as_pandas(trials.early_stopping_curve(spark, training_dir, cut=3200))
+    assert curves.skill[curves.is_best].mean() > max(curves.skill[curves.round_no == 1].mean(), 0.2)
+
+
+def test_feature_families_are_compared_with_the_same_base(spark, training_dir):
+    rows = as_pandas(training.feature_family_comparison(spark, training_dir, replace(TINY_BOOSTING, min_leaf_rows=50)))
+    by_family = rows.groupby("family")
+    assert by_family.n_features.unique().map(list).to_dict() == {
+        "base": [258],
+        "percent_changes": [263],
+        "time_phase_features": [260],
+        "rolling_min_max": [288],
+        "combined_proxy_features": [261],
+        "all": [298],
+    }
+    base = rows[rows.family == "base"].set_index("horizon")
+    np.testing.assert_allclose(rows.skill_change, rows.skill - rows.horizon.map(base.skill))
+    assert rows.n_validation.equals(rows.horizon.map(read_train(training_dir).groupby("horizon").validates.sum()))
+    assert len(rows) == 24 and by_family.skill.mean().min() > 0.2 and not base.added_gain_share.any()
+    assert set(rows.family[rows.reads_future]) == {"combined_proxy_features", "all"}
+    assert rows.added_gain_share[rows.reads_future].mean() > 0
+
+
 def test_the_settings_search_marks_one_skilful_winner_per_horizon(spark, training_dir):
-    rows = as_pandas(training.boosting_settings_search(spark, training_dir)).sort_values(["horizon", "candidate"])
+    rows = as_pandas(trials.boosting_settings_search(spark, training_dir)).sort_values(["horizon", "candidate"])
     assert list(zip(rows.learning_rate, rows.max_leaves, strict=True)) == list(experiments.SETTING_CANDIDATES) * 4
     assert rows.index[rows.is_best].tolist() == rows.groupby("horizon").skill.idxmax().tolist()
     assert rows.skill[rows.is_best].mean() > 0.2
 
 
 def test_pruning_ranks_every_feature_and_stores_the_kept_ones(spark, training_dir, tmp_path):
-    rows = as_pandas(training.feature_importance_pruning(spark, training_dir, str(tmp_path)))
+    rows = as_pandas(trials.feature_importance_pruning(spark, training_dir, output_dir=str(tmp_path)))
     assert set(rows.horizon) == set(HORIZONS)
     for horizon, ranking in rows.sort_values(["gain_share", "feature"], ascending=[False, True]).groupby("horizon"):
         assert ranking.gain_rank.tolist() == list(range(1, 283))
@@ -142,7 +216,7 @@ def test_pruning_ranks_every_feature_and_stores_the_kept_ones(spark, training_di
 
 
 def test_feature_budgets_are_nested(spark, training_dir):
-    rows = as_pandas(training.feature_budget_comparison(spark, training_dir)).sort_values(["horizon", "n_features"])
+    rows = as_pandas(trials.feature_budget_comparison(spark, training_dir)).sort_values(["horizon", "n_features"])
     validating = read_train(training_dir).groupby("horizon").validates.sum()
     assert rows.n_features.tolist() == [50, 100, 130, 258] * 4
     for horizon, budgets in rows.groupby("horizon"):
@@ -155,7 +229,7 @@ def test_feature_budgets_are_nested(spark, training_dir):
 
 
 def test_an_ensemble_is_the_mean_of_members_that_differ(spark, training_dir):
-    rows = as_pandas(training.seed_ensemble_forecast(spark, training_dir)).set_index("id")
+    rows = as_pandas(trials.seed_ensemble_forecast(spark, training_dir)).set_index("id")
     train = read_train(training_dir)
     unlabelled = pd.concat([read_test(training_dir).feature_al, train.feature_al[~train.labelled]])
     members = np.vstack(rows.members)
@@ -166,7 +240,7 @@ def test_an_ensemble_is_the_mean_of_members_that_differ(spark, training_dir):
 
 
 def test_walking_forward_covers_every_block_and_reports_its_skill(spark, training_dir, tmp_path):
-    rows = as_pandas(training.walk_forward_predictions(spark, training_dir, str(tmp_path))).set_index("id")
+    rows = as_pandas(trials.walk_forward_predictions(spark, training_dir, output_dir=str(tmp_path))).set_index("id")
     folds = run_sql(evaluation_sql.FOLD_TARGET_ENCODING, training_dir).to_pandas().set_index("id").fold
     assert rows.fold.to_dict() == folds[read_train(training_dir).usable[folds.index]].to_dict()
     report = {(row.horizon, row.fold): row.skill for row in spark.read.parquet(f"{tmp_path}/report").collect()}
