@@ -35,6 +35,11 @@ def join_stored(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: s
     """Join as `lookup` does, for a table that is already stored and therefore cheap to measure."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    return join_shuffled(rows, table, keys, spread_by, how)
+
+
+def join_shuffled(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Join a table that is too large to broadcast, or grows as the rows do, with the rows of hot keys salted."""
     hot = find_hot_groups(rows, keys)
     return salted_join(rows, table, keys, None if hot is None else hot.pieces, spread_by, how)
 

@@ -69,7 +69,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def broadcast_if_fits(table: DataFrame) -> DataFrame:
     """Compute a join side once, and mark it for broadcast only if its measured size allows."""
-    return table if has_small_inputs(table) else _with_join_hint(materialize(table))
+    return table if has_small_inputs(table) else with_join_hint(materialize(table))
 
 
 @dataclass(frozen=True)
@@ -111,10 +111,11 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], can_spill: bool = Fals
     # Small chunks spread evenly. Growing with the root of a group keeps their number in check too.
     chunk_rows = max(limit // _CHUNKS_PER_TASK, math.isqrt(largest))
     pieces = sizes.selectExpr(*keys, f"ceil(_size / {chunk_rows}) AS {PIECES}")
-    return HotGroups(_with_join_hint(pieces), list(keys), chunk_rows)
+    return HotGroups(with_join_hint(pieces), list(keys), chunk_rows)
 
 
-def _with_join_hint(table: DataFrame) -> DataFrame:
+def with_join_hint(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its measured size allows, and for a shuffled join otherwise."""
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
