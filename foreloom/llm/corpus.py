@@ -8,7 +8,6 @@ filters pass them on untouched, whatever they are called.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreloom.scaling.lookup import join_stored
 from foreloom.sources.tables import table_path
 
 _LAST_ID = 2**63 - 1
@@ -36,10 +35,10 @@ def row_key() -> Column:
 
 
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Join stored verdicts, one per `row_key`, to documents, whose own columns move into the struct ``document``."""
+    """Join verdicts, one per `row_key`, to documents, whose own columns move into the struct ``document``."""
     wrapped = docs.select(row_key(), F.struct("*").alias("document"))
     # Only rows that are repeated whole share a key. No salt tells them apart, but adaptive execution splits them.
-    return join_stored(wrapped, verdicts, ["row"], "row", how)
+    return wrapped.join(verdicts, "row", how)
 
 
 def in_fold(folds: int, fold: int) -> Column:

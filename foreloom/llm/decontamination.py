@@ -14,6 +14,7 @@ from foreloom.llm.kernels.suffix_array import NO_MATCH, SuffixArray
 from foreloom.llm.kernels.words import Words, binary_array, ranges, split_words, text_bytes
 from foreloom.llm.tasks import CHUNK_BYTES, text_function
 from foreloom.scaling.lookup import join_stored
+from foreloom.scaling.sizing import with_join_hint
 from foreloom.sources.scratch import materialize
 
 BLOCK_BYTES = 8 * 2**20
@@ -61,7 +62,7 @@ def drop_contaminated(
     """Return the rows in which `find_contamination` finds no match."""
     found = _search_corpus(docs, benchmark, window, CHUNK_BYTES, block_bytes)
     contaminated = materialize(found.where("longest IS NOT NULL").select("row").distinct())
-    return with_verdicts(docs, contaminated, "left_anti").select("document.*")
+    return with_verdicts(docs, with_join_hint(contaminated), "left_anti").select("document.*")
 
 
 def _search_corpus(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int, block_bytes: int) -> DataFrame:

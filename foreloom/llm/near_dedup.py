@@ -23,6 +23,7 @@ from foreloom.llm.corpus import id_order, row_key, whole_text, with_verdicts
 from foreloom.llm.kernels.order_minhash import Sketcher, aligns, label_occurrences, shingle_sequences
 from foreloom.llm.tasks import text_function
 from foreloom.scaling.lookup import join_stored
+from foreloom.scaling.sizing import with_join_hint
 from foreloom.sources.scratch import materialize, scratch_path, scratch_scope
 from foreloom.sources.tables import store_table
 
@@ -85,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """Return the one row that represents each class of `find_near_duplicates`."""
     copies = _classify(docs, likeness).where("class_size > 1").groupBy("row")
     verdicts = copies.agg(F.expr("bool_or(is_representative) AS stays"), F.expr("bool_and(is_representative) AS alone"))
-    verdicts = materialize(verdicts.where("NOT alone"))
+    verdicts = with_join_hint(materialize(verdicts.where("NOT alone")))
     kept = with_verdicts(docs, verdicts, "left_anti")
     if not (repeated := verdicts.where("stays")).isEmpty():
         kept = kept.union(with_verdicts(docs, repeated, "left_semi").dropDuplicates(["row"]))

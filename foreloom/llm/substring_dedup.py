@@ -13,7 +13,7 @@ from xxhash import xxh3_128_digest
 from foreloom.llm.corpus import id_order, row_key, whole_text, with_verdicts
 from foreloom.llm.kernels.words import bounds_of
 from foreloom.llm.tasks import text_function
-from foreloom.scaling.lookup import join_stored
+from foreloom.scaling.lookup import join_shuffled
 from foreloom.sources.scratch import materialize, scratch_path, scratch_scope
 from foreloom.sources.tables import store_table
 
@@ -97,7 +97,7 @@ def _cut_documents(docs: DataFrame, rule: SpanRule) -> DataFrame:
     # Texts without cuts stay in the JVM.
     result = cut(F.when(touched, whole_text("document.text")).otherwise(""), "cuts")
     return (
-        with_verdicts(docs, _find_cuts(docs, rule), "left")
+        with_verdicts(docs, _find_cuts(docs, rule).hint("merge"), "left")
         .withColumn("result", result)
         .select(
             "row",
@@ -120,7 +120,7 @@ def _find_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
         order = id_order("row.doc_id")
         groups = spans.groupBy("digest").agg(F.min(order).alias("first_id"), F.count("*").alias("n"))
         repeated = materialize(groups.where("n > 1").drop("n"))
-        occurrences = join_stored(spans, repeated, ["digest"], "row, start", "inner")
+        occurrences = join_shuffled(spans, repeated, ["digest"], "row, start", "inner")
         later = occurrences.where(F.col("again") | (order > F.col("first_id")))
         cuts = F.expr("collect_set(shiftleft(bigint(start), 32) | end) AS cuts")
         return store_table(later.groupBy("row").agg(cuts), path)
