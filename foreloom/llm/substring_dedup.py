@@ -1,28 +1,26 @@
 """Remove repeated passages by hashing sliding spans of sentences."""
 
-import re
 from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from foreloom.llm.corpus import id_order, row_key, whole_text, with_verdicts
-from foreloom.llm.kernels.words import bounds_of
+from foreloom.llm.kernels.sentences import Sentences, split_sentences
 from foreloom.llm.tasks import text_function
 from foreloom.scaling.lookup import join_shuffled
 from foreloom.sources.scratch import materialize, scratch_path, scratch_scope
 from foreloom.sources.tables import store_table
 
-# A sentence ends at a line break, a full-width stop, or a stop before white space, and owns the white space after it.
-_SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’»)\]]*\s)\s*""")
-
 # Among a trillion spans, two of these digests agree by chance less than once in 100,000 runs.
 _DIGEST_BYTES = 12
-_SPAN_FIELDS = "spans array<struct<digest: binary, start: int, end: int, again: boolean>>"
+_SPAN_FIELDS = "spans array<struct<digest: binary, cut: long>>, own_repeats array<long>"
 _CUT_FIELDS = "text string, removed array<struct<start: int, end: int>>"
 
 
@@ -30,47 +28,52 @@ _CUT_FIELDS = "text string, removed array<struct<start: int, end: int>>"
 class SpanRule:
     """Which runs of sentences are distinctive enough for their repetition to count.
 
-    A run needs ``sentences`` sentences and ``min_chars`` characters, so that "Yes. No. Maybe."
-    may recur freely. A run of ``long_chars`` characters counts even with fewer sentences.
+    A run needs ``sentences`` sentences and ``min_chars`` characters besides white space, so that
+    "Yes. No. Maybe." may recur freely. A run of ``long_chars`` counts even with fewer sentences.
     """
 
     sentences: int = 3
-    min_chars: int = 120
-    long_chars: int = 200
+    min_chars: int = 100
+    long_chars: int = 170
 
-    def _shortest_ends(self, lengths: np.ndarray) -> np.ndarray:
-        bounds = bounds_of(lengths)
+    def _shortest_ends(self, bounds: np.ndarray) -> np.ndarray:
         enough_chars, long = (np.searchsorted(bounds, bounds[:-1] + n) for n in (self.min_chars, self.long_chars))
-        return np.minimum(np.maximum(np.arange(len(lengths)) + self.sentences, enough_chars), long)
+        return np.minimum(np.maximum(np.arange(len(long)) + self.sentences, enough_chars), long)
 
-    def spans(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def spans(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
         """Bound the shortest such run that starts at each sentence, and the shortest that ends there.
 
         Between them, these spans cover every longer run up to its last sentence.
         """
-        n = len(lengths)
-        firsts = np.concatenate([np.arange(n), n - self._shortest_ends(lengths[::-1])])
-        ends = np.concatenate([self._shortest_ends(lengths), n - np.arange(n)])
-        return np.divmod(np.unique((firsts * (n + 1) + ends)[(firsts >= 0) & (ends <= n)]), n + 1)
+        n, bounds = len(sentences.owners), sentences.bounds
+        forward, backward = self._shortest_ends(bounds), n - self._shortest_ends(bounds[-1] - bounds[::-1])[::-1]
+        firsts, ends = np.concatenate([np.arange(n), backward]), np.concatenate([forward, np.arange(n) + 1])
+        keys = np.sort((firsts * (n + 1) + ends)[(firsts >= 0) & (ends <= n)])
+        firsts, ends = np.divmod(keys[np.diff(keys, prepend=-1) != 0], n + 1)
+        in_one_text = sentences.owners[firsts] == sentences.owners[ends - 1]
+        return firsts[in_one_text], ends[in_one_text]
 
     def hash_spans(self, texts: pa.Array) -> dict:
-        """List each text's spans by digest and character range, marking those that it has had before."""
-        digests, starts, ends, again, counts = [], [], [], [], []
-        for text in texts.to_pylist():
-            cuts = sorted({len(text) - len(text.lstrip()), *(m.end() for m in _SENTENCE_END.finditer(text)), len(text)})
-            sentences = [" ".join(text[a:b].lower().split()) for a, b in zip(cuts, cuts[1:])]
-            firsts, lasts = (side.tolist() for side in self.spans(np.fromiter(map(len, sentences), np.int64)))
-            seen = set()
-            for first, last in zip(firsts, lasts):
-                digest = xxh3_128_digest(" ".join(sentences[first:last]))[:_DIGEST_BYTES]
-                digests.append(digest)
-                again.append(digest in seen)
-                seen.add(digest)
-            starts += map(cuts.__getitem__, firsts)
-            ends += map(cuts.__getitem__, lasts)
-            counts.append(len(firsts))
-        spans = pa.StructArray.from_arrays([digests, starts, ends, again], ["digest", "start", "end", "again"])
-        return {"spans": pa.ListArray.from_arrays(bounds_of(counts), spans)}
+        """List each text's distinct ``spans``, and the ``own_repeats`` that no other text is needed to cut.
+
+        A range of characters is packed into one number, as ``start << 32 | end``.
+        """
+        sentences = split_sentences(texts)
+        firsts, ends = self.spans(sentences)
+        pieces = map(slice, sentences.bounds[firsts].tolist(), sentences.bounds[ends].tolist())
+        digests = pa.array(map(xxh3_128_digest, map(sentences.letters.data.__getitem__, pieces)), pa.binary())
+        owners, every_text = sentences.owners[firsts], np.arange(len(texts) + 1)
+        again = pd.Index(owners << 32 | digests.dictionary_encode().indices.to_numpy()).duplicated()
+        starts, ends = sentences.starts[firsts], sentences.ends[ends - 1]
+
+        columns = [pc.binary_slice(digests, 0, _DIGEST_BYTES), starts << 32 | ends]
+        spans = pa.StructArray.from_arrays(columns, ["digest", "cut"]).filter(~again)
+        merged = _merge_ranges(*((owners << 32 | side)[again] for side in (starts, ends)))
+        (repeating, starts), (_, ends) = (np.divmod(side, 2**32) for side in merged)
+        return {
+            "spans": pa.ListArray.from_arrays(np.searchsorted(owners[~again], every_text), spans),
+            "own_repeats": pa.ListArray.from_arrays(np.searchsorted(repeating, every_text), starts << 32 | ends),
+        }
 
 
 def find_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -110,29 +113,33 @@ def _cut_documents(docs: DataFrame, rule: SpanRule) -> DataFrame:
 
 
 def _find_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """List, for each row that has any, the ranges of its later occurrences, each packed as ``start << 32 | end``."""
+    """List, for each row that has any, the packed ranges of the spans that it is not the first to have."""
     spark = docs.sparkSession
     hash_spans = text_function(spark, rule.hash_spans, _SPAN_FIELDS)
     path = scratch_path(spark)
     with scratch_scope(spark):
-        hashed = materialize(docs.select(row_key(), hash_spans(whole_text())["spans"].alias("spans")))
+        hashed = materialize(docs.select(row_key(), hash_spans(whole_text()).alias("found")).select("row", "found.*"))
         spans = hashed.select("row", F.inline("spans"))
         order = id_order("row.doc_id")
         groups = spans.groupBy("digest").agg(F.min(order).alias("first_id"), F.count("*").alias("n"))
         repeated = materialize(groups.where("n > 1").drop("n"))
-        occurrences = join_shuffled(spans, repeated, ["digest"], "row, start", "inner")
-        later = occurrences.where(F.col("again") | (order > F.col("first_id")))
-        cuts = F.expr("collect_set(shiftleft(bigint(start), 32) | end) AS cuts")
-        return store_table(later.groupBy("row").agg(cuts), path)
+        later = join_shuffled(spans, repeated, ["digest"], "row", "inner").where(order > F.col("first_id"))
+        cuts = later.select("row", "cut").union(hashed.select("row", F.explode("own_repeats")))
+        return store_table(cuts.groupBy("row").agg(F.collect_set("cut").alias("cuts")), path)
+
+
+def _merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the ranges, given in order of their starts, that overlap or touch."""
+    reach = np.maximum.accumulate(ends)
+    opens = starts > np.append(-1, reach)[:-1]
+    return starts[opens], reach[np.roll(opens, -1)]
 
 
 def _cut_texts(texts: pa.Array, cuts: pa.Array) -> dict:
     left, removed = [""] * len(texts), [[] for _ in range(len(texts))]
     for row in compress(range(len(texts)), cuts.is_valid().to_pylist()):
-        starts, ends = np.divmod(np.sort(cuts[row].values.to_numpy()), 2**32)
-        reach = np.maximum.accumulate(ends)
-        gaps = starts[1:] > reach[:-1]
-        starts, ends = starts[np.r_[True, gaps]].tolist(), reach[np.r_[gaps, True]].tolist()
+        packed = np.sort(cuts[row].values.to_numpy())
+        starts, ends = (side.tolist() for side in _merge_ranges(*np.divmod(packed, 2**32)))
         text = texts[row].as_py()
         left[row] = "".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
         removed[row] = list(zip(starts, ends))

@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+
+from foreloom.llm.kernels.sentences import split_sentences
 from foreloom.llm.substring_dedup import SpanRule, drop_repeated_passages, find_repeated_passages
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
@@ -14,7 +17,7 @@ def without_repeats(texts: list[list[str]], rule: SpanRule) -> list[list[str]]:
         for first in range(len(sentences)):
             for end in range(first + 1, len(sentences) + 1):
                 run = tuple(sentences[first:end])
-                size = sum(map(len, run))
+                size = len("".join(run).replace(" ", ""))
                 if size >= rule.long_chars or size >= rule.min_chars and len(run) >= rule.sentences:
                     removed |= set(range(first, end)) if run in seen else set()
                     seen.add(run)
@@ -22,6 +25,13 @@ def without_repeats(texts: list[list[str]], rule: SpanRule) -> list[list[str]]:
     return results
 
 
+def test_sentences_end_at_stops_and_line_breaks():
+    texts = [' Pi is 3.14. "Really?!"  Yes\n\nno stop', "", "一。二", " "]
+    found = split_sentences(pa.array(texts))
+    sentences = [texts[owner][start:end] for owner, start, end in zip(found.owners, found.starts, found.ends)]
+    assert sentences == ["Pi is 3.14. ", '"Really?!"  ', "Yes\n\n", "no stop", "一。", "二"]
+
+
 def test_removal_agrees_with_trying_every_run(spark, any_plan):
     draw, rule = random.Random(0), SpanRule(sentences=3, min_chars=40, long_chars=90)
     pool = [prose(n, n) for n in (1, 2, 3, 4, 6, 7, 8)]
