@@ -16,7 +16,7 @@ from foreloom.llm.tasks import text_function
 UNDETERMINED = "und"
 WINDOW_BYTES = 96
 
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1536
 _EXAMPLES_PER_STEP = 64
 _MIN_REPORTED_SHARE = 0.05
 
@@ -62,7 +62,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_examples: int = 20_000, hidden: int = 16, steps: int = 200, seed: int = 0
+    docs: DataFrame, max_examples: int = 20_000, hidden: int = 8, steps: int = 200, seed: int = 0
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``: one window, from anywhere in the text, of at most ``max_examples`` documents.
 

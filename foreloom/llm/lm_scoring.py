@@ -24,7 +24,7 @@ from foreloom.scaling.sizing import MAX_BROADCAST_BYTES
 from foreloom.sources.scratch import materialize, scratch_path, scratch_scope
 from foreloom.sources.tables import store_table
 
-_CHUNK_BYTES = 3 * CHUNK_BYTES
+_CHUNK_BYTES = 2 * CHUNK_BYTES
 _WORD_VALUES = ("n_known", "base_score", "score")
 
 

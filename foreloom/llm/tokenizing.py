@@ -1,6 +1,9 @@
 """Turn documents into token ids with an existing tokenizer, cut into pieces that fit a sequence."""
 
+import os
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +14,13 @@ from tokenizers import Tokenizer
 
 from foreloom.llm.corpus import whole_text
 from foreloom.llm.kernels.words import binary_array, bounds_of, ranges, split_words
-from foreloom.llm.tasks import CHUNK_BYTES, text_function
+from foreloom.llm.tasks import text_function
 
 ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_BYTES = 32 * 2**20
 _TEXTS_PER_CALL = 256
+_MARK = "~"
 _SPACING_PROBE = " Two  words,\tand it's\n\n12 more !\r\n"
 
 
@@ -37,6 +41,17 @@ class _Encoder:
             ids += [encoding.ids for encoding in batch]
         return pa.array(ids, pa.list_(pa.uint32()))
 
+    def _encode_words(self, words: list[str]) -> Iterator[pa.ListArray]:
+        """Encode many words as one text with a mark after each, which halves the cost, and cut at the marks."""
+        mark = self._encode([_MARK]).flatten().to_numpy()
+        for group in batched(words, _TEXTS_PER_CALL):
+            ids = self._encode([f" {_MARK} ".join([*group, ""])]).flatten().to_numpy()
+            marks = np.flatnonzero(np.isin(ids, mark))
+            if len(mark) == 1 and len(marks) == len(group):
+                yield pa.ListArray.from_arrays(np.append(0, marks - np.arange(len(marks))), np.delete(ids, marks))
+            else:
+                yield self._encode(list(group))
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of all texts in one run, and the bounds of each text in it."""
         if not self._by_word:
@@ -46,18 +61,21 @@ class _Encoder:
             # The words met first are the frequent ones.
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         words = split_words(texts.cast(pa.string()))
-        places = pc.index_in(words.values, self._words).fill_null(-1).to_numpy().copy()
-        unseen = places < 0
-        new = words.values.filter(unseen).dictionary_encode()
-        places[unseen] = len(self._words) + new.indices.to_numpy()
-        self._words = pa.concat_arrays([self._words, new.dictionary])
-        self._ids = pa.concat_arrays([self._ids, self._encode(new.dictionary.to_pylist())])
-        ids = self._ids.take(places)
+        met = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(words.vocabulary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = words.vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *self._encode_words(new.to_pylist())])
+        ids = self._ids.take(places).take(words.ids)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(definition)
 
 
@@ -79,7 +97,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048
         pieces = binary_array(ended, np.append(starts, len(ended)) * ID_TYPE.itemsize)
         return {"pieces": pa.ListArray.from_arrays(bounds_of(n_pieces), pieces)}
 
-    pieces = text_function(spark, cut, "pieces array<binary>", 2 * CHUNK_BYTES)(whole_text())["pieces"]
+    pieces = text_function(spark, cut, "pieces array<binary>")(whole_text())["pieces"]
     return docs.select("doc_id", F.posexplode_outer(pieces).alias("piece", "ids")).selectExpr(
         "doc_id",
         "piece",

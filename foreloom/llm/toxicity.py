@@ -16,7 +16,7 @@ from foreloom.functions.frames import from_records
 from foreloom.llm.corpus import agreed_labels, whole_text
 from foreloom.llm.kernels.folding import fold
 from foreloom.llm.kernels.words import split_words
-from foreloom.llm.tasks import CHUNK_BYTES, chunks, ship_package, text_function
+from foreloom.llm.tasks import chunks, ship_package, text_function
 from foreloom.scaling.lookup import join_stored
 from foreloom.sources.scratch import materialize, scratch_scope
 
@@ -142,7 +142,7 @@ def _fold_term(term: str) -> str:
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count, for every word and stem, the documents and the toxic documents that have it."""
     for batch in batches:
-        for chunk in chunks(batch["text"], 2 * CHUNK_BYTES):
+        for chunk in chunks(batch["text"]):
             words = split_words(pa.array(map(fold, batch["text"][chunk].to_pylist()), pa.string()))
             toxic = batch["label"][chunk].to_numpy(zero_copy_only=False)
             for length in (None, *_STEM_LENGTHS):

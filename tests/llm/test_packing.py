@@ -15,7 +15,7 @@ from foreloom.functions.frames import from_records
 from foreloom.llm.kernels.bin_packing import best_fit_decreasing, lower_bound
 from foreloom.llm.packing import assemble_sequences, pack_pieces
 from foreloom.llm.tokenizing import ID_TYPE, tokenize_pieces
-from tests.llm.corpora import ODD_ROWS, corpus, prose
+from tests.llm.corpora import ODD_ROWS, corpus
 
 PIECES = "doc_id long, piece int, length long"
 
@@ -62,7 +62,7 @@ def test_the_bound_sees_more_than_the_total_length():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_give_back_the_ids_of_odd_rows(spark, name):
-    rows = [*ODD_ROWS, (20, " ".join("a" * 63)), (21, " ".join("a" * 64)), (22, "It's  3.14,\x1c'S\x85ΟΔΟΣ ́a")]
+    rows = [*ODD_ROWS, (20, " ".join("a" * 63)), (21, " ".join("a" * 64)), (22, "It's  3.14~ ~,\x1c'S\x85ΟΔΟΣ ́a")]
     packed = pack_pieces(tokenize_pieces(corpus(spark, rows), tokenizer_path(name), 64), 64, partition_pieces=1000)
     assert_gapless(packed.toPandas(), 64)
     found, expected = defaultdict(list), defaultdict(list)
