@@ -76,9 +76,10 @@ def _search_corpus(docs: DataFrame, benchmark: DataFrame, window: int, shard_byt
     def search(block: pa.Table, keep: str) -> DataFrame:
         item_ids, item_texts = (column.combine_chunks() for column in block.columns)
         items = spark.sparkContext.broadcast((item_ids, _words(item_texts)))
-        found = text_function(spark, lambda texts: _search_shard(texts, *items.value, window), fields, shard_bytes)
-        # Without the mark, Spark would search once for the filter and once for the result.
-        rows = docs.select(row_key(), found.asNondeterministic()(whole_text()).alias("found"))
+        found = text_function(
+            spark, lambda texts: _search_shard(texts, *items.value, window), fields, shard_bytes, filtered=True
+        )
+        rows = docs.select(row_key(), found(whole_text()).alias("found"))
         stored = materialize(rows.select("row", "found.*").where(keep))
         items.destroy()
         return stored

@@ -13,7 +13,7 @@ from xxhash import xxh3_128_digest
 
 from foreloom.llm.corpus import id_order, row_key, whole_text, with_verdicts
 from foreloom.llm.kernels.sentences import Sentences, split_sentences
-from foreloom.llm.tasks import text_function
+from foreloom.llm.tasks import CHUNK_BYTES, text_function
 from foreloom.scaling.lookup import join_shuffled
 from foreloom.sources.scratch import materialize, scratch_path, scratch_scope
 from foreloom.sources.tables import store_table
@@ -94,8 +94,7 @@ def drop_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Data
 
 
 def _cut_documents(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    # Without the mark, Spark would run the function once more for every filter on its result.
-    cut = text_function(docs.sparkSession, _cut_texts, _CUT_FIELDS).asNondeterministic()
+    cut = text_function(docs.sparkSession, _cut_texts, _CUT_FIELDS, filtered=True)
     touched = F.col("cuts").isNotNull()
     # Texts without cuts stay in the JVM.
     result = cut(F.when(touched, whole_text("document.text")).otherwise(""), "cuts")
@@ -115,7 +114,7 @@ def _cut_documents(docs: DataFrame, rule: SpanRule) -> DataFrame:
 def _find_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """List, for each row that has any, the packed ranges of the spans that it is not the first to have."""
     spark = docs.sparkSession
-    hash_spans = text_function(spark, rule.hash_spans, _SPAN_FIELDS)
+    hash_spans = text_function(spark, rule.hash_spans, _SPAN_FIELDS, CHUNK_BYTES // 8)
     path = scratch_path(spark)
     with scratch_scope(spark):
         hashed = materialize(docs.select(row_key(), hash_spans(whole_text()).alias("found")).select("row", "found.*"))

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -40,27 +41,37 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts. A run exceeds ``chunk_bytes`` by less than its first text."""
     chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
     cuts = (np.flatnonzero(np.diff(chunk_numbers)) + 1).tolist()
-    return map(slice, [0, *cuts], [*cuts, len(texts)])
+    yield from map(slice, [0, *cuts], [*cuts, len(texts)])
+    # Workers outlive their tasks, and what they hold on to counts towards their executor's memory.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_function(
-    spark: SparkSession, function: Callable[..., Mapping], fields: str, chunk_bytes: int = CHUNK_BYTES
+    spark: SparkSession,
+    function: Callable[..., Mapping],
+    fields: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    filtered: bool = False,
 ) -> Callable[..., Column]:
     """Make a Spark function that gives a struct of ``fields`` for every row.
 
     ``function`` takes Arrow arrays, the first of which holds texts and no nulls, and returns the
     values of each field by name. It is called once per chunk, which bounds the memory it needs.
+    Say so if the result is both used and ``filtered`` on, or Spark will compute it once for each.
     """
     ship_package(spark)
     returns = StructType.fromDDL(fields)
     layout = list(to_arrow_type(returns))
 
-    def by_chunk(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        parts = []
-        for chunk in chunks(texts, chunk_bytes):
-            values = function(texts[chunk], *(column[chunk] for column in others))
-            columns = [pa.array(values[field.name], field.type) for field in layout]
-            parts.append(pa.StructArray.from_arrays(columns, fields=layout))
-        return pa.concat_arrays(parts)
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arguments = batch.flatten()
+            for chunk in chunks(arguments[0], chunk_bytes):
+                values = function(*(argument[chunk] for argument in arguments))
+                columns = [pa.array(values[field.name], field.type) for field in layout]
+                yield pa.StructArray.from_arrays(columns, fields=layout)
 
-    return F.arrow_udf(by_chunk, returns)
+    run = F.arrow_udf(by_chunk, returns)
+    run = run.asNondeterministic() if filtered else run
+    return lambda *columns: run(F.named_struct(*chain(*((F.lit(str(n)), column) for n, column in enumerate(columns)))))
