@@ -92,7 +92,8 @@ def assemble_captures(records: DataFrame, max_nested: int = 1000) -> DataFrame:
     crowded = materialize(members.groupBy("capture_id").count().where(f"count > {max_nested}"))
     part = f"int(coalesce(pmod(xxhash64(record_id), ceil(count / {max_nested})), 0)) AS part"
     dealt = join_stored(members, crowded, ["capture_id"], "record_id").selectExpr("capture_id", "record_id", part)
-    partners = dealt.join(stored, "record_id").groupBy(F.col("capture_id").alias("record_id"), "part")
+    once_each = materialize(stored.where("record_type IN ('request', 'metadata')").dropDuplicates(["record_id"]))
+    partners = dealt.join(once_each, "record_id").groupBy(F.col("capture_id").alias("record_id"), "part")
     nested = materialize(partners.agg(_nest("request").alias("requests"), _nest("metadata").alias("metadata")))
 
     assembled = captures.join(nested, "record_id", "left").selectExpr(
