@@ -89,8 +89,8 @@ def build_features(
 ) -> FeatureSet:
     """Stack both panels and add every derived feature whose input columns exist.
 
-    The wide rows are shuffled once, by series. Ranks come from a narrow copy and meet them in that
-    same shuffle; the statistics of cross-sections and categories are looked up after it. Missing
+    The wide rows are shuffled once, by series. Whatever compares a row with other series is worked
+    out on a narrow copy and meets them in that same shuffle, however large its lookups grow. Missing
     values travel through the formulas as null and become 0 only at the very end; labels and weights
     stay null. Features are computed as doubles, and a ``precision`` of ``float`` halves their size
     afterwards. Call ``unpack()`` on the result for one column per feature.
@@ -101,12 +101,11 @@ def build_features(
 
     rows = _with_row_features(table, raw, recipe)
     narrow = materialize(rows.select(*KEY_COLUMNS, "y_target", *_present(rows, recipe.compared)))
-    ranks = cross_section.rank_rows(narrow, _present(narrow, recipe.ranked), keep=KEY_COLUMNS)
-    table = table.absorb(*_series_features(rows, ranks, recipe))
+    table = table.absorb(*_series_features(rows, _peer_features(narrow, recipe), recipe))
 
     # Deriving the row features anew costs less than carrying them through the shuffle.
     times = rowwise.time_columns() | (rowwise.time_phase_columns() if TIME_PHASE in recipe.families else {})
-    rows = with_columns(_with_peer_features(_with_row_features(table, raw, recipe), narrow, recipe), times)
+    rows = with_columns(_with_row_features(table, raw, recipe), times)
     return table.absorb(rows, _added(rows, [*table.rows.columns, *raw])).zero_filled(precision)
 
 
@@ -134,16 +133,18 @@ def _encoded_rows(rows: DataFrame, recipe: FeatureRecipe) -> DataFrame:
     return rows if recipe.last_encoded_step is None else split_at(rows, recipe.last_encoded_step)[0]
 
 
-def _with_peer_features(rows: DataFrame, narrow: DataFrame, recipe: FeatureRecipe) -> DataFrame:
-    """Add the statistics of each row's cross-section and categories, as fitted on the narrow copy."""
-    rows = cross_section.with_zscores(rows, _present(narrow, recipe.standardised), population=narrow)
-    rows = cross_section.with_group_zscores(rows, _present(narrow, recipe.standardised_in_group), population=narrow)
-    rows = encoding.with_target_encodings(rows, encoding.fit_target_statistics(_encoded_rows(narrow, recipe)))
-    return encoding.with_frequency_encodings(rows, encoding.fit_frequencies(narrow))
+def _peer_features(narrow: DataFrame, recipe: FeatureRecipe) -> list[DataFrame]:
+    """Give each row's keys its ranks, and the statistics of its cross-section and categories."""
+    peers = cross_section.with_zscores(narrow, _present(narrow, recipe.standardised))
+    peers = cross_section.with_group_zscores(peers, _present(narrow, recipe.standardised_in_group), population=narrow)
+    peers = encoding.with_target_encodings(peers, encoding.fit_target_statistics(_encoded_rows(narrow, recipe)))
+    peers = encoding.with_frequency_encodings(peers, encoding.fit_frequencies(narrow))
+    ranks = cross_section.rank_rows(narrow, _present(narrow, recipe.ranked), keep=KEY_COLUMNS)
+    return [ranks, peers.select(*KEY_COLUMNS, *_added(peers, narrow.columns))]
 
 
-def _series_features(rows: DataFrame, ranks: DataFrame, recipe: FeatureRecipe) -> tuple[DataFrame, list[str]]:
-    """Add the ranks and all features that run along a series in one pass, and name them."""
+def _series_features(rows: DataFrame, peers: list[DataFrame], recipe: FeatureRecipe) -> tuple[DataFrame, list[str]]:
+    """Add the peer features and all that run along a series in one pass, and name them."""
     window = series.series_window()
     key, extra = _present(rows, recipe.key_features), _present(rows, series.EXTRA_FEATURES)
     minor, leading = _present(rows, series.MINOR_LAG_STEPS), _present(rows, lookahead.LEAD_FEATURES)
@@ -166,8 +167,9 @@ def _series_features(rows: DataFrame, ranks: DataFrame, recipe: FeatureRecipe) -
         columns |= series.rolling(window, key, ("min", "max"), recipe.windows)
     blended = _present(rows, lookahead.PROXY_FEATURES) if COMBINED_PROXY in recipe.families else []
     leads = lookahead.plain_leads(window, blended)
-    rows = window.apply(rows, columns | leads, extras=ranks)
+    rows = window.apply(rows, columns | leads, extras=peers)
     if leads:
         rows = materialize(rows)
         rows = lookahead.with_combined_proxy(rows, _encoded_rows(rows, recipe), leads)
-    return rows, [*_added(ranks, KEY_COLUMNS), *columns, *_present(rows, lookahead.PROXY_COLUMNS)]
+    attached = [name for table in peers for name in _added(table, KEY_COLUMNS)]
+    return rows, [*attached, *columns, *_present(rows, lookahead.PROXY_COLUMNS)]

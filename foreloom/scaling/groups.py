@@ -86,12 +86,13 @@ class WholeGroups:
     descending: bool = False
     start: str = "0"
 
-    def attach(self, rows: DataFrame, extras: DataFrame) -> DataFrame:
-        """Give each row the columns of its one row of ``extras``, in the shuffle that the windows need anyway."""
+    def attach(self, rows: DataFrame, extras: Sequence[DataFrame]) -> DataFrame:
+        """Give each row the columns of its one row in each extra table, in the shuffle that windows need anyway."""
         place = [*self.keys, *self.order]
-        both = rows.unionByName(extras, allowMissingColumns=True).repartition(*self.keys)
-        values = {name: f"any_value({quoted(name)}, true)" for name in both.columns if name not in place}
-        return aggregate(both, place, values)
+        for table in extras:
+            rows = rows.unionByName(table, allowMissingColumns=True)
+        values = {name: f"any_value({quoted(name)}, true)" for name in rows.columns if name not in place}
+        return aggregate(rows.repartition(*self.keys), place, values)
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add each row's 0-based position in its group."""
@@ -161,9 +162,11 @@ class ChunkedGroups:
         """SQL for the chunk that a numbered row belongs to."""
         return f"{POSITION} div {self.chunk_rows}"
 
-    def attach(self, rows: DataFrame, extras: DataFrame) -> DataFrame:
-        """Give each row the columns of its one row of ``extras``."""
-        return rows.join(extras.hint("merge"), [*self.keys, *self.order], "left")
+    def attach(self, rows: DataFrame, extras: Sequence[DataFrame]) -> DataFrame:
+        """Give each row the columns of its one row in each extra table."""
+        for table in extras:
+            rows = rows.join(table.hint("merge"), [*self.keys, *self.order], "left")
+        return rows
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add each row's 0-based position in its group, from a sort that spreads groups over tasks."""

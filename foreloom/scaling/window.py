@@ -8,6 +8,7 @@ from foreloom.functions.values import quoted
 from foreloom.functions.windows import EARLIER_ROWS, ROWS_SO_FAR
 from foreloom.scaling.groups import POSITION, ChunkedGroups, Fading, Term, WholeGroups
 from foreloom.scaling.sizing import find_hot_groups
+from foreloom.sources.scratch import materialize
 
 
 class GroupWindow:
@@ -69,31 +70,30 @@ class GroupWindow:
         return self._name(Term.last_present(name, EARLIER_ROWS))
 
     def apply(
-        self, rows: DataFrame, columns: Mapping[str, str], extras: DataFrame | None = None, in_order: bool = False
+        self, rows: DataFrame, columns: Mapping[str, str], extras: Sequence[DataFrame] = (), in_order: bool = False
     ) -> DataFrame:
         """Add or replace columns whose SQL may use anything that this window has handed out.
 
-        The shuffle of ordinary groups can do one more thing for free: attach ``extras``, which have
+        The shuffle of ordinary groups can do one more thing for free: attach ``extras``, tables with
         exactly one row for each row, with its keys and order; or leave the whole table ``in_order``.
         """
-        kept = {name: quoted(name) for name in rows.columns + ([] if extras is None else extras.columns)}
+        kept = {name: quoted(name) for table in (rows, *extras) for name in table.columns}
         output = (kept | {name: f"{sql} AS {quoted(name)}" for name, sql in columns.items()}).values()
 
-        def evaluate(groups: WholeGroups | ChunkedGroups, part: DataFrame, more: DataFrame | None) -> DataFrame:
+        def evaluate(groups: WholeGroups | ChunkedGroups, part: DataFrame, *more: DataFrame) -> DataFrame:
             terms = {name: term for term, name in self._term_names.items()}
-            numbered = groups.numbered(part if more is None else groups.attach(part, more))
+            numbered = groups.numbered(groups.attach(part, more) if more else part)
             return groups.evaluate(numbered, self._mean_names, terms).selectExpr(*output)
 
         whole = WholeGroups(self._keys, self._order, self._descending)
         hot = find_hot_groups(rows, self._keys)
-        if hot is None and in_order and extras is None and not self._descending:
-            return evaluate(whole, rows.repartitionByRange(*self._keys), None)
+        if hot is None and in_order and not extras and not self._descending:
+            return evaluate(whole, rows.repartitionByRange(*self._keys))
         if hot is None:
-            result = evaluate(whole, rows, extras)
+            result = evaluate(whole, rows, *extras)
         else:
             chunked = ChunkedGroups(self._keys, self._order, hot.chunk_rows, self._descending)
-            split_extras = (None, None) if extras is None else hot.split(extras)
-            ordinary, cut_up = map(evaluate, (whole, chunked), hot.split(rows), split_extras)
+            ordinary, cut_up = map(evaluate, (whole, chunked), *map(hot.split, (rows, *map(materialize, extras))))
             result = ordinary.unionByName(cut_up)
         return result.orderBy(*self._keys, *self._order) if in_order else result
 
