@@ -19,6 +19,8 @@ _EQUIVALENT_SPELLINGS = {
     "programme": "program", "realis": "realiz", "recognis": "recogniz", "utilis": "utiliz", "whilst": "while",
     "wilful": "willful",
 }
+# No pair above differs in its first letters, so a text that opens like no licence need not be respelt.
+_STABLE_LETTERS = 3
 
 # A year or a sign tells a copyright line from licence wording that happens to wrap before the word "copyright".
 _COPYRIGHT_LINE = (
@@ -48,14 +50,18 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     """
     catalog = default_catalog(docs.sparkSession) if catalog is None else catalog
     entries = catalog.select("license_id", _unbroken(_canonical_lines(whole_text())).alias("unit")).where("unit != ''")
-    known = materialize(entries.select(_digest(F.col("unit")), "license_id").distinct())
+    unit, opening = F.col("unit"), F.substring("unit", 1, _STABLE_LETTERS).alias("opening")
+    known = materialize(entries.select(opening, _digest(_respelt(unit)), "license_id").distinct())
+    openings = known.selectExpr("opening", "true AS may_match").distinct()
 
     lines = F.col("lines")
     parts = F.concat(F.array(_unbroken(lines)), F.transform(F.split(lines, "\n\n"), _unbroken), F.split(lines, "\n"))
     units = docs.select("doc_id", _canonical_lines(whole_text()).alias("lines")).select(
         "doc_id", F.posexplode_outer(F.array_distinct(parts)).alias("place", "unit")
     )
-    digests = units.select("doc_id", (F.col("place") == 0).alias("entire"), _digest(F.col("unit")))
+    units = join_stored(units.select("*", opening), openings, ["opening"], "doc_id")
+    digest = _digest(F.when(F.col("may_match"), _respelt(unit)).otherwise(unit))
+    digests = units.select("doc_id", (F.col("place") == 0).alias("entire"), digest)
     matches = join_stored(digests, known, ["digest"], "doc_id").where("entire OR license_id IS NOT NULL")
     return matches.groupBy("doc_id").agg(
         F.sort_array(F.collect_set("license_id")).alias("licenses"),
@@ -74,7 +80,11 @@ def _unbroken(lines: Column) -> Column:
     return F.replace(lines, F.lit("\n"))
 
 
-def _digest(unit: Column) -> Column:
+def _respelt(unit: Column) -> Column:
     for variant, spelling in _EQUIVALENT_SPELLINGS.items():
         unit = F.replace(unit, F.lit(variant), F.lit(spelling))
+    return unit
+
+
+def _digest(unit: Column) -> Column:
     return F.unhex(F.sha2(unit, 256)).alias("digest")
