@@ -77,7 +77,9 @@ def test_gain_goes_to_the_planted_features(planted):
     assert shares["constant"] == 0 and sum(shares.values()) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("max_leaves", "even", "fewest"), [(5, False, 4), (8, False, 8), (31, False, 16), (7, True, 4)])
+@pytest.mark.parametrize(
+    ("max_leaves", "even", "fewest"), [(5, False, 4), (8, False, 8), (31, False, 16), (7, True, 4)]
+)
 def test_trees_fill_their_leaf_limit_and_keep_to_it(planted, max_leaves, even, fewest):
     with examples(planted) as fitting:
         booster = fit(fitting, replace(TINY_BOOSTING, max_leaves=max_leaves, even_leaves=even, row_fraction=1))
