@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 # Cyrillic, Greek and extended Latin letters that pass for a plain Latin one. "l" joins "i", as "1" may mean either.
 _LOOKALIKES = {
@@ -17,31 +18,57 @@ _STAND_INS = str.maketrans("01345789@$!|", "oieastbgasii")
 _STAND_IN_RUN = re.compile(r"[0-9@$!|]+")
 
 
-class _Skeletons(dict):
+class _LazyTable(dict):
     """A table for `str.translate` that works out each character when it first meets it."""
 
+    def __init__(self, rule: Callable[[str], str]):
+        self._rule = rule
+
     def __missing__(self, code: int) -> str | None:
-        parts = []
-        for part in unicodedata.normalize("NFKD", _LATIN.get(chr(code), chr(code))):
-            kind = unicodedata.category(part)
-            if part.isalnum() or part in _SIGNS or kind == "Mc":
-                parts += [_LATIN.get(small, small) for small in _LATIN.get(part, part).casefold()]
-            elif kind not in ("Mn", "Me", "Cf"):
-                parts.append(" ")
-        self[code] = "".join(parts) or None
+        self[code] = self._rule(chr(code)) or None
         return self[code]
 
 
-_SKELETONS = _Skeletons()
+def _skeleton(character: str) -> str:
+    parts = []
+    for part in unicodedata.normalize("NFKD", _LATIN.get(character, character)):
+        kind = unicodedata.category(part)
+        if part.isalnum() or part in _SIGNS or kind == "Mc":
+            parts += [_LATIN.get(small, small) for small in _LATIN.get(part, part).casefold()]
+        elif kind not in ("Mn", "Me", "Cf"):
+            parts.append(" ")
+    return "".join(parts)
+
+
+def _is_accented(letter: str) -> bool:
+    composed = letter.isalpha() and len(unicodedata.normalize("NFD", letter)) > 1
+    return composed and len(_skeleton(letter)) == len(letter.lower()) == 1
+
+
+_ACCENTED_SKELETONS = _LazyTable(lambda letter: letter.lower() if _is_accented(letter) else _skeleton(letter))
+_BARE_LETTERS = _LazyTable(lambda letter: _skeleton(letter) if _is_accented(letter) else letter)
 
 
-def fold(text: str) -> str:
+def fold(text: str, keep_accents: bool = False) -> str:
     """Reduce a text to its words in skeleton form, with single spaces between them.
 
     Case, accents, invisible characters and letter styles go, and lookalikes become Latin letters.
     Digits and signs become letters only where they are part of a word, so numbers stay numbers.
     """
-    return " ".join(_STAND_IN_RUN.sub(_read_stand_ins, text.translate(_SKELETONS)).split())
+    skeletons = unicodedata.normalize("NFC", text).translate(_ACCENTED_SKELETONS)
+    folded = " ".join(_STAND_IN_RUN.sub(_read_stand_ins, skeletons).split())
+    return folded if keep_accents else without_accents(folded)
+
+
+def without_accents(folded: str) -> str:
+    """Take the accents off a text that was folded with them. Every letter stays in its place."""
+    return folded if folded.isascii() else folded.translate(_BARE_LETTERS)
+
+
+def spellings(text: str) -> list[str]:
+    """Fold a text without its accents and then, if it has any, with them."""
+    accented = fold(text, keep_accents=True)
+    return list(dict.fromkeys([without_accents(accented), accented]))
 
 
 def _read_stand_ins(run: re.Match) -> str:

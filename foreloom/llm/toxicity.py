@@ -1,7 +1,7 @@
 """Score toxicity with a weighted lexicon that sees through disguised spellings."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from foreloom.functions.frames import from_records
 from foreloom.llm.corpus import agreed_labels, whole_text
-from foreloom.llm.kernels.folding import fold
+from foreloom.llm.kernels.folding import fold, spellings, without_accents
 from foreloom.llm.kernels.words import split_words
-from foreloom.llm.tasks import chunks, ship_package, text_function
+from foreloom.llm.tasks import CHUNK_BYTES, chunks, ship_package, text_function
 from foreloom.scaling.lookup import join_stored
 from foreloom.sources.scratch import materialize, scratch_scope
 
@@ -37,7 +37,9 @@ class Lexicon:
     """Weighted words and phrases, the harmless phrases that contain them, and the density that is toxic.
 
     A term that ends in ``*`` is a stem, which matches any word that begins with it. Of several
-    terms that start at one word, the longest counts.
+    terms that start at one word, the longest counts. Accents never hide a term that has none. With
+    ``exact_accents``, a term that has some needs them, since they can be all that tells an insult
+    from a harmless word.
 
     A text's density is the weight of its hits over the root of its length in words, so that one
     insult marks a short message but not a book. The ``threshold`` density scores `TOXIC_SCORE`.
@@ -46,19 +48,25 @@ class Lexicon:
     weights: Mapping[str, float]
     exceptions: tuple[str, ...] = ()
     threshold: float = 0.03
+    exact_accents: bool = False
+
+    def fold_term(self, term: str) -> str:
+        """Give a term or a phrase the form in which it is matched and reported."""
+        return fold(term, self.exact_accents) + "*" * term.endswith("*")
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for phrase, weight in (dict(self.weights) | dict.fromkeys(self.exceptions)).items():
-            if (term := _fold_term(phrase)).strip("*"):
+            if (term := self.fold_term(phrase)).strip("*"):
                 pattern = f" {term} ".removesuffix("* ")
                 automaton.add_word(pattern, (len(pattern), term, weight))
         automaton.make_automaton()
         return automaton
 
-    def _hits(self, folded: str) -> Iterator[tuple[str, float]]:
-        found = self._automaton.iter(f" {folded} ") if len(self._automaton) else ()
+    def _hits(self, folded: list[str]) -> Iterator[tuple[str, float]]:
+        found = [hit for spelling in folded if len(self._automaton) for hit in self._automaton.iter(f" {spelling} ")]
+        found.sort(key=lambda hit: hit[0])
         longest_by_start = {end - length: (end, term, weight) for end, (length, term, weight) in found}
         excused_until = -1
         for _, (end, term, weight) in sorted(longest_by_start.items()):
@@ -70,9 +78,9 @@ class Lexicon:
     def match(self, texts: pa.Array) -> dict:
         """Find the hits of each text, and score it."""
         n_words, masses, hits = [], [], []
-        for folded in map(fold, texts.to_pylist()):
+        for folded in map(spellings, texts.to_pylist()):
             found = list(self._hits(folded))
-            n_words.append(folded.count(" ") + bool(folded))
+            n_words.append(folded[0].count(" ") + bool(folded[0]))
             masses.append(sum(weight for _, weight in found))
             hits.append(Counter(term for term, _ in found))
         density = np.array(masses) / np.sqrt(np.array(n_words) + _PRIOR_WORDS)
@@ -116,11 +124,13 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend and reweigh a lexicon from all documents that ``labels`` marks by ``doc_id`` and ``toxic``.
 
-    The lexicon gains up to ``max_terms`` words and stems that occur mostly in toxic documents. Null
-    and contradictory labels are passed over, and without any label the weights stay as they are.
+    The lexicon gains up to ``max_terms`` words and stems that occur mostly in toxic documents. They
+    keep their accents only where that makes them more telling. Null and contradictory labels are
+    passed over, and without any label the weights stay as they are.
     """
     spark = docs.sparkSession
-    priors = {_fold_term(term): weight for term, weight in start.weights.items()}
+    priors = {start.fold_term(term): weight for term, weight in start.weights.items()}
+    start = replace(start, exceptions=tuple(map(start.fold_term, start.exceptions)), exact_accents=True)
     with scratch_scope(spark):
         known = materialize(agreed_labels(labels, "toxic"))
         texts = docs.select("doc_id", whole_text().alias("text"))
@@ -135,15 +145,13 @@ def learn_lexicon(
         return replace(start, weights=weights, threshold=_best_threshold(_weighted(hits, weights)) or start.threshold)
 
 
-def _fold_term(term: str) -> str:
-    return fold(term) + "*" * term.endswith("*")
-
-
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count, for every word and stem, the documents and the toxic documents that have it."""
     for batch in batches:
-        for chunk in chunks(batch["text"]):
-            words = split_words(pa.array(map(fold, batch["text"][chunk].to_pylist()), pa.string()))
+        # A text with accents is counted in both its spellings, which doubles it.
+        for chunk in chunks(batch["text"], CHUNK_BYTES // 2):
+            folded = (" ".join(spellings(text)) for text in batch["text"][chunk].to_pylist())
+            words = split_words(pa.array(folded, pa.string()))
             toxic = batch["label"][chunk].to_numpy(zero_copy_only=False)
             for length in (None, *_STEM_LENGTHS):
                 terms = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
@@ -168,6 +176,9 @@ def _suspect_terms(examples: DataFrame, max_terms: int) -> list[str]:
         & (F.length("term") <= _MAX_TERM_LENGTH)
     )
     found = {row.term: row for row in suspects.orderBy(F.desc("n_toxic"), "term").limit(max_terms).collect()}
+    for term, row in list(found.items()):
+        if (bare := found.get(without_accents(term), row)) is not row and bare.precision >= row.precision:
+            del found[term]
     stems = {term: (found.keys() & {f"{term[:n]}*" for n in _STEM_LENGTHS}) - {term} for term in found}
     # A stem must reach further than any one term under it, and then stands for those that are no more precise.
     idle = {stem for term, row in found.items() for stem in stems[term] if found[stem].n_toxic == row.n_toxic}
@@ -192,10 +203,23 @@ def _share_blame(hits: DataFrame, priors: Mapping[str, float]) -> dict[str, floa
     share = F.try_divide("weight", F.sum(F.col("weight") * F.col("count")).over(Window.partitionBy("example")))
     shares = hits.select("term", F.when(F.col("label"), share).alias("share"))
     totals = shares.groupBy("term").agg(F.coalesce(F.sum("share"), F.lit(0.0)), F.count("*"))
-    return {
-        term: (blame + _PRIOR_DOCUMENTS * priors.get(term, 0)) / (n + _PRIOR_DOCUMENTS)
-        for term, blame, n in totals.collect()
-    }
+    return _smoothed_means(totals.collect(), priors)
+
+
+def _smoothed_means(totals: Sequence[tuple[str, float, int]], priors: Mapping[str, float]) -> dict[str, float]:
+    """Pull each term's mean blame towards its prior, or else towards that of the other terms with its stem.
+
+    A rare form of a common insult then keeps its weight, while a rare word without kin does not.
+    """
+    length, stem_blame, stem_n = min(_STEM_LENGTHS), Counter(), Counter()
+    for term, blame, n in totals:
+        stem_blame[term[:length]] += blame
+        stem_n[term[:length]] += n
+    means = {}
+    for term, blame, n in totals:
+        of_kin = (stem_blame[term[:length]] - blame) / (stem_n[term[:length]] - n + _PRIOR_DOCUMENTS)
+        means[term] = (blame + _PRIOR_DOCUMENTS * priors.get(term, of_kin)) / (n + _PRIOR_DOCUMENTS)
+    return means
 
 
 def _best_threshold(hits: DataFrame) -> float | None:
