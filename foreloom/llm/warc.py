@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foreloom.llm.corpus import whole_text
 from foreloom.llm.warc_files import format_record, write_archives
-from foreloom.scaling.lookup import join_stored
+from foreloom.scaling.lookup import join_shuffled, join_stored
 from foreloom.sources.scratch import materialize
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
@@ -15,6 +15,10 @@ CAPTURE_TYPES = ("response", "revisit", "resource")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _BASE32_DIGITS = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+_OWNER_OF_LINK = """CASE
+    WHEN bool_or(capture_id = link) THEN link
+    WHEN min(capture_id) = max(capture_id) THEN min(capture_id)
+END"""
 
 
 def base32_sha1(hex_digest: str) -> Column:
@@ -69,31 +73,30 @@ def assemble_captures(records: DataFrame, max_nested: int = 1000) -> DataFrame:
     ``records`` has besides ``record_id``, ``record_type``, ``concurrent_to`` and ``refers_to``, so
     drop payloads first if they are not needed. Records may lie in any file and order.
 
-    Crawlers link either way, so a record belongs to a capture if one names the other, or both name
-    the same record; metadata may also name the capture's request. A missing partner leaves an empty
-    list or a null, and records that belong to no capture are not returned. A capture that is stored
-    twice comes twice, but lists each partner once. Should one have more than ``max_nested``
-    partners, they are spread over several rows, numbered by ``part``.
+    Crawlers link either way, so a record belongs to a capture if one names the other. It may also
+    name a third record that the capture names, and metadata may name the capture's request, unless
+    several captures share that record: an id that a whole crawl names ties nothing together.
+
+    A missing partner leaves an empty list or a null, and records that belong to no capture are not
+    returned. A capture that is stored twice comes twice, but lists each partner once. Should one
+    have more than ``max_nested`` links, its partners are spread over several rows, numbered by ``part``.
     """
     links = F.array_distinct(F.array_prepend(F.coalesce("concurrent_to", F.array()), F.col("record_id")))
     whole = F.struct("*").alias("record")
     stored = materialize(records.select("record_id", "record_type", links.alias("links"), whole))
     captures = stored.where(F.col("record_type").isin(*CAPTURE_TYPES))
 
-    def linked(record_type: str, anchors: DataFrame) -> DataFrame:
-        ends = stored.where(F.col("record_type") == record_type).select("record_id", F.explode("links").alias("link"))
-        return ends.join(anchors, "link").select("capture_id", "record_id")
-
     anchors = materialize(captures.selectExpr("record_id AS capture_id", "explode(links) AS link").dropna().distinct())
-    requests = linked("request", anchors)
-    metadata = linked("metadata", anchors.union(requests))
-    members = materialize(requests.union(metadata).distinct())
+    requests = _follow_links(stored.where("record_type = 'request'"), anchors)
+    metadata = _follow_links(stored.where("record_type = 'metadata'"), anchors.union(requests))
+    members = materialize(requests.union(metadata).union(anchors.where("link != capture_id")).distinct())
 
     crowded = materialize(members.groupBy("capture_id").count().where(f"count > {max_nested}"))
     part = f"int(coalesce(pmod(xxhash64(record_id), ceil(count / {max_nested})), 0)) AS part"
     dealt = join_stored(members, crowded, ["capture_id"], "record_id").selectExpr("capture_id", "record_id", part)
     once_each = materialize(stored.where("record_type IN ('request', 'metadata')").dropDuplicates(["record_id"]))
-    partners = dealt.join(once_each, "record_id").groupBy(F.col("capture_id").alias("record_id"), "part")
+    found = join_shuffled(dealt, once_each, ["record_id"], "capture_id", "inner")
+    partners = found.groupBy(F.col("capture_id").alias("record_id"), "part")
     nested = materialize(partners.agg(_nest("request").alias("requests"), _nest("metadata").alias("metadata")))
 
     assembled = captures.join(nested, "record_id", "left").selectExpr(
@@ -105,6 +108,13 @@ def assemble_captures(records: DataFrame, max_nested: int = 1000) -> DataFrame:
     return _with_originals(materialize(assembled))
 
 
+def _follow_links(partners: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Pair records with captures. Each id that a record names stands for one capture at most, so pairs stay few."""
+    owners = anchors.groupBy("link").agg(F.expr(_OWNER_OF_LINK).alias("capture_id")).dropna()
+    ends = partners.selectExpr("record_id", "explode(record.concurrent_to) AS link")
+    return join_shuffled(ends, owners, ["link"], "record_id", "inner").select("capture_id", "record_id")
+
+
 def _with_originals(captures: DataFrame) -> DataFrame:
     revisits = captures.withColumn("original_id", F.col("capture.refers_to")).where("original_id IS NOT NULL")
     candidates = captures.selectExpr("capture.record_id AS original_id", "struct(*) AS original")

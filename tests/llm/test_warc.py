@@ -99,6 +99,19 @@ def test_a_capture_with_very_many_partners_is_spread_over_rows_and_loses_none(sp
     assert sum(sizes) == 200 and max(sizes) < 40
 
 
+def test_an_id_that_many_captures_name_does_not_mix_up_their_partners(spark, tmp_path, any_plan):
+    records = [record("warcinfo", "crawl"), record("request", "ask-all")]
+    for name in map(str, range(30)):
+        records += [record("response", name, "crawl", "ask-all"), record("request", f"ask-{name}", name, "crawl")]
+        records.append(record("metadata", f"note-{name}", f"ask-{name}", "ask-all", "crawl"))
+    records += [record("response", "late", "lost"), record("metadata", "note-late", "lost")]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    rows = assemble_captures(read_archives(spark, str(tmp_path)))
+    expected = [(name, [f"ask-{name}", "ask-all"], [f"note-{name}"]) for name in sorted(map(str, range(30)))]
+    found = sorted(rows.select("capture.record_id", "requests.record_id", "metadata.record_id").collect())
+    assert found == [*expected, ("late", [], ["note-late"])]
+
+
 def test_damage_is_reported_after_the_records_before_it(spark, tmp_path):
     good = record("response", "a", body=b"whole")
     (tmp_path / "cut.warc").write_bytes(good + good[:-7])
