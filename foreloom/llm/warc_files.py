@@ -27,6 +27,8 @@ _RECORD = (
     "http_head string, payload binary"
 )
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+_SENT_IN_CHUNKS = re.compile(rb"(?im)^transfer-encoding:.*\bchunked[ \t]*\r?$")
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _LONGEST_LINE = 2**26
 _COMPRESSION_LEVEL = 4
 
@@ -63,9 +65,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Read every record of the ``.warc`` and ``.warc.gz`` files under a path.
 
     A row has the ``file`` and the record's ``position`` in it, the main header fields as columns,
-    all of them as ``fields``, and the block, parted into ``http_head`` and ``payload``. Payloads are
-    given as stored. Where a file breaks off or makes no sense, its last row has the ``record_type``
-    `DAMAGED`, with the reason as its payload.
+    all of them as ``fields``, and the block, parted into ``http_head`` and ``payload``. A payload that
+    was sent in chunks is joined up; its content encoding stays. Where a file breaks off or makes no
+    sense, its last row has the ``record_type`` `DAMAGED`, with the reason as its payload.
     """
     ship_package(spark)
     schema = StructType.fromDDL(_RECORD)
@@ -136,6 +138,8 @@ def _read_record(stream: BinaryIO) -> tuple[dict, int]:
     if named.get("content-type", "").lower().startswith("application/http"):
         head, payload = (*_END_OF_HEAD.split(block, maxsplit=1), b"")[:2]
         http_head = head.decode(errors="replace")
+        if _SENT_IN_CHUNKS.search(head):
+            payload = _join_chunks(payload)
     record = {
         "record_id": named.get("warc-record-id"),
         "record_type": named.get("warc-type"),
@@ -150,6 +154,17 @@ def _read_record(stream: BinaryIO) -> tuple[dict, int]:
     return record, head_bytes + length
 
 
+def _join_chunks(body: bytes) -> bytes:
+    """Undo a chunked transfer. A body that breaks off, or that the crawler has already joined, stays as stored."""
+    parts, place = [], 0
+    while line := _CHUNK_SIZE.match(body, place):
+        if not (size := int(line[1], 16)):
+            return b"".join(parts)
+        place = line.end() + size
+        parts.append(body[line.end() : place])
+    return body
+
+
 def _read_exactly(stream: BinaryIO, length: int) -> Iterator[bytes]:
     """Read in steps, so that a damaged length cannot claim more memory than the file has bytes."""
     while length:
