@@ -5,10 +5,13 @@ A row may arrive late, and then shifts every row before it. The state of a serie
 earlier ones. A series whose late row belongs inside that fold is rebuilt from a narrow history.
 """
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foreloom.functions.frames import aggregate
 from foreloom.functions.values import double, finite
+from foreloom.models.parallel import in_parallel
 from foreloom.scaling.groups import Fading
 from foreloom.scaling.sizing import broadcast_if_fits
 from foreloom.scaling.window import GroupWindow
@@ -60,16 +63,19 @@ def follow_series(
             rebuilt = _unfolded(history.read(stale_buckets, batch_id).join(stale, keys, "left_semi"))
             known = known.join(stale, keys, "left_anti").unionByName(rebuilt)
         trimmed = materialize(_trim(known.unionByName(_unfolded(batch))))
-        history.append(batch, revision)
-        tails.replace(trimmed.unionByName(stored.join(touched, keys, "left_anti")), buckets, revision)
-        state.merge(_summarise(trimmed, name), revision)
+        # A replay starts from the revision before in every table, so the order of these does not matter.
+        writes = (
+            lambda: history.append(batch, revision),
+            lambda: tails.replace(trimmed.unionByName(stored.join(touched, keys, "left_anti")), buckets, revision),
+            lambda: state.merge(_summarise(trimmed, name), revision),
+        )
+        in_parallel(spark, call, writes)
 
     if not state.exists():
         with scratch_scope(spark):
             earlier = observations(spark.read.parquet(history_path))
             first_tails = materialize(_trim(_unfolded(earlier)))
-            history.create(earlier)
-            tails.create(first_tails)
+            in_parallel(spark, call, (lambda: history.create(earlier), lambda: tails.create(first_tails)))
             state.merge(_summarise(first_tails, name), revision=0)
     arrivals = observations(read_stream(spark, arrivals_path, pace))
     run_stream(spark, for_each_batch(arrivals, take_in), state.path, pace)
