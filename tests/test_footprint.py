@@ -94,3 +94,12 @@ def test_storing_in_parts_leaves_no_shuffle_files_and_no_settings_behind(spark,
         time.sleep(0.1)
     assert not shuffle_files() - earlier and spark.conf.getAll == options
     assert sorted(row.id for row in stored.collect()) == list(range(10))
+
+
+@pytest.mark.parametrize("name", ["feature_table", "feature_table_compact", "feature_table_no_lookahead"])
+def test_a_large_feature_table_is_written_horizon_by_horizon(spark, panels_dir, tmp_path, name):
+    with settings(spark, LARGE_PANELS):
+        ids = [row.id for row in getattr(feature_tables, name)(spark, panels_dir, str(tmp_path)).select("id").collect()]
+    assert len(ids) == len(set(ids)) == N_ROWS
+    writes = {re.sub(r"part-\d+", "", file.name) for file in (tmp_path / name).glob("horizon=*/*.zstd.parquet")}
+    assert len(writes) == len(HORIZONS)
