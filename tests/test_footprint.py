@@ -103,3 +103,15 @@ def test_a_large_feature_table_is_written_horizon_by_horizon(spark, panels_dir,
     assert len(ids) == len(set(ids)) == N_ROWS
     writes = {re.sub(r"part-\d+", "", file.name) for file in (tmp_path / name).glob("horizon=*/*.zstd.parquet")}
     assert len(writes) == len(HORIZONS)
+
+
+def test_the_leakage_audit_never_shuffles_finished_features(spark, panels_dir, monkeypatch):
+    plans = watch(monkeypatch, leakage, "materialize", lambda rows: physical_plan(rows, "formatted"))
+    with settings(spark, LARGE_PANELS):
+        panels = tables.read_panels(spark, panels_dir)
+        audit = leakage.audit_leakage(*panels, feature_table.FULL_FEATURES, horizons=HORIZONS).collect()
+    assert len(plans) == len(HORIZONS)
+    assert not any(re.search(r"\) Exchange\nInput .*\b(before|after|first)#", plan) for plan in plans)
+    assert {(row.withheld, row.n_rows) for row in audit} == {("later_rows", 63), ("later_labels", 33)}
+    affected = {row.feature for row in audit if row.is_affected}
+    assert "pseudo_s" in affected and "feature_s_lag1" not in affected
