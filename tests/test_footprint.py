@@ -115,3 +115,24 @@ def test_the_leakage_audit_never_shuffles_finished_features(spark, panels_dir, m
     assert {(row.withheld, row.n_rows) for row in audit} == {("later_rows", 63), ("later_labels", 33)}
     affected = {row.feature for row in audit if row.is_affected}
     assert "pseudo_s" in affected and "feature_s_lag1" not in affected
+
+
+def test_fits_wait_for_each_other_when_their_rows_fill_the_memory(spark, packed, monkeypatch):
+    running, most = [], []
+
+    def slowly(*_):
+        running.append(None)
+        time.sleep(0.5)
+        most.append(len(running))
+        running.pop()
+
+    def hold_out(_):
+        with early_stopping.held_out(packed.rows):
+            slowly()
+
+    monkeypatch.setattr(GBTRegressor, "fit", slowly)
+    with settings(spark, {"spark.foreloom.cacheBytes": 1000}):
+        in_parallel(spark, hold_out, range(3))
+        with examples(packed.rows) as fitting:
+            in_parallel(spark, lambda _: fit(fitting, TINY_BOOSTING), range(3))
+    assert most == [1] * 6
