@@ -136,3 +136,19 @@ def test_fits_wait_for_each_other_when_their_rows_fill_the_memory(spark, packed,
         with examples(packed.rows) as fitting:
             in_parallel(spark, lambda _: fit(fitting, TINY_BOOSTING), range(3))
     assert most == [1] * 6
+
+
+@pytest.mark.parametrize(
+    "recipe",
+    [
+        pytest.param(forecast.FULL_FORECAST, id="full"),
+    ],
+)
+def test_a_large_forecast_stores_the_features_of_one_horizon_at_a_time(spark, panels_dir, monkeypatch, recipe):
+    recipe = replace(recipe, boosting=replace(TINY_BOOSTING, max_rounds=2), seeds=(1,), horizons=HORIZONS)
+    panels = tables.read_panels(spark, panels_dir)
+    at_once = forecast.forecast_panels(*panels, recipe).toArrow()
+    turns = watch(monkeypatch, forecast, "held_out", files_of)
+    with settings(spark, LARGE_PANELS):
+        assert_same_rows(forecast.forecast_panels(*panels, recipe), at_once)
+    assert_one_horizon_at_a_time(turns)
