@@ -143,6 +143,7 @@ def test_fits_wait_for_each_other_when_their_rows_fill_the_memory(spark, packed,
     [
         pytest.param(forecast.FULL_FORECAST, id="full"),
         pytest.param(forecast.PAST_ONLY_FORECAST, id="past_only"),
+        pytest.param(forecast.COMPACT_FORECAST, id="compact"),
     ],
 )
 def test_a_large_forecast_stores_the_features_of_one_horizon_at_a_time(spark, panels_dir, monkeypatch, recipe):
