@@ -154,3 +154,12 @@ def test_a_large_forecast_stores_the_features_of_one_horizon_at_a_time(spark, pa
     with settings(spark, LARGE_PANELS):
         assert_same_rows(forecast.forecast_panels(*panels, recipe), at_once)
     assert_one_horizon_at_a_time(turns)
+
+
+def test_pruning_large_panels_stores_the_features_of_one_horizon_at_a_time(spark, panels_dir, tmp_path, monkeypatch):
+    turns = watch(monkeypatch, experiments, "examples", files_of)
+    with settings(spark, LARGE_PANELS):
+        ranked = training.feature_importance_pruning(spark, panels_dir, str(tmp_path), TINY_BOOSTING, kept_features=5)
+    assert_one_horizon_at_a_time(turns)
+    assert sorted(row.horizon for row in ranked.where("kept").collect()) == sorted(HORIZONS * 5)
+    assert sum(pq.read_table(tmp_path / f"pruned_features_{h}").num_rows for h in HORIZONS) == N_ROWS
