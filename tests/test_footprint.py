@@ -163,3 +163,15 @@ def test_pruning_large_panels_stores_the_features_of_one_horizon_at_a_time(spark
     assert_one_horizon_at_a_time(turns)
     assert sorted(row.horizon for row in ranked.where("kept").collect()) == sorted(HORIZONS * 5)
     assert sum(pq.read_table(tmp_path / f"pruned_features_{h}").num_rows for h in HORIZONS) == N_ROWS
+
+
+@pytest.mark.parametrize("precision", ["float", "double"])
+def test_all_models_of_a_comparison_share_one_cache(packed, monkeypatch, precision):
+    caches, data = watch(monkeypatch, early_stopping, "examples", id), packed.zero_filled(precision)
+    boosting = replace(TINY_BOOSTING, feature_fraction=1)
+    budgets = experiments.compare_feature_budgets(data, boosting, (1, 2)).collect()
+    assert len(caches) == 2
+    assert {row.n_features: row.skill for row in budgets} == pytest.approx({1: 1, 2: 1, 3: 1})
+    families = experiments.compare_feature_families(data, boosting, {"telling": ["c"]}).collect()
+    assert len(caches) == 4
+    assert {row.family for row in families if row.skill > 0.99} == {"telling", "all"}
