@@ -175,3 +175,10 @@ def test_all_models_of_a_comparison_share_one_cache(packed, monkeypatch, precisi
     families = experiments.compare_feature_families(data, boosting, {"telling": ["c"]}).collect()
     assert len(caches) == 4
     assert {row.family for row in families if row.skill > 0.99} == {"telling", "all"}
+
+
+def test_the_proxy_is_fitted_without_a_copy_of_the_wide_rows(spark, panels_dir, monkeypatch):
+    written = watch(monkeypatch, feature_table, "materialize", lambda rows: rows.columns)
+    recipe = feature_table.FeatureRecipe(families=(feature_table.COMBINED_PROXY,))
+    assert "combined_proxy" in feature_table.build_features(*tables.read_panels(spark, panels_dir), recipe).names
+    assert not any("features" in columns for columns in written)
