@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from foreloom.functions.frames import aggregate, column_name, map_columns, melt, with_columns
 from foreloom.functions.values import double, nan_to_null, quoted
+from foreloom.scaling.medians import column_medians
 from foreloom.scaling.quantiles import exact_quantiles
+from foreloom.scaling.sizing import has_small_inputs
 from foreloom.scaling.window import GroupWindow
 from foreloom.schema import SERIES_KEYS, SERIES_ORDER
 
@@ -25,8 +27,10 @@ def fill_forward(
 
 def fit_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give each ``feature`` its exact median as ``fill_value``, and its null cells as ``n_open``."""
-    cells = melt(rows, [], features, nan_to_null)
-    medians = exact_quantiles(cells, ["column_no"], "value", {"fill_value": 0.5})
+    if has_small_inputs(rows) or not features:
+        medians = exact_quantiles(melt(rows, [], features, nan_to_null), ["column_no"], "value", {"fill_value": 0.5})
+    else:
+        medians = column_medians(rows, features).withColumnRenamed("median", "fill_value")
     return medians.selectExpr(f"{column_name(features)} AS feature", "fill_value", "n_rows - n_values AS n_open")
 
 

@@ -182,3 +182,21 @@ def test_the_proxy_is_fitted_without_a_copy_of_the_wide_rows(spark, panels_dir,
     recipe = feature_table.FeatureRecipe(families=(feature_table.COMBINED_PROXY,))
     assert "combined_proxy" in feature_table.build_features(*tables.read_panels(spark, panels_dir), recipe).names
     assert not any("features" in columns for columns in written)
+
+
+def test_medians_of_a_large_table_are_exact_without_a_row_per_cell(spark, monkeypatch):
+    random, size = np.random.default_rng(4), 9001
+    columns = {
+        "rising": np.sort(random.standard_t(2, size)),
+        "tied": random.integers(0, 3, size),
+        "two halves": np.append(np.repeat([1.0, 9.0], size // 2), np.nan),
+        "sparse": np.where(np.arange(size) % 2500 == 0, random.normal(size=size), np.nan),
+        "unbounded": random.choice([-np.inf, 1.0, np.inf], size, p=[0.1, 0.2, 0.7]),
+    }
+    rows = spark.createDataFrame(pa.table(columns | {"blank": pa.nulls(size, pa.float64())}))
+    melted = watch(monkeypatch, imputation, "melt", id)
+    with settings(spark, LARGE_INPUT):
+        medians = imputation.fit_medians(rows.repartitionByRange(3, "rising"), rows.columns).collect()
+    expected = {name: (np.nanmedian(values), np.isnan(values).sum()) for name, values in columns.items()}
+    assert {row.feature: row[1:] for row in medians} == expected | {"blank": (None, size)}
+    assert not melted
