@@ -184,6 +184,15 @@ def test_the_proxy_is_fitted_without_a_copy_of_the_wide_rows(spark, panels_dir,
     assert not any("features" in columns for columns in written)
 
 
+def test_a_screened_forecast_writes_its_history_once(spark, panels_dir, tmp_path, monkeypatch):
+    written = watch(monkeypatch, screening, "materialize", lambda rows: rows.columns)
+    choices = screening.Screening(3500, (1,), (), key_features=("feature_z",), boosting=TINY_BOOSTING, horizons=(1,))
+    rows = screening.run_screened_forecast(spark, *tables.panel_paths(panels_dir), str(tmp_path), choices).rows
+    assert written and not any("history" in columns for columns in written)
+    previous = tables.read_table(spark, panels_dir, "panel_train").where("id = 'a-1-3504'").first().feature_z
+    assert rows.where("id = 'a-1-3505'").first().history == [previous]
+
+
 def test_medians_of_a_large_table_are_exact_without_a_row_per_cell(spark, monkeypatch):
     random, size = np.random.default_rng(4), 9001
     columns = {
