@@ -209,3 +209,11 @@ def test_medians_of_a_large_table_are_exact_without_a_row_per_cell(spark, monkey
     expected = {name: (np.nanmedian(values), np.isnan(values).sum()) for name, values in columns.items()}
     assert {row.feature: row[1:] for row in medians} == expected | {"blank": (None, size)}
     assert not melted
+
+
+def test_ranking_more_rows_takes_more_tasks_and_not_larger_ones(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for n_tasks in (2 * cores, 6 * cores):
+        rows = spark.range(50 * n_tasks).selectExpr("id", "id div 5 AS step", "double(id) AS x", "double(-id) AS y")
+        with settings(spark, LARGE_INPUT | {"spark.foreloom.rankedCellsPerTask": 100}):
+            assert fractional_ranks(rows, ["step"], {"up": "x", "down": "y"}).rdd.getNumPartitions() == n_tasks
