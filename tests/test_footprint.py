@@ -138,6 +138,13 @@ def test_fits_wait_for_each_other_when_their_rows_fill_the_memory(spark, packed,
     assert most == [1] * 6
 
 
+def test_stored_features_have_a_column_each_and_are_read_only_if_kept(packed):
+    with packed.stored() as stored:
+        assert_same_rows(stored.rows.select(*packed.rows.columns), packed.rows, tolerance=0)
+        schema = re.search("ReadSchema: (.*)", physical_plan(stored.keep(["c", "a"]).rows, "formatted"))[1]
+        assert schema.count(":float") == 2
+
+
 @pytest.mark.parametrize(
     "recipe",
     [
