@@ -224,3 +224,13 @@ def test_ranking_more_rows_takes_more_tasks_and_not_larger_ones(spark):
         rows = spark.range(50 * n_tasks).selectExpr("id", "id div 5 AS step", "double(id) AS x", "double(-id) AS y")
         with settings(spark, LARGE_INPUT | {"spark.foreloom.rankedCellsPerTask": 100}):
             assert fractional_ranks(rows, ["step"], {"up": "x", "down": "y"}).rdd.getNumPartitions() == n_tasks
+
+
+@pytest.mark.parametrize("precision", ["float", "double"])
+def test_zero_filled_features_are_stored_in_the_precision_asked_for(spark, precision):
+    values = {"a": "0.1d", "b": "double('nan')", "c": "double(NULL)", "d": "double('-inf')", "e": "1e300d"}
+    rows = spark.range(1).selectExpr("id", *(f"{sql} AS {name}" for name, sql in values.items()))
+    expected = [float(np.float32(0.1)), 0, 0, 0, 0] if precision == "float" else [0.1, 0, 0, 0, 1e300]
+    with FeatureSet.pack(rows, values).zero_filled(precision).stored() as stored:
+        assert dict(stored.rows.dtypes)["features"] == f"array<{precision}>"
+        assert stored.rows.first().features == expected
