@@ -18,7 +18,7 @@ from foreloom.operators import feature_table, imputation, leakage
 from foreloom.operators.feature_set import FeatureSet
 from foreloom.plans import feature_tables, training
 from foreloom.scaling.ranks import fractional_ranks
-from foreloom.scaling.sizing import SMALL_INPUT_BYTES
+from foreloom.scaling.sizing import LAST_TURN_ROWS, SMALL_INPUT_BYTES
 from foreloom.sources import tables
 from tests.comparing import assert_same_rows
 from tests.limits import LARGE_INPUT, settings
@@ -75,6 +75,18 @@ def files_of(rows):
     return [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
 
 
+def watch_narrow_copies(monkeypatch):
+    """Record the files of all narrow copies, and for each copy its horizons and whether an earlier one was left."""
+    files = []
+
+    def look(narrow):
+        is_left = any(file.exists() for file in files)
+        files.extend(files_of(narrow))
+        return {row.horizon for row in narrow.select("horizon").collect()}, is_left
+
+    return files, watch(monkeypatch, feature_table, "_peer_features", look)
+
+
 def assert_one_horizon_at_a_time(turns):
     assert [{file.parent.name for file in files} for files in turns] == [{f"horizon={h}"} for h in HORIZONS]
     assert not any(file.exists() for files in turns for file in files)
@@ -234,3 +246,11 @@ def test_zero_filled_features_are_stored_in_the_precision_asked_for(spark, preci
     with FeatureSet.pack(rows, values).zero_filled(precision).stored() as stored:
         assert dict(stored.rows.dtypes)["features"] == f"array<{precision}>"
         assert stored.rows.first().features == expected
+
+
+def test_a_large_feature_table_has_the_intermediates_of_one_horizon_beside_it(spark, panels_dir, tmp_path, monkeypatch):
+    at_once = feature_tables.feature_table_compact(spark, panels_dir).toArrow()
+    _, copies = watch_narrow_copies(monkeypatch)
+    with settings(spark, LARGE_PANELS | {LAST_TURN_ROWS.setting: 30}):
+        assert_same_rows(feature_tables.feature_table_compact(spark, panels_dir, str(tmp_path)), at_once)
+    assert copies == [({horizon}, False) for horizon in HORIZONS]
