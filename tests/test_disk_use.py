@@ -8,6 +8,7 @@ import pytest
 from foreloom.models.boosting import examples
 from foreloom.models.early_stopping import held_out
 from foreloom.scaling import packing
+from foreloom.sources.tables import COMPACT_FILES, store_parts
 from tests.limits import settings
 from tests.plans import physical_plan
 
@@ -75,3 +76,12 @@ def test_validation_rows_are_cached_without_a_shuffle(spark):
     with held_out(model_rows(spark, 200)) as (fitting, validation):
         assert fitting.n_rows == validation.n_rows == validation.rows.count() == 100
         assert "Exchange" in physical_plan(fitting.rows) and "Exchange" not in physical_plan(validation.rows)
+
+
+def test_tables_that_stay_are_compressed_harder_than_passing_copies(spark, tmp_path):
+    changes = "pmod(hash(id), 40000) / 1e4 - pmod(hash(id + 1), 40000) / 1e4 AS change"
+    rows = spark.range(0, 50_000, 1, 1).selectExpr(changes)
+    rows.write.options(**COMPACT_FILES).parquet(f"{tmp_path}/passing")
+    assert store_parts([rows], f"{tmp_path}/lasting").toArrow()["change"].equals(rows.toArrow()["change"])
+    lasting, passing = (size_of((tmp_path / name).glob("*.parquet")) for name in ("lasting", "passing"))
+    assert lasting < 0.99 * passing
