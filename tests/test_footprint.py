@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from foreloom.models import early_stopping, experiments, forecast, screening
+from foreloom.models import early_stopping, experiments, forecast, inputs, screening
 from foreloom.models.boosting import examples, fit
 from foreloom.models.parallel import in_parallel
 from foreloom.operators import feature_table, imputation, leakage
@@ -254,3 +254,15 @@ def test_a_large_feature_table_has_the_intermediates_of_one_horizon_beside_it(sp
     with settings(spark, LARGE_PANELS | {LAST_TURN_ROWS.setting: 30}):
         assert_same_rows(feature_tables.feature_table_compact(spark, panels_dir, str(tmp_path)), at_once)
     assert copies == [({horizon}, False) for horizon in HORIZONS]
+
+
+def test_fits_start_once_the_intermediates_of_their_features_are_gone(spark, panels_dir, monkeypatch):
+    files, copies = watch_narrow_copies(monkeypatch)
+
+    def work(data):
+        return data.rows.count(), any(file.exists() for file in files)
+
+    with settings(spark, LARGE_PANELS):
+        turns = inputs.from_all_features(*tables.read_panels(spark, panels_dir), feature_table.PAST_ONLY_FEATURES, work)
+    assert files and turns == [(N_ROWS // len(HORIZONS), False)] * len(HORIZONS)
+    assert copies == [({horizon}, False) for horizon in HORIZONS]
