@@ -266,3 +266,12 @@ def test_fits_start_once_the_intermediates_of_their_features_are_gone(spark, pan
         turns = inputs.from_all_features(*tables.read_panels(spark, panels_dir), feature_table.PAST_ONLY_FEATURES, work)
     assert files and turns == [(N_ROWS // len(HORIZONS), False)] * len(HORIZONS)
     assert copies == [({horizon}, False) for horizon in HORIZONS]
+
+
+def test_the_shuffle_by_series_carries_each_raw_feature_once(spark, panels_dir):
+    names = {"feature_s": "feature_al", "feature_z": "feature_am"}
+    panels = (panel.withColumnsRenamed(names) for panel in tables.read_panels(spark, panels_dir))
+    built = feature_table.build_features(*panels, feature_table.COMPACT_FEATURES)
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*\bfeatures#.*)", physical_plan(built.rows, "formatted"))
+    assert {"feature_al_lag1", "d_al_am_lag1"} <= set(built.names)
+    assert not re.search(r"\b(feature_al|feature_am|d_al_am)#", shuffled)
