@@ -275,3 +275,13 @@ def test_the_shuffle_by_series_carries_each_raw_feature_once(spark, panels_dir):
     (shuffled,) = re.findall(r"\) Exchange\nInput (.*\bfeatures#.*)", physical_plan(built.rows, "formatted"))
     assert {"feature_al_lag1", "d_al_am_lag1"} <= set(built.names)
     assert not re.search(r"\b(feature_al|feature_am|d_al_am)#", shuffled)
+
+
+def test_a_larger_model_input_takes_more_tasks_and_not_larger_ones(spark, panels_dir, monkeypatch):
+    plans = watch(monkeypatch, FeatureSet, "stored", lambda built: physical_plan(built.rows))
+    panels, cores = tables.read_panels(spark, panels_dir), spark.sparkContext.defaultParallelism
+    with settings(spark, LARGE_PANELS | {"spark.foreloom.wideRowsPerTask": 6}):
+        (n_rows,) = inputs.from_all_features(*panels, feature_table.FULL_FEATURES, lambda data: data.rows.count(), (1,))
+    (n_tasks,) = re.findall(r"sub_code#\d+, sub_category#\d+, (\d+)\), REPARTITION", plans[0])
+    assert n_rows == N_ROWS // len(HORIZONS)
+    assert n_rows / 6 <= int(n_tasks) < n_rows / 6 + cores
